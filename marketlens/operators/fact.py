@@ -146,3 +146,51 @@ def order_distance(orders: DataFrame, lines: DataFrame, buyers: DataFrame, merch
            .join(seller_points(merchants, centroids).select("seller_id", "sell_lat", "sell_lon"), "seller_id", "left"))
     return out.select("order_id", "policy", "seller_id",
                       haversine_km("sell_lon", "sell_lat", "cust_lon", "cust_lat").alias("distance_km"))
+
+
+# The order fact in plain SQL (DuckDB dialect) over the raw tables, stating what
+# ``order_fact`` returns; tests compare the two.
+ORDER_FACT_SQL = """
+WITH top AS (
+  SELECT * FROM (
+    SELECT l.*, row_number() OVER (PARTITION BY order_id ORDER BY price DESC, order_item_id) AS rn
+    FROM order_lines l) WHERE rn = 1),
+cent AS (
+  SELECT geolocation_zip_code_prefix AS zip, avg(geolocation_lat) AS lat, avg(geolocation_lng) AS lon
+  FROM zip_points GROUP BY 1),
+pay AS (
+  SELECT order_id, sum(payment_value) AS total_payment, count(*) AS n_payments,
+         string_agg(DISTINCT coalesce(payment_type, 'nan'), ', ' ORDER BY coalesce(payment_type, 'nan')) AS pay_types
+  FROM order_payments GROUP BY 1),
+base AS (
+  SELECT o.order_id, o.customer_id, o.order_status, o.order_purchase_timestamp, o.order_estimated_delivery_date,
+         o.order_delivered_customer_date, t.product_id, t.seller_id, t.price, t.freight_value,
+         c.product_category_name_english AS category_en, p.total_payment, p.n_payments, p.pay_types,
+         b.customer_unique_id, b.customer_city, b.customer_state,
+         bc.lat AS cust_lat, bc.lon AS cust_lon, sc.lat AS sell_lat, sc.lon AS sell_lon
+  FROM shop_orders o
+  LEFT JOIN top t ON t.order_id = o.order_id
+  LEFT JOIN products pr ON pr.product_id = t.product_id
+  LEFT JOIN category_names c ON c.product_category_name = pr.product_category_name
+  LEFT JOIN pay p ON p.order_id = o.order_id
+  LEFT JOIN buyers b ON b.customer_id = o.customer_id
+  LEFT JOIN cent bc ON bc.zip = b.customer_zip_code_prefix
+  LEFT JOIN merchants m ON m.seller_id = t.seller_id
+  LEFT JOIN cent sc ON sc.zip = m.seller_zip_code_prefix)
+SELECT *,
+  CAST(order_delivered_customer_date IS NOT NULL AS INTEGER) AS delivered_flag,
+  CAST(coalesce(order_delivered_customer_date > order_estimated_delivery_date, false) AS INTEGER) AS late_flag,
+  (epoch_us(order_delivered_customer_date) - epoch_us(order_estimated_delivery_date)) / 86400000000.0 AS lateness_days,
+  CASE WHEN order_delivered_customer_date > order_estimated_delivery_date
+       THEN (epoch_us(order_delivered_customer_date) - epoch_us(order_estimated_delivery_date)) / 86400000000.0
+       WHEN order_delivered_customer_date IS NOT NULL THEN 0.0 END AS late_days_only,
+  (epoch_us(order_delivered_customer_date) - epoch_us(order_purchase_timestamp)) / 86400000000.0 AS lead_time_days,
+  strftime(order_purchase_timestamp, '%Y-%m') AS purchase_month,
+  strftime(order_purchase_timestamp, '%Y') || 'Q' || CAST(quarter(order_purchase_timestamp) AS VARCHAR)
+    AS purchase_quarter,
+  2 * 6371.0 * asin(sqrt(
+    pow(sin(radians(cust_lat - sell_lat) / 2), 2)
+    + cos(radians(sell_lat)) * cos(radians(cust_lat)) * pow(sin(radians(cust_lon - sell_lon) / 2), 2)))
+    AS distance_km
+FROM base
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.operators.fact import delivered_orders, order_fact
+from marketlens.operators.fact import ORDER_FACT_SQL, delivered_orders, order_fact
 from marketlens.operators.significance import chi2_two_columns, direction, holm, rate_vs_pooled
 from marketlens.sources.tables import read_tables
 
@@ -142,3 +142,26 @@ def mekko(dc: DataFrame, cities: DataFrame) -> DataFrame:
 def city_sales_mekko(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     dc = delivered_city_rows(spark, data_dir)
     return mekko(dc, growth_cities(quarter_sales(dc), k))
+
+
+# The exact city reports in plain SQL (DuckDB dialect); tests compare with these.
+
+DELIVERED_CITY_SQL = (
+    "WITH fact AS (" + ORDER_FACT_SQL + "), dc AS (SELECT * FROM fact WHERE order_delivered_customer_date IS NOT NULL "
+    "AND order_purchase_timestamp IS NOT NULL AND customer_city IS NOT NULL AND category_en IS NOT NULL) "
+)
+CITY_CATEGORY_LATE_RATE_SQL = DELIVERED_CITY_SQL + (
+    "SELECT customer_city, category_en, count(*) AS n_orders, CAST(sum(late_flag) AS BIGINT) AS late_orders, "
+    "sum(late_flag) / count(*) AS late_rate FROM dc GROUP BY 1, 2 HAVING count(*) >= 50")
+CITY_QUARTER_SALES_SQL = DELIVERED_CITY_SQL + (
+    ", cq AS (SELECT customer_city, purchase_quarter AS quarter, sum(price) AS total_sales FROM dc GROUP BY 1, 2) "
+    "SELECT customer_city, quarter, total_sales, CASE WHEN lag(total_sales) OVER w <> 0 "
+    "THEN total_sales / lag(total_sales) OVER w - 1 END AS qoq_growth FROM cq "
+    "WINDOW w AS (PARTITION BY customer_city ORDER BY quarter)")
+TOP_GROWTH_CITIES_SQL = "WITH s AS (" + CITY_QUARTER_SALES_SQL + """)
+SELECT CAST(row_number() OVER (ORDER BY avg_qoq_growth DESC, customer_city) AS INTEGER) AS rank, customer_city,
+       avg_qoq_growth, n_quarters
+FROM (SELECT customer_city, avg(qoq_growth) AS avg_qoq_growth, count(*) AS n_quarters FROM s
+      WHERE qoq_growth IS NOT NULL GROUP BY 1)
+QUALIFY rank <= 10
+"""

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators.fact import order_fact, order_review_rows
+from marketlens.operators.fact import ORDER_FACT_SQL, order_fact, order_review_rows
 from marketlens.operators.filters import filter_domains as _filter_domains
 from marketlens.operators.filters import filter_rows
 from marketlens.operators.ranks import exact_quantiles, value_counts
@@ -197,3 +197,42 @@ def dashboard_approx_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's filter menus over the order fact."""
     return _filter_domains(order_fact(read_tables(spark, data_dir)))
+
+
+# What the dashboard reports return with default filters, in plain SQL (DuckDB dialect)
+# over the raw tables; tests compare the reports with these.
+
+DASHBOARD_ROWS_SQL = (
+    "WITH fact AS (" + ORDER_FACT_SQL + "), rows AS (SELECT f.*, r.review_score FROM fact f "
+    "LEFT JOIN order_reviews r ON r.order_id = f.order_id WHERE f.order_purchase_timestamp IS NOT NULL) "
+)
+HEADLINE_KPIS_SQL = DASHBOARD_ROWS_SQL + (
+    "SELECT count(DISTINCT order_id) AS orders, avg(late_flag) AS late_rate, "
+    "avg(lead_time_days) AS avg_lead_time_days, avg(distance_km) AS avg_distance_km FROM rows")
+MONTHLY_TREND_SQL = DASHBOARD_ROWS_SQL + (
+    "SELECT purchase_month, count(DISTINCT order_id) AS orders, avg(late_flag) AS late_rate FROM rows "
+    "WHERE purchase_month IS NOT NULL GROUP BY 1")
+TOP_LATE_CATEGORIES_SQL = DASHBOARD_ROWS_SQL + (
+    "SELECT category_en, count(*) AS n_orders, CAST(sum(late_flag) AS BIGINT) AS late_orders, "
+    "sum(late_flag) / count(*) AS late_rate FROM rows WHERE category_en IS NOT NULL GROUP BY 1 "
+    "HAVING count(*) >= 200 ORDER BY late_orders DESC, category_en LIMIT 15")
+CATEGORY_DISTANCE_SQL = DASHBOARD_ROWS_SQL + (
+    "SELECT category_en, count(*) AS n_orders, avg(late_flag) AS late_rate, avg(distance_km) AS avg_distance_km, "
+    "avg(lead_time_days) AS avg_lead_time FROM rows WHERE category_en IS NOT NULL GROUP BY 1 HAVING count(*) >= 200")
+STATUS_BOXES_SQL = DASHBOARD_ROWS_SQL + """,
+long AS (
+  SELECT 'lead_time_days' AS measure, late_flag, lead_time_days AS v FROM rows WHERE lead_time_days IS NOT NULL
+  UNION ALL
+  SELECT 'freight_value', late_flag, freight_value FROM rows WHERE freight_value IS NOT NULL),
+q AS (
+  SELECT measure, late_flag, count(*) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+         quantile_cont(v, 0.75) AS q3, min(v) AS min, max(v) AS max
+  FROM long GROUP BY 1, 2)
+SELECT q.measure, CAST(q.late_flag AS INTEGER) AS late_flag, q.n, q.q1, q.median, q.q3,
+  (SELECT min(v) FROM long l WHERE l.measure = q.measure AND l.late_flag = q.late_flag
+     AND v >= q.q1 - 1.5 * (q.q3 - q.q1)) AS lower_whisker,
+  (SELECT max(v) FROM long l WHERE l.measure = q.measure AND l.late_flag = q.late_flag
+     AND v <= q.q3 + 1.5 * (q.q3 - q.q1)) AS upper_whisker,
+  q.min, q.max
+FROM q
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.tails import normal_two_sided_p
-from marketlens.operators.fact import delivered_orders, order_fact
+from marketlens.operators.fact import ORDER_FACT_SQL, delivered_orders, order_fact
 from marketlens.operators.picks import first_payment_type
 from marketlens.operators.ranks import rank_sum_stats
 from marketlens.operators.significance import (
@@ -154,3 +154,32 @@ def late_waterfall(spark: SparkSession, data_dir: str, k: int = 12) -> DataFrame
                   F.coalesce(F.sum("late_flag"), F.lit(0)).cast("long").alias("late_orders"),
                   F.lit(0).cast("long").alias("offset"))
     return bars.unionByName(total)
+
+
+# The exact reports in plain SQL (DuckDB dialect) over the raw tables; tests compare
+# the reports with these.
+
+DELIVERED_SQL = (
+    "WITH fact AS (" + ORDER_FACT_SQL + "), d AS (SELECT * FROM fact WHERE order_delivered_customer_date IS NOT NULL "
+    "AND order_purchase_timestamp IS NOT NULL) "
+)
+CATEGORY_DELIVERY_SUMMARY_SQL = DELIVERED_SQL + (
+    "SELECT category_en, count(*) AS n_orders, CAST(sum(late_flag) AS BIGINT) AS late_orders, "
+    "sum(late_flag) / count(*) AS late_rate, avg(CASE WHEN late_days_only > 0 THEN late_days_only END) "
+    "AS avg_lateness_lateonly, avg(lead_time_days) AS avg_purchase_to_delivered, "
+    "coalesce(sum(total_payment), 0) AS total_payment, avg(freight_value) AS avg_freight "
+    "FROM d WHERE category_en IS NOT NULL GROUP BY 1")
+TOP_LATE_SQL = DELIVERED_SQL + (
+    ", cats AS (SELECT category_en, count(*) AS n_orders, CAST(sum(late_flag) AS BIGINT) AS late_orders FROM d "
+    "WHERE category_en IS NOT NULL GROUP BY 1), top AS (SELECT *, CAST(row_number() OVER (ORDER BY late_orders DESC, "
+    "n_orders DESC, category_en) AS INTEGER) AS rank FROM cats QUALIFY rank <= 12) ")
+LATE_CONTINGENCY_SQL = TOP_LATE_SQL + (
+    "SELECT rank, category_en, late_orders AS late, n_orders - late_orders AS on_time FROM top")
+LATE_WATERFALL_SQL = TOP_LATE_SQL + (
+    "SELECT rank AS position, category_en AS label, late_orders, CAST(coalesce(sum(late_orders) OVER (ORDER BY rank "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS offset FROM top "
+    "UNION ALL SELECT 13, 'Total', CAST(coalesce(sum(late_flag), 0) AS BIGINT), 0 FROM d")
+PAYMENT_LATE_CROSSTAB_SQL = DELIVERED_SQL + (
+    ", firstpay AS (SELECT order_id, arg_min(payment_type, payment_sequential) AS payment_type FROM order_payments "
+    "GROUP BY 1) SELECT payment_type, CAST(sum(1 - late_flag) AS BIGINT) AS on_time, "
+    "CAST(sum(late_flag) AS BIGINT) AS late FROM d JOIN firstpay USING (order_id) GROUP BY 1")

@@ -79,3 +79,23 @@ def year_extent(points: DataFrame) -> DataFrame:
 
 def geo_year_extent(spark: SparkSession, data_dir: str) -> DataFrame:
     return year_extent(order_points(spark, data_dir))
+
+
+# The map's order points and yearly top cities in plain SQL (DuckDB dialect); tests
+# compare the reports with these.
+ORDER_POINTS_SQL = """
+WITH cent AS (SELECT geolocation_zip_code_prefix AS zip, avg(geolocation_lat) AS lat, avg(geolocation_lng) AS lon
+              FROM zip_points WHERE geolocation_lat IS NOT NULL AND geolocation_lng IS NOT NULL GROUP BY 1)
+SELECT o.order_id, b.customer_unique_id, b.customer_city, b.customer_state, c.lat, c.lon,
+       CAST(year(o.order_purchase_timestamp) AS INTEGER) AS year,
+       strftime(o.order_purchase_timestamp, '%Y') || 'Q' || CAST(quarter(o.order_purchase_timestamp) AS VARCHAR)
+         AS quarter
+FROM shop_orders o JOIN buyers b ON b.customer_id = o.customer_id JOIN cent c ON c.zip = b.customer_zip_code_prefix
+WHERE o.order_purchase_timestamp IS NOT NULL AND b.customer_city IS NOT NULL
+"""
+TOP_CITIES_PER_YEAR_SQL = "WITH p AS (" + ORDER_POINTS_SQL + """)
+SELECT year, customer_city, n_orders, rank FROM (
+  SELECT year, customer_city, count(*) AS n_orders,
+         CAST(row_number() OVER (PARTITION BY year ORDER BY count(*) DESC, customer_city) AS INTEGER) AS rank
+  FROM p GROUP BY 1, 2) WHERE rank <= 12
+"""

@@ -115,3 +115,61 @@ def review_class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = labels.groupBy("label_high").agg(F.count(F.lit(1)).alias("n"))
     # At most two label rows, so a whole-frame window over them is trivial.
     return counts.select("label_high", "n", (F.col("n") / F.sum("n").over(Window.partitionBy())).alias("share"))
+
+
+# The order-grain reports in plain SQL (DuckDB dialect) over the raw tables; tests
+# compare the reports with these.
+BUILD_ORDER_FACT_SQL = fact_ops.ORDER_FACT_SQL
+TRANSLATE_CATEGORIES_SQL = (
+    "SELECT p.product_id, p.product_category_name, c.product_category_name_english AS category_en "
+    "FROM products p LEFT JOIN category_names c ON c.product_category_name = p.product_category_name")
+TOP_ITEM_PER_ORDER_SQL = (
+    "SELECT t.order_id, t.order_item_id, t.product_id, t.seller_id, t.price, t.freight_value, "
+    "c.product_category_name_english AS category_en, p.product_weight_g, p.product_length_cm, p.product_height_cm, "
+    "p.product_width_cm FROM (SELECT * FROM order_lines QUALIFY row_number() OVER (PARTITION BY order_id "
+    "ORDER BY price DESC, order_item_id) = 1) t LEFT JOIN products p ON p.product_id = t.product_id "
+    "LEFT JOIN category_names c ON c.product_category_name = p.product_category_name")
+FIRST_SELLER_PER_ORDER_SQL = (
+    "SELECT order_id, arg_min(seller_id, order_item_id) AS seller_id FROM order_lines GROUP BY 1")
+FIRST_PAYMENT_TYPE_SQL = (
+    "SELECT order_id, arg_min(payment_type, payment_sequential) AS payment_type FROM order_payments GROUP BY 1")
+PAYMENT_ROLLUP_SQL = (
+    "SELECT order_id, sum(payment_value) AS total_payment, count(*) AS n_payments, "
+    "string_agg(DISTINCT coalesce(payment_type, 'nan'), ', ' ORDER BY coalesce(payment_type, 'nan')) AS pay_types, "
+    "arg_min(payment_type, payment_sequential) AS primary_payment FROM order_payments GROUP BY 1")
+ITEM_ROLLUP_SQL = (
+    "SELECT order_id, count(*) AS n_items, sum(price) AS total_price, sum(freight_value) AS total_freight, "
+    "avg(price) AS avg_item_price, max(price) AS max_item_price FROM order_lines GROUP BY 1")
+ORDER_REVENUE_SQL = (
+    "SELECT o.order_id, o.customer_id, o.order_purchase_timestamp, p.order_revenue FROM shop_orders o LEFT JOIN "
+    "(SELECT order_id, sum(payment_value) AS order_revenue FROM order_payments GROUP BY 1) p USING (order_id)")
+ZIP_CENTROIDS_SQL = (
+    "SELECT geolocation_zip_code_prefix AS zip_prefix, count(*) AS n_points, avg(geolocation_lat) AS lat, "
+    "avg(geolocation_lng) AS lon FROM zip_points GROUP BY 1")
+ORDER_DISTANCE_SQL = """
+WITH cent AS (SELECT geolocation_zip_code_prefix AS zip, avg(geolocation_lat) AS lat, avg(geolocation_lng) AS lon
+              FROM zip_points GROUP BY 1),
+picks AS (
+  SELECT order_id, 'top_item' AS policy, seller_id FROM order_lines
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY price DESC, order_item_id) = 1
+  UNION ALL
+  SELECT order_id, 'first', arg_min(seller_id, order_item_id) FROM order_lines GROUP BY 1),
+pts AS (
+  SELECT k.order_id, k.policy, k.seller_id, bc.lat AS la1, bc.lon AS lo1, sc.lat AS la2, sc.lon AS lo2
+  FROM picks k JOIN shop_orders o USING (order_id)
+  LEFT JOIN buyers b ON b.customer_id = o.customer_id LEFT JOIN cent bc ON bc.zip = b.customer_zip_code_prefix
+  LEFT JOIN merchants m ON m.seller_id = k.seller_id LEFT JOIN cent sc ON sc.zip = m.seller_zip_code_prefix)
+SELECT order_id, policy, seller_id,
+  2 * 6371.0 * asin(sqrt(pow(sin(radians(la1 - la2) / 2), 2)
+    + cos(radians(la2)) * cos(radians(la1)) * pow(sin(radians(lo1 - lo2) / 2), 2))) AS distance_km
+FROM pts
+"""
+LATEST_REVIEW_LABELS_SQL = (
+    "SELECT order_id, review_id, review_score, CAST(review_score >= 4 AS INTEGER) AS label_high FROM ("
+    "SELECT * FROM order_reviews QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY "
+    "review_answer_timestamp DESC NULLS FIRST, review_id DESC) = 1) WHERE review_score BETWEEN 1 AND 5")
+ORDER_REVIEW_ROWS_SQL = (
+    "SELECT o.order_id, r.review_score FROM shop_orders o LEFT JOIN order_reviews r ON r.order_id = o.order_id")
+REVIEW_CLASS_DISTRIBUTION_SQL = (
+    "SELECT label_high, count(*) AS n, count(*) / sum(count(*)) OVER () AS share FROM (" + LATEST_REVIEW_LABELS_SQL +
+    ") GROUP BY 1")

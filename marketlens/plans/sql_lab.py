@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.plans.dashboard import dashboard_rows
+from marketlens.plans.dashboard import DASHBOARD_ROWS_SQL, dashboard_rows
 
 DEFAULT_QUERY = (
     "SELECT purchase_quarter, COUNT(*) AS orders, "
@@ -102,3 +102,11 @@ def sql_lab_guard(spark: SparkSession, data_dir: str, statements=GUARD_STATEMENT
         out.append((i, res.accepted, res.rejected, res.failed, n_rows))
     return spark.createDataFrame(out, "statement_no int, accepted boolean, rejected boolean, failed boolean, "
                                       "n_rows bigint")
+
+
+# The SQL lab's two stock queries, restated over the raw tables (DuckDB dialect).
+DEFAULT_QUERY_SQL = DASHBOARD_ROWS_SQL + (
+    "SELECT purchase_quarter, count(*) AS orders, avg(CASE WHEN late_flag = 1 THEN 1 ELSE 0 END) AS late_rate "
+    "FROM rows GROUP BY 1 ORDER BY 1")
+ORDERS_BY_STATE_SQL = DASHBOARD_ROWS_SQL + (
+    "SELECT customer_state, count(*) AS n_rows FROM rows GROUP BY 1 ORDER BY 2 DESC")
