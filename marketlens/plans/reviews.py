@@ -137,7 +137,7 @@ MODELS = {
     "logistic_regression": None,
     "boosted_trees": lambda: GBTClassifier(
         maxIter=600, stepSize=0.05, maxDepth=6, subsamplingRate=0.8, featureSubsetStrategy="0.8", seed=SEED,
-        labelCol="label_high", featuresCol="features", cacheNodeIds=True, checkpointInterval=10),
+        labelCol="label_high", featuresCol="features", checkpointInterval=10),
 }
 
 
