@@ -89,31 +89,47 @@ def with_delivery_measures(df: DataFrame) -> DataFrame:
     }).withColumn("late_days_only", clip(F.col("lateness_days"), lower=0.0))
 
 
+_FACT_TYPES = {
+    "product_id": "string", "seller_id": "string", "price": "double", "freight_value": "double",
+    "category_en": "string", "total_payment": "double", "n_payments": "bigint", "pay_types": "string",
+    "customer_unique_id": "string", "customer_city": "string", "customer_state": "string",
+    "cust_lat": "double", "cust_lon": "double", "sell_lat": "double", "sell_lon": "double",
+}
+
+
 def order_fact_from(orders: DataFrame, lines: DataFrame, products: DataFrame, category_names: DataFrame,
-                    payments: DataFrame, buyers: DataFrame, merchants: DataFrame,
-                    zip_points: DataFrame) -> DataFrame:
-    """One row per order with top item, payments, buyer, both centroids, flags, durations and distance."""
-    centroids = zip_centroids(zip_points).select("zip_prefix", "lat", "lon")
+                    payments: DataFrame, buyers: DataFrame, merchants: DataFrame, zip_points: DataFrame,
+                    with_payments: bool = True, with_buyer: bool = True, with_geo: bool = True) -> DataFrame:
+    """One row per order with top item, payments, buyer, both centroids, flags, durations and distance.
+
+    A report that does not need some parts can leave them out (their columns are then
+    null): each part is a join over a large table that the optimizer cannot drop on its
+    own, because it cannot know that the dimension key is unique.
+    """
     top = top_item_with_product(lines, products, category_names).select(
         "order_id", "product_id", "seller_id", "price", "freight_value", "category_en")
-    pay = payment_rollup(payments).select("order_id", "total_payment", "n_payments", "pay_types")
-    fact = (
-        orders.select("order_id", "customer_id", "order_status", "order_purchase_timestamp",
-                      "order_estimated_delivery_date", "order_delivered_customer_date")
-        .join(top, "order_id", "left")
-        .join(pay, "order_id", "left")
-        .join(buyer_points(buyers, centroids).drop("customer_zip_code_prefix"), "customer_id", "left")
-        .join(seller_points(merchants, centroids).drop("seller_zip_code_prefix"), "seller_id", "left")
-    )
+    fact = (orders.select("order_id", "customer_id", "order_status", "order_purchase_timestamp",
+                          "order_estimated_delivery_date", "order_delivered_customer_date")
+            .join(top, "order_id", "left"))
+    if with_payments:
+        pay = payment_rollup(payments).select("order_id", "total_payment", "n_payments", "pay_types")
+        fact = fact.join(pay, "order_id", "left")
+    if with_buyer or with_geo:
+        centroids = zip_centroids(zip_points).select("zip_prefix", "lat", "lon")
+        fact = fact.join(buyer_points(buyers, centroids).drop("customer_zip_code_prefix"), "customer_id", "left")
+        if with_geo:
+            fact = fact.join(seller_points(merchants, centroids).drop("seller_zip_code_prefix"), "seller_id", "left")
+    fact = fact.withColumns({c: F.lit(None).cast(t) for c, t in _FACT_TYPES.items() if c not in fact.columns})
     fact = with_delivery_measures(fact).withColumn(
         "distance_km", haversine_km("sell_lon", "sell_lat", "cust_lon", "cust_lat"))
     return fact.select(*FACT_COLUMNS)
 
 
-def order_fact(t: MarketTables) -> DataFrame:
+def order_fact(t: MarketTables, with_payments: bool = True, with_buyer: bool = True,
+               with_geo: bool = True) -> DataFrame:
     """The order fact over the tables of one folder (lazy; nothing is computed yet)."""
     return order_fact_from(t.orders, t.lines, t.products, t.category_names, t.payments, t.buyers,
-                           t.merchants, t.zip_points)
+                           t.merchants, t.zip_points, with_payments, with_buyer, with_geo)
 
 
 def order_review_rows(fact: DataFrame, reviews: DataFrame) -> DataFrame:

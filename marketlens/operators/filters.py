@@ -19,12 +19,19 @@ def filter_rows(rows: DataFrame, start: dt.date | str | None = None, end: dt.dat
     """
     purchase = F.col("order_purchase_timestamp")
     cond = purchase.isNotNull()
+    # On a written fact partitioned by purchase month, the same bounds on the month
+    # column let the scan skip whole partitions.
+    by_month = "purchase_month" in rows.columns
     if start is not None:
         lo = F.to_timestamp_ntz(F.lit(str(start)))
         cond = cond & (purchase >= lo)
+        if by_month:
+            cond = cond & (F.col("purchase_month") >= F.date_format(lo, "yyyy-MM"))
     if end is not None:
         hi = F.to_timestamp_ntz(F.lit(str(end))) + F.expr("INTERVAL 1 DAY")
         cond = cond & (purchase <= hi)
+        if by_month:
+            cond = cond & (F.col("purchase_month") <= F.date_format(hi, "yyyy-MM"))
     out = rows.where(cond)
     if states:
         out = out.where(F.col("customer_state").isin(list(states)))

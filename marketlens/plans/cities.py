@@ -16,7 +16,8 @@ from marketlens.sources.tables import read_tables
 
 def delivered_city_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered orders with a city and a category."""
-    return delivered_orders(order_fact(read_tables(spark, data_dir)), require=("customer_city", "category_en"))
+    fact = order_fact(read_tables(spark, data_dir), with_payments=False, with_geo=False)
+    return delivered_orders(fact, require=("customer_city", "category_en"))
 
 
 def city_category_cells(dc: DataFrame) -> DataFrame:

@@ -22,10 +22,20 @@ from marketlens.sources.tables import read_tables
 
 def dashboard_rows(spark: SparkSession, data_dir: str, start: dt.date | str | None = None,
                    end: dt.date | str | None = None, states: Sequence[str] = (),
-                   categories: Sequence[str] = ()) -> DataFrame:
-    """The filtered review-level rows every dashboard figure is computed from."""
+                   categories: Sequence[str] = (), fact_path: str | None = None) -> DataFrame:
+    """The filtered review-level rows every dashboard figure is computed from.
+
+    With ``fact_path`` the order fact written by ``build_order_fact`` is read instead of
+    rebuilt, and a date range prunes its month partitions.
+    """
     t = read_tables(spark, data_dir)
-    return filter_rows(order_review_rows(order_fact(t), t.reviews), start, end, states, categories)
+    if fact_path is not None:
+        from marketlens.plans.orders import read_fact
+
+        fact = read_fact(spark, fact_path)
+    else:
+        fact = order_fact(t)
+    return filter_rows(order_review_rows(fact, t.reviews), start, end, states, categories)
 
 
 def headline_kpis(rows: DataFrame) -> DataFrame:
@@ -196,7 +206,7 @@ def dashboard_approx_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's filter menus over the order fact."""
-    return _filter_domains(order_fact(read_tables(spark, data_dir)))
+    return _filter_domains(order_fact(read_tables(spark, data_dir), with_payments=False, with_geo=False))
 
 
 # What the dashboard reports return with default filters, in plain SQL (DuckDB dialect)

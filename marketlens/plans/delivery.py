@@ -25,7 +25,7 @@ from marketlens.sources.tables import read_tables
 
 def delivered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order-fact rows of delivered orders (delivery and purchase times present)."""
-    return delivered_orders(order_fact(read_tables(spark, data_dir)))
+    return delivered_orders(order_fact(read_tables(spark, data_dir), with_buyer=False, with_geo=False))
 
 
 def category_summary(d: DataFrame) -> DataFrame:
@@ -134,7 +134,8 @@ def payment_crosstab(d: DataFrame, payments: DataFrame) -> DataFrame:
 
 def payment_late_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     t = read_tables(spark, data_dir)
-    return payment_crosstab(delivered_orders(order_fact(t)), t.payments)
+    fact = order_fact(t, with_payments=False, with_buyer=False, with_geo=False)
+    return payment_crosstab(delivered_orders(fact), t.payments)
 
 
 def payment_type_late_chi2(spark: SparkSession, data_dir: str) -> DataFrame:
