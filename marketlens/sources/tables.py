@@ -69,7 +69,9 @@ class MarketTables:
         self.data_dir = data_dir
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(table_path(self.data_dir, name))
+        """Open one table with its fixed schema: columns are matched by name and no file
+        footer has to be read to plan the query."""
+        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(self.data_dir, name))
 
     @cached_property
     def orders(self) -> DataFrame:
