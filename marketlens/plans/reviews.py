@@ -137,7 +137,7 @@ MODELS = {
     "logistic_regression": None,
     "boosted_trees": lambda: GBTClassifier(
         maxIter=600, stepSize=0.05, maxDepth=6, subsamplingRate=0.8, featureSubsetStrategy="0.8", seed=SEED,
-        labelCol="label_high", featuresCol="features", checkpointInterval=10),
+        labelCol="label_high", featuresCol="features", checkpointInterval=25),
 }
 
 
@@ -147,13 +147,18 @@ def _logistic(n_train: int) -> LogisticRegression:
                               standardization=False, labelCol="label_high", featuresCol="features", tol=1e-8)
 
 
-def fit_and_score(spark: SparkSession, data_dir: str, model: str):
+def fit_and_score(spark: SparkSession, data_dir: str, model: str, rows_per_partition: int = 250_000):
     """Fit one model on the training rows and score the test rows."""
     data, pre = _prepared(spark, data_dir, scale=(model == "logistic_regression"))
     train = data.where(F.col("split") == "train")
     test = data.where(F.col("split") == "test")
-    est = _logistic(train.count()) if model == "logistic_regression" else MODELS[model]()
+    n_train = train.count()
+    # Iterative trainers run one or more jobs per round; partitions sized by rows keep
+    # every task busy at scale without paying per-task overhead on small inputs.
+    train = train.repartition(max(1, -(-n_train // rows_per_partition))).persist()
+    est = _logistic(n_train) if model == "logistic_regression" else MODELS[model]()
     fitted = est.fit(train)
+    train.unpersist()
     scored = fitted.transform(test).select(
         "order_id", "label_high", vector_to_array("probability")[1].alias("probability"))
     scored = scored.withColumn("prediction", (F.col("probability") >= 0.5).cast("int"))
