@@ -132,11 +132,17 @@ def order_fact(t: MarketTables, with_payments: bool = True, with_buyer: bool = T
                            t.merchants, t.zip_points, with_payments, with_buyer, with_geo)
 
 
-def order_review_rows(fact: DataFrame, reviews: DataFrame) -> DataFrame:
-    """The dashboard's row set: each order once per review row, or once with a null score.
+def order_review_rows(fact: DataFrame, reviews: DataFrame, policy: str = "all") -> DataFrame:
+    """Orders with their review scores.
 
-    Repeated review rows each give a row, as the dashboard counts them.
+    ``policy="all"`` is the dashboard's row set: each order once per review row (repeats
+    included), or once with a null score. ``policy="latest"`` keeps one row per order with
+    the score of its latest review.
     """
+    if policy == "latest":
+        from marketlens.operators.picks import latest_review
+
+        return fact.join(latest_review(reviews).select("order_id", "review_score"), "order_id", "left")
     return fact.join(reviews.select("order_id", "review_score"), "order_id", "left")
 
 

@@ -52,3 +52,24 @@ def filter_domains(fact: DataFrame) -> DataFrame:
         F.sort_array(F.collect_set("customer_state")).alias("states"),
         F.sort_array(F.collect_set("category_en")).alias("categories"),
     )
+
+
+def clean_missing(df: DataFrame, drop: Sequence[str] = (), fill: dict | None = None) -> DataFrame:
+    """Infinities and NaN of double columns become null, rows null in ``drop`` columns go,
+    and ``fill`` maps columns to constant fill values."""
+    from pyspark.sql.types import DoubleType, FloatType
+
+    from marketlens.functions.expressions import nan_to_null
+
+    out = df.select(*[nan_to_null(F.col(f.name)).alias(f.name) if isinstance(f.dataType, (DoubleType, FloatType))
+                      else F.col(f.name) for f in df.schema.fields])
+    if drop:
+        out = out.dropna(subset=list(drop))
+    if fill:
+        out = out.fillna(fill)
+    return out
+
+
+def distinct_values(df: DataFrame, col: str) -> DataFrame:
+    """Sorted distinct non-null values of one column."""
+    return df.select(col).where(F.col(col).isNotNull()).distinct().orderBy(col)

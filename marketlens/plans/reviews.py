@@ -135,11 +135,23 @@ MODELS = {
         subsamplingRate=1.0, featureSubsetStrategy="sqrt", maxBins=8, maxMemoryInMB=1024, cacheNodeIds=True,
         checkpointInterval=10),
     "logistic_regression": None,
-    "boosted_trees": lambda: GBTClassifier(
-        maxIter=600, stepSize=0.05, maxDepth=6, subsamplingRate=0.8, featureSubsetStrategy="0.8", seed=SEED,
-        labelCol="label_high", featuresCol="features", checkpointInterval=25),
+    "boosted_trees": lambda: boosted_trees("depth6_sampled"),
 }
 
+# Boosting presets: 600 rounds at rate 0.05 each. MLlib grows level-wise trees, so a
+# 31-leaf budget becomes depth 5, and there is no leaf-L2 setting.
+BOOSTING_PRESETS = {
+    "leaves31_sampled": {"maxDepth": 5, "subsamplingRate": 0.8, "featureSubsetStrategy": "0.8"},
+    "depth6_sampled": {"maxDepth": 6, "subsamplingRate": 0.8, "featureSubsetStrategy": "0.8"},
+    "depth6": {"maxDepth": 6, "subsamplingRate": 1.0, "featureSubsetStrategy": "all"},
+}
+
+
+def boosted_trees(preset: str = "depth6_sampled", rounds: int = 600, rate: float = 0.05) -> GBTClassifier:
+    """Gradient-boosted trees with one of the presets above."""
+    return GBTClassifier(maxIter=rounds, stepSize=rate, seed=SEED, labelCol="label_high", featuresCol="features",
+                         checkpointInterval=25, **BOOSTING_PRESETS[preset])
+
 
 def _logistic(n_train: int) -> LogisticRegression:
     # An L2 penalty of strength 1 on the summed loss is regParam = 1 / n on MLlib's mean loss.
