@@ -64,14 +64,35 @@ def value_counts(df: DataFrame, group_cols: Sequence[str], value_col: str) -> Da
 
 
 def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
-                    probs: Sequence[float], names: Sequence[str], n_buckets: int = 64) -> DataFrame:
+                    probs: Sequence[float], names: Sequence[str], n_buckets: int = 64,
+                    in_memory_limit: int = 1_000_000) -> DataFrame:
     """Exact quantiles per group with linear interpolation between order statistics.
 
     The quantile at ``p`` sits at 0-based position ``p * (n - 1)`` of the sorted non-null
     values, as in NumPy's default. Returns the group columns, ``n`` and one column per name.
     """
+    return quantiles_from_counts(value_counts(df, group_cols, value_col), group_cols, value_col, probs, names,
+                                 n_buckets, in_memory_limit)
+
+
+def quantiles_from_counts(counts: DataFrame, group_cols: Sequence[str], value_col: str,
+                          probs: Sequence[float], names: Sequence[str], n_buckets: int = 64,
+                          in_memory_limit: int = 1_000_000) -> DataFrame:
+    """``exact_quantiles`` over a table of distinct values with their counts ``_n``.
+
+    When no group has more than ``in_memory_limit`` distinct values (checked with one
+    small aggregate), Spark's exact ``percentile`` with frequencies is used: one shuffle,
+    each group's distinct values held by one task. Otherwise the bucketed rank path runs,
+    which never holds a whole group in one task.
+    """
+    if in_memory_limit > 0:
+        widest = counts.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).first()[0]
+        if widest is not None and widest <= in_memory_limit:
+            agg = counts.groupBy(*group_cols).agg(
+                F.sum("_n").alias("n"),
+                F.percentile(F.col(value_col), [float(p) for p in probs], F.col("_n")).alias("_q"))
+            return agg.select(*group_cols, "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(names)])
     groups = list(group_cols)
-    counts = value_counts(df, groups, value_col)
     if not groups:
         counts = counts.withColumn(_CONST_GROUP, F.lit(0))
         groups = [_CONST_GROUP]

@@ -73,22 +73,25 @@ def test_haversine_equator(spark):
     assert abs(got[2] - 20015.086796) < 1e-6 and got[3] is None
 
 
-def test_exact_quartiles_and_whiskers(spark):
+@pytest.mark.parametrize("limit", [0, 1_000_000])
+def test_exact_quartiles_and_whiskers(spark, limit):
     vals = [1, 2, 3, 4, 5, 6, 7, 100]
     rows = spark.createDataFrame([(float(v), 0, 1.0) for v in vals] + [(None, 0, None)],
                                  "lead_time_days double, late_flag int, freight_value double")
-    q = exact_quantiles(rows, [], "lead_time_days", [0.25, 0.5, 0.75], ["q1", "m", "q3"]).first()
+    q = exact_quantiles(rows, [], "lead_time_days", [0.25, 0.5, 0.75], ["q1", "m", "q3"],
+                        in_memory_limit=limit).first()
     assert (q["q1"], q["m"], q["q3"]) == (2.75, 4.5, 6.25) and q["n"] == 8
     b = {r["measure"]: r for r in box_stats(rows).collect()}["lead_time_days"]
     assert (b["lower_whisker"], b["upper_whisker"], b["min"], b["max"]) == (1.0, 7.0, 1.0, 100.0)
 
 
-def test_exact_quantiles_many_buckets_match_numpy(spark):
+@pytest.mark.parametrize("limit", [0, 1_000_000])
+def test_exact_quantiles_many_buckets_match_numpy(spark, limit):
     import numpy as np
 
     vals = [float((i * 37) % 101) for i in range(500)] + [5.0] * 300
     df = spark.createDataFrame([(v,) for v in vals], "v double")
-    q = exact_quantiles(df, [], "v", [0.1, 0.5, 0.9], ["a", "b", "c"], n_buckets=16).first()
+    q = exact_quantiles(df, [], "v", [0.1, 0.5, 0.9], ["a", "b", "c"], n_buckets=16, in_memory_limit=limit).first()
     for name, p in zip("abc", [0.1, 0.5, 0.9]):
         assert math.isclose(q[name], float(np.quantile(vals, p)), abs_tol=1e-9)
 
