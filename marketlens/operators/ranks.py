@@ -26,11 +26,20 @@ _CONST_GROUP = "_rank_group"
 
 
 def cumulative_below(counts: DataFrame, group_cols: Sequence[str], value_col: str,
-                     weight_cols: Sequence[str], n_buckets: int = 64) -> DataFrame:
+                     weight_cols: Sequence[str], n_buckets: int = 64, in_memory_limit: int = 200_000) -> DataFrame:
     """Add ``<w>_below`` = sum of weight ``w`` over strictly smaller values of the same group.
 
-    ``counts`` must hold one row per (group, value) with non-null values.
+    ``counts`` must hold one row per (group, value) with non-null values. When no group
+    has more than ``in_memory_limit`` distinct values (one small aggregate tells), a plain
+    window per group is used; otherwise the bucketed path spreads each group over tasks.
     """
+    if in_memory_limit > 0:
+        fam = Window.partitionBy(*group_cols) if group_cols else Window.partitionBy()
+        widest = counts.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).first()[0]
+        if widest is None or widest <= in_memory_limit:
+            w = fam.orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)
+            return counts.select("*", *[F.coalesce(F.sum(c).over(w), F.lit(0)).alias(f"{c}_below")
+                                        for c in weight_cols])
     groups = list(group_cols)
     df = counts
     if not groups:
@@ -96,7 +105,7 @@ def quantiles_from_counts(counts: DataFrame, group_cols: Sequence[str], value_co
     if not groups:
         counts = counts.withColumn(_CONST_GROUP, F.lit(0))
         groups = [_CONST_GROUP]
-    cum = cumulative_below(counts, groups, value_col, ["_n"], n_buckets)
+    cum = cumulative_below(counts, groups, value_col, ["_n"], n_buckets, in_memory_limit)
     sizes = counts.groupBy(*groups).agg(F.sum("_n").alias("n"))
     targets = sizes.select(
         *groups, "n",
@@ -123,7 +132,7 @@ def quantiles_from_counts(counts: DataFrame, group_cols: Sequence[str], value_co
     return out
 
 
-def rank_sum_stats(df: DataFrame, value_col: str, label_col: str) -> DataFrame:
+def rank_sum_stats(df: DataFrame, value_col: str, label_col: str, in_memory_limit: int = 200_000) -> DataFrame:
     """Pairwise-comparison totals of a two-sample rank test, as one row.
 
     ``label_col`` is 0 or 1. Returns ``n0``, ``n1``, ``u0`` = number of (label-0, label-1)
@@ -135,7 +144,7 @@ def rank_sum_stats(df: DataFrame, value_col: str, label_col: str) -> DataFrame:
         F.sum(F.when(F.col(label_col) == 0, 1).otherwise(0)).cast("long").alias("_c0"),
         F.sum(F.when(F.col(label_col) == 1, 1).otherwise(0)).cast("long").alias("_c1"),
     )
-    cum = cumulative_below(counts, [], value_col, ["_c1"])
+    cum = cumulative_below(counts, [], value_col, ["_c1"], in_memory_limit=in_memory_limit)
     t = (F.col("_c0") + F.col("_c1")).cast("double")
     return cum.agg(
         F.coalesce(F.sum("_c0"), F.lit(0)).cast("long").alias("n0"),
@@ -146,10 +155,10 @@ def rank_sum_stats(df: DataFrame, value_col: str, label_col: str) -> DataFrame:
     )
 
 
-def roc_auc(scored: DataFrame, score_col: str, label_col: str) -> DataFrame:
+def roc_auc(scored: DataFrame, score_col: str, label_col: str, in_memory_limit: int = 200_000) -> DataFrame:
     """Area under the ROC curve as one row ``roc_auc``: the share of (positive, negative)
     pairs where the positive scores higher, ties counting half; null without both classes."""
-    s = rank_sum_stats(scored, score_col, label_col)
+    s = rank_sum_stats(scored, score_col, label_col, in_memory_limit)
     # u0 counts pairs where the negative (label 0) scores higher; the rest favour positives.
     return s.select(F.when((F.col("n0") > 0) & (F.col("n1") > 0),
                            1.0 - F.col("u0") / (F.col("n0").cast("double") * F.col("n1"))).alias("roc_auc"))

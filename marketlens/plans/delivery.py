@@ -104,12 +104,12 @@ def worst_best_category_ztest(spark: SparkSession, data_dir: str, k: int = 12) -
                          z.alias("z"), p.alias("p_value"))
 
 
-def mann_whitney(df: DataFrame, value_col: str, label_col: str) -> DataFrame:
+def mann_whitney(df: DataFrame, value_col: str, label_col: str, in_memory_limit: int = 200_000) -> DataFrame:
     """Two-sided Mann-Whitney U test of label-0 against label-1 values.
 
     Normal approximation with tie and continuity corrections; U belongs to label 0.
     """
-    s = rank_sum_stats(df, value_col, label_col)
+    s = rank_sum_stats(df, value_col, label_col, in_memory_limit)
     n0, n1 = F.col("n0").cast("double"), F.col("n1").cast("double")
     n = n0 + n1
     sigma = F.sqrt(n0 * n1 / 12.0 * (n + 1 - F.try_divide(F.col("tie_term"), n * (n - 1))))

@@ -59,10 +59,11 @@ def test_two_proportion_known_value(spark):
     assert abs(r["z"] - 3.535534) < 1e-6 and abs(r["p"] - 0.000407) < 1e-6
 
 
-def test_mann_whitney_known_value(spark):
+@pytest.mark.parametrize("limit", [0, 200_000])
+def test_mann_whitney_known_value(spark, limit):
     rows = [(v, 0) for v in [1.0, 2.0, 2.0, 4.0, 5.0]] + [(v, 1) for v in [2.0, 5.0, 6.0, 7.0]]
     df = spark.createDataFrame(rows, "lead double, late int")
-    r = mann_whitney(df, "lead", "late").first()
+    r = mann_whitney(df, "lead", "late", limit).first()
     assert r["u"] == 3.5 and abs(r["z"] - 1.501304) < 1e-6 and abs(r["p_value"] - 0.133277) < 1e-6
 
 
@@ -96,18 +97,20 @@ def test_exact_quantiles_many_buckets_match_numpy(spark, limit):
         assert math.isclose(q[name], float(np.quantile(vals, p)), abs_tol=1e-9)
 
 
-def test_roc_auc_known_value(spark):
+@pytest.mark.parametrize("limit", [0, 200_000])
+def test_roc_auc_known_value(spark, limit):
     df = spark.createDataFrame([(0.9, 1), (0.6, 1), (0.4, 1), (0.6, 0), (0.2, 0)], "s double, y int")
-    assert roc_auc(df, "s", "y").first()["roc_auc"] == 0.75
+    assert roc_auc(df, "s", "y", limit).first()["roc_auc"] == 0.75
 
 
-def test_stratified_quotas_and_repeatability(spark):
+@pytest.mark.parametrize("limit", [0, 200_000])
+def test_stratified_quotas_and_repeatability(spark, limit):
     rows = [(f"a{i}", "s1") for i in range(5)] + [(f"b{i}", "s2") for i in range(15)]
     df = spark.createDataFrame(rows, "id string, s string")
-    out = stratified_sample(df, ["s"], 10, "id", seed=42)
+    out = stratified_sample(df, ["s"], 10, "id", seed=42, in_memory_limit=limit)
     counts = {r["s"]: r["count"] for r in out.groupBy("s").count().collect()}
     assert counts == {"s1": 2, "s2": 8}
-    again = stratified_sample(df.repartition(7), ["s"], 10, "id", seed=42)
+    again = stratified_sample(df.repartition(7), ["s"], 10, "id", seed=42, in_memory_limit=limit)
     assert sorted(r["id"] for r in out.collect()) == sorted(r["id"] for r in again.collect())
 
 
