@@ -132,8 +132,8 @@ def mekko(dc: DataFrame, cities: DataFrame) -> DataFrame:
         "_city_sales": F.sum("total_sales").over(by_city),
         "late_rate": F.col("late_orders") / F.col("n_orders"),
     }).withColumns({
-        "city_share": F.col("_city_sales") / F.sum("total_sales").over(everything),
-        "cat_share": F.col("total_sales") / F.col("_city_sales"),
+        "city_share": F.try_divide(F.col("_city_sales"), F.sum("total_sales").over(everything)),
+        "cat_share": F.try_divide(F.col("total_sales"), F.col("_city_sales")),
     })
     city_rows = cells.select("customer_city", "city_share").distinct()
     x = city_rows.withColumn("x_start", F.coalesce(F.sum("city_share").over(

@@ -37,3 +37,8 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         p = profile_columns(t.by_name(name), name)
         out = p if out is None else out.unionByName(p)
     return out
+
+
+def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and columns per input table."""
+    return table_profile(spark, data_dir).select("table_name", "n_rows", "n_columns").distinct()

@@ -170,3 +170,13 @@ def test_sql_guard(spark, text, accepted):
 
     res = run_user_sql(spark, text)
     assert res.accepted is accepted and res.rejected is (not accepted)
+
+
+def test_sampled_silhouette_equals_exact_when_sample_holds_all(spark):
+    from marketlens.operators.clustering import silhouette_sampled
+
+    rows = [(f"p{i}", float(v), c) for i, (v, c) in enumerate([(0, 0), (1, 0), (1.5, 0), (4, 1), (5, 1), (9, 2)])]
+    df = spark.createDataFrame(rows, "id string, x double, c int")
+    exact = silhouette_exact(df, "id", ["x"], ["c"], block_rows=2).first()["silhouette"]
+    approx = silhouette_sampled(df, "id", ["x"], "c", per_cluster=100).first()["silhouette"]
+    assert abs(exact - approx) < 1e-12
