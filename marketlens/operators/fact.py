@@ -106,19 +106,21 @@ def order_fact_from(orders: DataFrame, lines: DataFrame, products: DataFrame, ca
     null): each part is a join over a large table that the optimizer cannot drop on its
     own, because it cannot know that the dimension key is unique.
     """
+    # The buyer join (keyed by customer) comes first, so the order-keyed joins after it,
+    # and a later join of reviews by order, share one hash partitioning by order id.
+    fact = orders.select("order_id", "customer_id", "order_status", "order_purchase_timestamp",
+                         "order_estimated_delivery_date", "order_delivered_customer_date")
+    centroids = zip_centroids(zip_points).select("zip_prefix", "lat", "lon")
+    if with_buyer or with_geo:
+        fact = fact.join(buyer_points(buyers, centroids).drop("customer_zip_code_prefix"), "customer_id", "left")
     top = top_item_with_product(lines, products, category_names).select(
         "order_id", "product_id", "seller_id", "price", "freight_value", "category_en")
-    fact = (orders.select("order_id", "customer_id", "order_status", "order_purchase_timestamp",
-                          "order_estimated_delivery_date", "order_delivered_customer_date")
-            .join(top, "order_id", "left"))
+    fact = fact.join(top, "order_id", "left")
     if with_payments:
         pay = payment_rollup(payments).select("order_id", "total_payment", "n_payments", "pay_types")
         fact = fact.join(pay, "order_id", "left")
-    if with_buyer or with_geo:
-        centroids = zip_centroids(zip_points).select("zip_prefix", "lat", "lon")
-        fact = fact.join(buyer_points(buyers, centroids).drop("customer_zip_code_prefix"), "customer_id", "left")
-        if with_geo:
-            fact = fact.join(seller_points(merchants, centroids).drop("seller_zip_code_prefix"), "seller_id", "left")
+    if with_geo:
+        fact = fact.join(seller_points(merchants, centroids).drop("seller_zip_code_prefix"), "seller_id", "left")
     fact = fact.withColumns({c: F.lit(None).cast(t) for c, t in _FACT_TYPES.items() if c not in fact.columns})
     fact = with_delivery_measures(fact).withColumn(
         "distance_km", haversine_km("sell_lon", "sell_lat", "cust_lon", "cust_lat"))
