@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.expressions import days_between, delivered_flag, late_flag, nan_to_null
-from marketlens.operators.fact import order_distance, top_item_with_product
+from marketlens.functions.expressions import haversine_km
+from marketlens.operators.fact import buyer_points, seller_points, translate_categories
 from marketlens.operators.picks import latest_review_labels
 from marketlens.operators.ranks import exact_quantiles
-from marketlens.operators.rollups import item_rollup, payment_rollup
+from marketlens.operators.rollups import line_summary, payment_rollup, zip_centroids
 from marketlens.sources.tables import MarketTables
 
 NUMERIC_FEATURES = (
@@ -35,22 +36,26 @@ MAX_LEVELS = 50
 def review_features(t: MarketTables) -> DataFrame:
     """One row per reviewed order: 20 numeric and 3 categorical features, the label and the score."""
     labels = latest_review_labels(t.reviews).select("order_id", "label_high", "review_score")
-    items = item_rollup(t.lines)
+    lines = line_summary(t.lines)
+    prod = translate_categories(
+        t.products.select("product_id", "product_category_name", "product_weight_g", "product_length_cm",
+                          "product_height_cm", "product_width_cm"), t.category_names).drop("product_category_name")
     pay = payment_rollup(t.payments).select("order_id", F.col("total_payment").alias("payment_total"),
                                             "n_payments", "primary_payment")
-    top = top_item_with_product(t.lines, t.products, t.category_names).select(
-        "order_id", "category_en", "product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm")
-    dist = order_distance(t.orders, t.lines, t.buyers, t.merchants, t.zip_points).where(
-        F.col("policy") == "first").select("order_id", F.col("distance_km").alias("cust_seller_distance_km"))
+    centroids = zip_centroids(t.zip_points).select("zip_prefix", "lat", "lon")
     purchase = F.col("order_purchase_timestamp")
     base = (t.orders.select("order_id", "customer_id", "order_purchase_timestamp", "order_delivered_carrier_date",
                             "order_delivered_customer_date", "order_estimated_delivery_date")
             .join(labels, "order_id", "inner")
-            .join(items, "order_id", "left")
+            .join(buyer_points(t.buyers, centroids).select("customer_id", "customer_state", "cust_lat", "cust_lon"),
+                  "customer_id", "left")
+            .join(lines, "order_id", "left")
             .join(pay, "order_id", "left")
-            .join(top, "order_id", "left")
-            .join(t.buyers.select("customer_id", "customer_state"), "customer_id", "left")
-            .join(dist, "order_id", "left"))
+            .withColumns({"product_id": F.col("top.product_id"), "seller_id": F.col("first_seller_id")})
+            .join(prod, "product_id", "left")
+            .join(seller_points(t.merchants, centroids).select("seller_id", "sell_lat", "sell_lon"), "seller_id",
+                  "left")
+            .withColumn("cust_seller_distance_km", haversine_km("sell_lon", "sell_lat", "cust_lon", "cust_lat")))
     derived = base.withColumns({
         "purchase_to_delivery_days": days_between(purchase, "order_delivered_customer_date"),
         "purchase_to_carrier_days": days_between(purchase, "order_delivered_carrier_date"),

@@ -59,3 +59,21 @@ def order_revenue(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Every order with the sum of its payments; null when it has none."""
     paid = payments.groupBy("order_id").agg(F.sum("payment_value").alias("order_revenue"))
     return orders.select("order_id", "customer_id", "order_purchase_timestamp").join(paid, "order_id", "left")
+
+
+def line_summary(lines: DataFrame) -> DataFrame:
+    """Per order in one pass over the lines: the item roll-up, the dearest line (ties to the
+    lowest ``order_item_id``) and the seller of the first line.
+
+    One group-by replaces three separate shuffles of the line table.
+    """
+    top = F.struct("order_item_id", "product_id", "seller_id", "price", "freight_value")
+    return lines.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("n_items"),
+        F.sum("price").alias("total_price"),
+        F.sum("freight_value").alias("total_freight"),
+        F.avg("price").alias("avg_item_price"),
+        F.max("price").alias("max_item_price"),
+        F.max_by(top, F.struct(F.col("price"), -F.col("order_item_id"))).alias("top"),
+        F.min_by("seller_id", F.struct(F.col("order_item_id"), F.col("seller_id"))).alias("first_seller_id"),
+    )
