@@ -22,8 +22,8 @@ from marketlens.functions.expressions import (
     month_label,
     quarter_label,
 )
-from marketlens.operators.picks import first_seller_per_order, top_item_per_order
-from marketlens.operators.rollups import payment_rollup, zip_centroids
+from marketlens.operators.picks import top_item_per_order
+from marketlens.operators.rollups import line_summary, payment_rollup, zip_centroids
 from marketlens.sources.tables import MarketTables
 
 FACT_COLUMNS = (
@@ -160,10 +160,13 @@ def order_distance(orders: DataFrame, lines: DataFrame, buyers: DataFrame, merch
                    zip_points: DataFrame) -> DataFrame:
     """Buyer-to-seller km per order under two seller choices, ``top_item`` and ``first``."""
     centroids = zip_centroids(zip_points).select("zip_prefix", "lat", "lon")
-    top = top_item_per_order(lines.select("order_id", "order_item_id", "seller_id", "price")).select(
-        "order_id", "seller_id").withColumn("policy", F.lit("top_item"))
-    first = first_seller_per_order(lines).withColumn("policy", F.lit("first"))
-    picks = top.unionByName(first)
+    # One pass over the lines yields both seller choices.
+    summary = line_summary(lines.select("order_id", "order_item_id", "product_id", "seller_id", "price",
+                                        "freight_value"))
+    picks = summary.select("order_id", F.explode(F.array(
+        F.struct(F.lit("top_item").alias("policy"), F.col("top.seller_id").alias("seller_id")),
+        F.struct(F.lit("first").alias("policy"), F.col("first_seller_id").alias("seller_id")))).alias("p")).select(
+        "order_id", "p.policy", "p.seller_id")
     buyer = orders.select("order_id", "customer_id").join(
         buyer_points(buyers, centroids).select("customer_id", "cust_lat", "cust_lon"), "customer_id", "left")
     out = (picks.join(buyer, "order_id", "left")

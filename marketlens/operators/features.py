@@ -15,8 +15,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.expressions import days_between, delivered_flag, late_flag, nan_to_null
-from marketlens.functions.expressions import haversine_km
+from marketlens.functions.expressions import days_between, delivered_flag, haversine_km, late_flag, nan_to_null
 from marketlens.operators.fact import buyer_points, seller_points, translate_categories
 from marketlens.operators.picks import latest_review_labels
 from marketlens.operators.ranks import exact_quantiles
