@@ -39,14 +39,23 @@ def check_csv_files(spark: SparkSession, csv_dir: str) -> None:
 
 
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read one headered CSV export as text, then cast each named column to its fixed type."""
+    """Read one headered CSV export as text, then cast each named column to its fixed type.
+
+    Records are split on LF only, so a CRLF inside a quoted field keeps its exact bytes. In
+    a file with CRLF line ends the last column then carries the record's CR, which is cut
+    off again (the header row shows whether the file uses CRLF).
+    """
     raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-           .option("encoding", "UTF-8").csv(path))
-    present = {c.lstrip("\ufeff"): c for c in raw.columns}
+           .option("encoding", "UTF-8").option("lineSep", "\n").csv(path))
+    crlf = bool(raw.columns) and raw.columns[-1].endswith("\r")
+    last = raw.columns[-1] if raw.columns else None
+    present = {c.lstrip("\ufeff").rstrip("\r"): c for c in raw.columns}
     cols = []
     for f in StructType.fromDDL(TABLE_SCHEMAS[name]).fields:
         src = present.get(f.name)
         text = F.col(f"`{src}`") if src is not None else F.lit(None).cast("string")
+        if crlf and src == last:
+            text = F.when(text.endswith("\r"), F.expr(f"substring(`{src}`, 1, length(`{src}`) - 1)")).otherwise(text)
         text = F.when(text == "", F.lit(None)).otherwise(text)
         if isinstance(f.dataType, TimestampNTZType):
             cols.append(parse_timestamp_text(text).alias(f.name))
