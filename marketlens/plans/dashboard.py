@@ -56,19 +56,18 @@ def dashboard_headline_kpis(spark: SparkSession, data_dir: str, start=None, end=
 def kpi_labels(kpis: DataFrame) -> DataFrame:
     """Display text of the headline figures: ``12,345``, ``8.1%``, ``12.6``; null gives ``nan``.
 
-    Rounding is half to even on the double's exact value: the double is first turned
-    into an exact decimal, then rounded with ``bround``.
+    ``format_number`` rounds half to even on the double's exact binary value, as Java's
+    decimal formatting does; its thousands separators are removed from the one-decimal
+    figures.
     """
 
     def one_decimal(c):
-        exact = c.cast("decimal(38,18)")
-        return F.coalesce(F.bround(exact, 1).cast("string"), F.lit("nan"))
+        return F.coalesce(F.regexp_replace(F.format_number(c, 1), ",", ""), F.lit("nan"))
 
     return kpis.select(
         F.coalesce(F.format_number(F.col("orders"), 0), F.lit("nan")).alias("orders_label"),
         F.when(F.col("late_rate").isNull(), F.lit("nan"))
-        .otherwise(F.concat(F.bround((F.col("late_rate") * 100).cast("decimal(38,18)"), 1).cast("string"),
-                            F.lit("%"))).alias("late_rate_label"),
+        .otherwise(F.concat(one_decimal(F.col("late_rate") * 100), F.lit("%"))).alias("late_rate_label"),
         one_decimal(F.col("avg_lead_time_days")).alias("lead_time_label"),
         one_decimal(F.col("avg_distance_km")).alias("distance_label"),
     )

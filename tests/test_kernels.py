@@ -180,3 +180,13 @@ def test_sampled_silhouette_equals_exact_when_sample_holds_all(spark):
     exact = silhouette_exact(df, "id", ["x"], ["c"], block_rows=2).first()["silhouette"]
     approx = silhouette_sampled(df, "id", ["x"], "c", per_cluster=100).first()["silhouette"]
     assert abs(exact - approx) < 1e-12
+
+
+def test_kpi_labels_round_half_even_on_binary_value(spark):
+    from marketlens.plans.dashboard import kpi_labels
+
+    rows = [(12345, 0.08125, 12.65, 2.675), (7, None, None, 1805.25)]
+    df = spark.createDataFrame(rows, "orders long, late_rate double, avg_lead_time_days double, avg_distance_km double")
+    got = [tuple(r) for r in kpi_labels(df).collect()]
+    expect = [("12,345", "%.1f%%" % (0.08125 * 100), "%.1f" % 12.65, "%.1f" % 2.675), ("7", "nan", "nan", "1805.2")]
+    assert got == expect
