@@ -173,3 +173,21 @@ FROM (SELECT customer_city, avg(qoq_growth) AS avg_qoq_growth, count(*) AS n_qua
       WHERE qoq_growth IS NOT NULL GROUP BY 1)
 QUALIFY rank <= 10
 """
+CITY_SALES_MEKKO_SQL = DELIVERED_CITY_SQL + ", top AS (" + TOP_GROWTH_CITIES_SQL + """),
+cells AS (
+  SELECT customer_city, category_en, sum(price) AS total_sales, count(*) AS n_orders,
+         sum(late_flag) / count(*) AS late_rate
+  FROM dc WHERE customer_city IN (SELECT customer_city FROM top) GROUP BY 1, 2),
+shares AS (
+  SELECT *, sum(total_sales) OVER (PARTITION BY customer_city) / sum(total_sales) OVER () AS city_share,
+         total_sales / sum(total_sales) OVER (PARTITION BY customer_city) AS cat_share
+  FROM cells),
+xs AS (
+  SELECT customer_city, coalesce(sum(city_share) OVER (ORDER BY city_share DESC, customer_city
+         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS x_start
+  FROM (SELECT DISTINCT customer_city, city_share FROM shares))
+SELECT s.customer_city, s.category_en, s.total_sales, s.n_orders, s.late_rate, s.city_share, s.cat_share, x.x_start,
+       coalesce(sum(s.cat_share) OVER (PARTITION BY s.customer_city ORDER BY s.cat_share DESC, s.category_en
+                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS y_start
+FROM shares s JOIN xs x USING (customer_city)
+"""
