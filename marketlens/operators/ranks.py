@@ -80,8 +80,9 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     The quantile at ``p`` sits at 0-based position ``p * (n - 1)`` of the sorted non-null
     values, as in NumPy's default. Returns the group columns, ``n`` and one column per name.
     """
-    return quantiles_from_counts(value_counts(df, group_cols, value_col), group_cols, value_col, probs, names,
-                                 n_buckets, in_memory_limit)
+    # The distinct-value table feeds a size check and the quantile job: computed once.
+    counts = value_counts(df, group_cols, value_col).persist()
+    return quantiles_from_counts(counts, group_cols, value_col, probs, names, n_buckets, in_memory_limit)
 
 
 def quantiles_from_counts(counts: DataFrame, group_cols: Sequence[str], value_col: str,
@@ -143,7 +144,7 @@ def rank_sum_stats(df: DataFrame, value_col: str, label_col: str, in_memory_limi
     counts = df.where(F.col(value_col).isNotNull() & F.col(label_col).isin(0, 1)).groupBy(value_col).agg(
         F.sum(F.when(F.col(label_col) == 0, 1).otherwise(0)).cast("long").alias("_c0"),
         F.sum(F.when(F.col(label_col) == 1, 1).otherwise(0)).cast("long").alias("_c1"),
-    )
+    ).persist()
     cum = cumulative_below(counts, [], value_col, ["_c1"], in_memory_limit=in_memory_limit)
     t = (F.col("_c0") + F.col("_c1")).cast("double")
     return cum.agg(

@@ -233,7 +233,7 @@ def rule_score_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     score = (F.when(F.col("delivered_flag") == 0, F.lit(0.1))
              .when(F.col("late_flag") == 1, F.lit(0.5)).otherwise(F.lit(0.9)))
     scored = feat.select("order_id", "label_high", score.alias("probability")).withColumn(
-        "prediction", (F.col("probability") > 0.5).cast("int"))
+        "prediction", (F.col("probability") > 0.5).cast("int")).persist()
     rep = binary_report(scored)
     names = ["tn", "fp", "fn", "tp", "accuracy", "precision_1", "recall_1", "f1_1", "precision_0", "recall_0",
              "f1_0", "support_0", "support_1", "macro_f1", "weighted_f1", "roc_auc"]
