@@ -39,8 +39,14 @@ def write_fact(fact: DataFrame, path: str, mode: str = "errorifexists") -> None:
     instead of landing in one.
     """
     n = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    (fact.repartitionByRange(n, "purchase_month", "order_id")
-     .write.mode(mode).partitionBy("purchase_month").parquet(path))
+    # Range partitioning samples its input before shuffling it; keeping the built fact
+    # (memory, then disk) spares rebuilding all its joins for the second pass.
+    kept = fact.persist()
+    try:
+        (kept.repartitionByRange(n, "purchase_month", "order_id")
+         .write.mode(mode).partitionBy("purchase_month").parquet(path))
+    finally:
+        kept.unpersist()
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
