@@ -108,10 +108,15 @@ def stratified_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame
     return split_train_test(review_feature_table(spark, data_dir)).select("order_id", "label_high", "split")
 
 
-def _prepared(spark: SparkSession, data_dir: str, scale: bool = False):
+def _split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature rows with their train / test split, kept for reuse by several models."""
     ensure_checkpoint_dir(spark)
     feat = review_feature_table(spark, data_dir).persist()
-    split = split_train_test(feat).persist()
+    return split_train_test(feat).persist()
+
+
+def _prepared(spark: SparkSession, data_dir: str, scale: bool = False, split: DataFrame | None = None):
+    split = split if split is not None else _split(spark, data_dir)
     train = split.where(F.col("split") == "train")
     pre = fit_preprocessor(train, scale=scale)
     data = pre.transform(split).select("order_id", "label_high", "split", "features").persist()
@@ -159,9 +164,10 @@ def _logistic(n_train: int) -> LogisticRegression:
                               standardization=False, labelCol="label_high", featuresCol="features", tol=1e-8)
 
 
-def fit_and_score(spark: SparkSession, data_dir: str, model: str, rows_per_partition: int = 250_000):
+def fit_and_score(spark: SparkSession, data_dir: str, model: str, rows_per_partition: int = 250_000,
+                  split: DataFrame | None = None):
     """Fit one model on the training rows and score the test rows."""
-    data, pre = _prepared(spark, data_dir, scale=(model == "logistic_regression"))
+    data, pre = _prepared(spark, data_dir, scale=(model == "logistic_regression"), split=split)
     train = data.where(F.col("split") == "train")
     test = data.where(F.col("split") == "test")
     n_train = train.count()
@@ -197,8 +203,9 @@ def review_model_comparison(spark: SparkSession, data_dir: str,
                             models=("random_forest", "extra_trees", "logistic_regression", "boosted_trees")) -> DataFrame:
     """Fit each model on the same split and rank by F1, ROC AUC and accuracy on the test rows."""
     reports = []
+    split = _split(spark, data_dir)
     for name in models:
-        scored = fit_and_score(spark, data_dir, name)[0].persist()
+        scored = fit_and_score(spark, data_dir, name, split=split)[0].persist()
         rep = binary_report(scored).select(F.lit(name).alias("model"), "accuracy",
                                            F.col("precision_1").alias("precision"), F.col("recall_1").alias("recall"),
                                            F.col("f1_1").alias("f1"), "roc_auc")
@@ -215,8 +222,9 @@ def review_feature_importance(spark: SparkSession, data_dir: str, top_n: int = 2
                               models=("random_forest", "logistic_regression")) -> DataFrame:
     """Top expanded features per model: tree importances, or absolute coefficients of the linear model."""
     rows = []
+    split = _split(spark, data_dir)
     for name in models:
-        _, fitted, pre = fit_and_score(spark, data_dir, name)
+        _, fitted, pre = fit_and_score(spark, data_dir, name, split=split)
         names = pre.feature_names()
         if name == "logistic_regression":
             values = [abs(v) for v in fitted.coefficients.toArray()]
