@@ -49,8 +49,8 @@ def headline_kpis(rows: DataFrame) -> DataFrame:
 
 
 def dashboard_headline_kpis(spark: SparkSession, data_dir: str, start=None, end=None, states=(),
-                            categories=()) -> DataFrame:
-    return headline_kpis(dashboard_rows(spark, data_dir, start, end, states, categories))
+                            categories=(), fact_path=None) -> DataFrame:
+    return headline_kpis(dashboard_rows(spark, data_dir, start, end, states, categories, fact_path))
 
 
 def kpi_labels(kpis: DataFrame) -> DataFrame:
@@ -86,8 +86,8 @@ def monthly_trend(rows: DataFrame) -> DataFrame:
 
 
 def dashboard_monthly_trend(spark: SparkSession, data_dir: str, start=None, end=None, states=(),
-                            categories=()) -> DataFrame:
-    return monthly_trend(dashboard_rows(spark, data_dir, start, end, states, categories))
+                            categories=(), fact_path=None) -> DataFrame:
+    return monthly_trend(dashboard_rows(spark, data_dir, start, end, states, categories, fact_path))
 
 
 def approx_monthly_trend(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -122,8 +122,9 @@ def top_late_categories(rows: DataFrame, k: int = 15, min_orders: int = 200) ->
 
 
 def dashboard_top_late_categories(spark: SparkSession, data_dir: str, k: int = 15, min_orders: int = 200,
-                                  start=None, end=None, states=(), categories=()) -> DataFrame:
-    return top_late_categories(dashboard_rows(spark, data_dir, start, end, states, categories), k, min_orders)
+                                  start=None, end=None, states=(), categories=(), fact_path=None) -> DataFrame:
+    rows = dashboard_rows(spark, data_dir, start, end, states, categories, fact_path)
+    return top_late_categories(rows, k, min_orders)
 
 
 def category_distance(rows: DataFrame, min_orders: int = 200) -> DataFrame:
@@ -137,8 +138,9 @@ def category_distance(rows: DataFrame, min_orders: int = 200) -> DataFrame:
 
 
 def dashboard_category_distance(spark: SparkSession, data_dir: str, min_orders: int = 200, start=None,
-                                end=None, states=(), categories=()) -> DataFrame:
-    return category_distance(dashboard_rows(spark, data_dir, start, end, states, categories), min_orders)
+                                end=None, states=(), categories=(), fact_path=None) -> DataFrame:
+    rows = dashboard_rows(spark, data_dir, start, end, states, categories, fact_path)
+    return category_distance(rows, min_orders)
 
 
 BOX_MEASURES = ("lead_time_days", "freight_value")
@@ -181,8 +183,8 @@ def box_stats(rows: DataFrame, measures: Sequence[str] = BOX_MEASURES) -> DataFr
 
 
 def dashboard_status_boxes(spark: SparkSession, data_dir: str, start=None, end=None, states=(),
-                           categories=()) -> DataFrame:
-    return box_stats(dashboard_rows(spark, data_dir, start, end, states, categories))
+                           categories=(), fact_path=None) -> DataFrame:
+    return box_stats(dashboard_rows(spark, data_dir, start, end, states, categories, fact_path))
 
 
 def approx_box_stats(rows: DataFrame, measures: Sequence[str] = BOX_MEASURES, accuracy: int = 10_000) -> DataFrame:

@@ -49,3 +49,18 @@ def test_rule_score_metrics_agree_with_counts(spark, sf001):
     n = m["tn"] + m["fp"] + m["fn"] + m["tp"]
     assert m["accuracy"] == (m["tn"] + m["tp"]) / n
     assert m["support_1"] == m["tp"] + m["fn"] and 0 <= m["roc_auc"] <= 1
+
+
+def test_dashboard_on_written_fact_equals_rebuilt(spark, sf001):
+    from marketlens.plans import dashboard, orders
+
+    written = orders.build_order_fact(spark, sf001)
+    path = written.inputFiles()[0].split("/purchase_month=")[0]
+    for report in (dashboard.dashboard_headline_kpis, dashboard.dashboard_monthly_trend,
+                   dashboard.dashboard_top_late_categories):
+        kw = {"start": "2020-03-01", "end": "2020-06-30", "states": (), "categories": ()}
+        a = sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r)
+                   for r in report(spark, sf001, **kw).collect())
+        b = sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r)
+                   for r in report(spark, sf001, fact_path=path, **kw).collect())
+        assert a == b
