@@ -190,3 +190,24 @@ def test_kpi_labels_round_half_even_on_binary_value(spark):
     got = [tuple(r) for r in kpi_labels(df).collect()]
     expect = [("12,345", "%.1f%%" % (0.08125 * 100), "%.1f" % 12.65, "%.1f" % 2.675), ("7", "nan", "nan", "1805.2")]
     assert got == expect
+
+
+def test_one_hot_caps_levels_and_zeroes_unseen(spark):
+    from pyspark.ml.functions import vector_to_array
+
+    from marketlens.operators.features import Preprocessor, level_slots
+
+    # Level i appears 100 - i times, so the commonest levels are l00, l01, ...
+    train = spark.createDataFrame([(f"l{i:02d}",) for i in range(60) for _ in range(100 - i)], "c string")
+    slots, width = level_slots(train, "c")
+    assert width == 50
+    got = {r["level"]: r["slot"] for r in slots.collect()}
+    assert got["l00"] == 0 and got["l48"] == 48 and got["l49"] == 49 and got["l59"] == 49
+    pre = Preprocessor({}, {"c": "l00"}, {"c": slots}, {"c": width}, numeric=(), categorical=("c",))
+    rows = spark.createDataFrame([("l03",), ("l55",), ("unseen",), (None,)], "c string")
+    out = {r["c"]: r["f"] for r in pre.transform(rows).select("c", vector_to_array("features").alias("f")).collect()}
+    assert len(out["l03"]) == 50 and out["l03"][3] == 1.0 and sum(out["l03"]) == 1.0
+    assert out["l55"][49] == 1.0 and sum(out["l55"]) == 1.0
+    assert sum(out["unseen"]) == 0.0
+    assert out[None][0] == 1.0
+    assert pre.feature_names()[:2] == ["c=l00", "c=l01"] and pre.feature_names()[-1] == "c=infrequent"
