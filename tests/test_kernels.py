@@ -211,3 +211,22 @@ def test_one_hot_caps_levels_and_zeroes_unseen(spark):
     assert sum(out["unseen"]) == 0.0
     assert out[None][0] == 1.0
     assert pre.feature_names()[:2] == ["c=l00", "c=l01"] and pre.feature_names()[-1] == "c=infrequent"
+
+
+def test_dashboard_and_delivered_late_rates_differ(spark):
+    from marketlens.operators.fact import delivered_orders, with_delivery_measures
+    from marketlens.plans.dashboard import headline_kpis
+
+    est = T(2020, 1, 10)
+    orders = spark.createDataFrame(
+        [("o1", T(2020, 1, 1), est, T(2020, 1, 12)), ("o2", T(2020, 1, 1), est, T(2020, 1, 8)),
+         ("o3", T(2020, 1, 1), est, None)],
+        "order_id string, order_purchase_timestamp timestamp_ntz, order_estimated_delivery_date timestamp_ntz, "
+        "order_delivered_customer_date timestamp_ntz")
+    fact = with_delivery_measures(orders).withColumn("distance_km", F.lit(None).cast("double"))
+    assert abs(headline_kpis(fact).first()["late_rate"] - 1 / 3) < 1e-12
+    d = delivered_orders(fact)
+    assert d.agg(F.avg("late_flag")).first()[0] == 0.5
+    undelivered = fact.where(F.col("order_id") == "o3").first()
+    assert undelivered["delivered_flag"] == 0 and undelivered["late_flag"] == 0
+    assert undelivered["lead_time_days"] is None and undelivered["late_days_only"] is None
