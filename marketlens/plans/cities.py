@@ -35,10 +35,12 @@ def city_category_sales(dc: DataFrame) -> DataFrame:
 
 
 def supported_cells(dc: DataFrame, min_n: int = 50) -> DataFrame:
+    """City-category cells with at least ``min_n`` delivered orders."""
     return city_category_cells(dc).where(F.col("n_orders") >= min_n)
 
 
 def city_category_late_rate(spark: SparkSession, data_dir: str, min_n: int = 50) -> DataFrame:
+    """Late rate of delivered orders per customer city and category, for cells with enough orders."""
     return supported_cells(delivered_city_rows(spark, data_dir), min_n).select(
         "customer_city", "category_en", "n_orders", "late_orders", "late_rate")
 
@@ -55,6 +57,7 @@ def city_chi2(cells: DataFrame) -> DataFrame:
 
 
 def city_category_chi2(spark: SparkSession, data_dir: str, min_n: int = 50) -> DataFrame:
+    """Per city, a chi-square test of late rate across its well-supported categories."""
     return city_chi2(supported_cells(delivered_city_rows(spark, data_dir), min_n))
 
 
@@ -76,10 +79,12 @@ def city_posthoc(cells: DataFrame, cities: DataFrame) -> DataFrame:
 
 
 def most_significant_cities(chi: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` tested cities with the smallest p-values (ties: larger statistic, then name)."""
     return chi.orderBy(F.col("p_value").asc(), F.col("chi2").desc(), F.col("customer_city").asc()).limit(k)
 
 
 def city_posthoc_tests(spark: SparkSession, data_dir: str, k: int = 5, min_n: int = 50) -> DataFrame:
+    """Category tests against the city rate, Holm-adjusted, in the five most significant cities."""
     cells = supported_cells(delivered_city_rows(spark, data_dir), min_n)
     return city_posthoc(cells, most_significant_cities(city_chi2(cells), k))
 
@@ -94,6 +99,7 @@ def quarter_sales(dc: DataFrame) -> DataFrame:
 
 
 def city_quarter_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-item sales per city and purchase quarter, with growth over the previous quarter that has sales."""
     return quarter_sales(delivered_city_rows(spark, data_dir)).select(
         "customer_city", "quarter", "total_sales", "qoq_growth")
 
@@ -110,10 +116,12 @@ def growth_cities(sales: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_growth_cities(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ten cities with the highest mean quarter-over-quarter sales growth."""
     return growth_cities(quarter_sales(delivered_city_rows(spark, data_dir)), k)
 
 
 def growth_city_posthoc(spark: SparkSession, data_dir: str, k: int = 10, min_n: int = 50) -> DataFrame:
+    """Category tests against the city rate, Holm-adjusted, in the ten fastest-growing cities."""
     dc = delivered_city_rows(spark, data_dir)
     return city_posthoc(supported_cells(dc, min_n), growth_cities(quarter_sales(dc), k))
 
@@ -148,6 +156,7 @@ def mekko(dc: DataFrame, cities: DataFrame) -> DataFrame:
 
 
 def city_sales_mekko(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Sales shares and mosaic layout of categories in the ten fastest-growing cities, with late rates."""
     dc = delivered_city_rows(spark, data_dir)
     return mekko(dc, growth_cities(quarter_sales(dc), k))
 

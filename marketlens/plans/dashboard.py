@@ -50,6 +50,7 @@ def headline_kpis(rows: DataFrame) -> DataFrame:
 
 def dashboard_headline_kpis(spark: SparkSession, data_dir: str, start=None, end=None, states=(),
                             categories=(), fact_path=None) -> DataFrame:
+    """Distinct orders, late share of rows, mean lead time and mean distance of the filtered rows."""
     return headline_kpis(dashboard_rows(spark, data_dir, start, end, states, categories, fact_path))
 
 
@@ -74,6 +75,7 @@ def kpi_labels(kpis: DataFrame) -> DataFrame:
 
 
 def dashboard_kpi_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display text of the headline figures with default filters."""
     return kpi_labels(dashboard_headline_kpis(spark, data_dir))
 
 
@@ -87,6 +89,7 @@ def monthly_trend(rows: DataFrame) -> DataFrame:
 
 def dashboard_monthly_trend(spark: SparkSession, data_dir: str, start=None, end=None, states=(),
                             categories=(), fact_path=None) -> DataFrame:
+    """Distinct orders and late share of rows per purchase month."""
     return monthly_trend(dashboard_rows(spark, data_dir, start, end, states, categories, fact_path))
 
 
@@ -103,6 +106,7 @@ def approx_monthly_trend(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def approx_monthly_distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly trend with a sketch-based distinct-order estimate, for very large row sets."""
     return approx_monthly_trend(dashboard_rows(spark, data_dir))
 
 
@@ -123,6 +127,7 @@ def top_late_categories(rows: DataFrame, k: int = 15, min_orders: int = 200) ->
 
 def dashboard_top_late_categories(spark: SparkSession, data_dir: str, k: int = 15, min_orders: int = 200,
                                   start=None, end=None, states=(), categories=(), fact_path=None) -> DataFrame:
+    """The ``k`` categories with most late rows among those with at least ``min_orders`` rows."""
     rows = dashboard_rows(spark, data_dir, start, end, states, categories, fact_path)
     return top_late_categories(rows, k, min_orders)
 
@@ -139,6 +144,7 @@ def category_distance(rows: DataFrame, min_orders: int = 200) -> DataFrame:
 
 def dashboard_category_distance(spark: SparkSession, data_dir: str, min_orders: int = 200, start=None,
                                 end=None, states=(), categories=(), fact_path=None) -> DataFrame:
+    """Volume, late share, mean distance and lead time per category with enough rows."""
     rows = dashboard_rows(spark, data_dir, start, end, states, categories, fact_path)
     return category_distance(rows, min_orders)
 
@@ -184,6 +190,7 @@ def box_stats(rows: DataFrame, measures: Sequence[str] = BOX_MEASURES) -> DataFr
 
 def dashboard_status_boxes(spark: SparkSession, data_dir: str, start=None, end=None, states=(),
                            categories=(), fact_path=None) -> DataFrame:
+    """Exact box-plot statistics of lead time and freight for on-time and late rows."""
     return box_stats(dashboard_rows(spark, data_dir, start, end, states, categories, fact_path))
 
 
@@ -203,6 +210,7 @@ def approx_box_stats(rows: DataFrame, measures: Sequence[str] = BOX_MEASURES, ac
 
 
 def dashboard_approx_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box quartiles from quantile sketches, for row sets too large for exact percentiles."""
     return approx_box_stats(dashboard_rows(spark, data_dir))
 
 

@@ -42,6 +42,7 @@ def category_summary(d: DataFrame) -> DataFrame:
 
 
 def category_delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery performance per category over delivered orders."""
     return category_summary(delivered(spark, data_dir))
 
 
@@ -56,6 +57,7 @@ def top_late_categories(d: DataFrame, k: int = 12) -> DataFrame:
 
 
 def late_contingency(spark: SparkSession, data_dir: str, k: int = 12) -> DataFrame:
+    """Late and on-time counts of the twelve categories with most late orders, ranked."""
     top = top_late_categories(delivered(spark, data_dir), k)
     return top.select("rank", "category_en", F.col("late_orders").alias("late"),
                       (F.col("n_orders") - F.col("late_orders")).alias("on_time"))
@@ -81,6 +83,7 @@ def category_posthoc(d: DataFrame, k: int = 12) -> DataFrame:
 
 
 def category_posthoc_tests(spark: SparkSession, data_dir: str, k: int = 12) -> DataFrame:
+    """Each of the top late categories against their pooled rate, Bonferroni-adjusted."""
     return category_posthoc(delivered(spark, data_dir), k)
 
 
@@ -121,6 +124,7 @@ def mann_whitney(df: DataFrame, value_col: str, label_col: str, in_memory_limit:
 
 
 def lead_time_mann_whitney(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mann-Whitney U test of lead times of on-time against late delivered orders."""
     return mann_whitney(delivered(spark, data_dir), "lead_time_days", "late_flag")
 
 
@@ -133,6 +137,7 @@ def payment_crosstab(d: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def payment_late_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered orders by first payment type and late flag."""
     t = read_tables(spark, data_dir)
     fact = order_fact(t, with_payments=False, with_buyer=False, with_geo=False)
     return payment_crosstab(delivered_orders(fact), t.payments)

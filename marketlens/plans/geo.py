@@ -31,6 +31,7 @@ def order_points_from(orders: DataFrame, buyers: DataFrame, zip_points: DataFram
 
 
 def order_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders placed on the map with buyer centroid, city, state, year and quarter."""
     t = read_tables(spark, data_dir)
     return order_points_from(t.orders, t.buyers, t.zip_points)
 
@@ -43,6 +44,7 @@ def yearly_top_cities(points: DataFrame, n: int = 12) -> DataFrame:
 
 
 def top_cities_per_year(spark: SparkSession, data_dir: str, n: int = 12) -> DataFrame:
+    """The ``n`` cities with most mapped orders in each purchase year."""
     return yearly_top_cities(order_points(spark, data_dir), n).select("year", "customer_city", "n_orders", "rank")
 
 
@@ -58,6 +60,7 @@ def animation_frames(points: DataFrame, n_cities: int = 12, max_points: int = 20
 
 def geo_animation_frames(spark: SparkSession, data_dir: str, n_cities: int = 12, max_points: int = 20_000,
                          seed: int = 42) -> DataFrame:
+    """Per year, a repeatable stratified sample of mapped orders by city group and quarter."""
     return animation_frames(order_points(spark, data_dir), n_cities, max_points, seed)
 
 
@@ -78,6 +81,7 @@ def year_extent(points: DataFrame) -> DataFrame:
 
 
 def geo_year_extent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bounding box and quarters present of mapped orders per year."""
     return year_extent(order_points(spark, data_dir))
 
 

@@ -28,6 +28,7 @@ FACT_SCHEMA = (
 
 
 def fact_struct() -> StructType:
+    """The order fact's schema as a ``StructType``."""
     return StructType.fromDDL(FACT_SCHEMA)
 
 
@@ -64,6 +65,7 @@ def build_order_fact(spark: SparkSession, data_dir: str, out_path: str | None =
 
 
 def translate_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product with the English name of its category."""
     t = read_tables(spark, data_dir)
     return fact_ops.translate_categories(t.products.select("product_id", "product_category_name"),
                                          t.category_names).select("product_id", "product_category_name",
@@ -71,41 +73,50 @@ def translate_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_item_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's dearest line with its product's category, weight and dimensions."""
     t = read_tables(spark, data_dir)
     return fact_ops.top_item_with_product(t.lines, t.products, t.category_names)
 
 
 def first_seller_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seller of each order's first line."""
     return picks.first_seller_per_order(read_tables(spark, data_dir).lines)
 
 
 def first_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type of each order's first payment."""
     return picks.first_payment_type(read_tables(spark, data_dir).payments)
 
 
 def payment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order: total paid, payment rows, sorted distinct types and primary type."""
     return rollups.payment_rollup(read_tables(spark, data_dir).payments)
 
 
 def item_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order: line count, total, mean and highest price, total freight."""
     return rollups.item_rollup(read_tables(spark, data_dir).lines)
 
 
 def order_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order with the sum of its payments (null when unpaid)."""
     t = read_tables(spark, data_dir)
     return rollups.order_revenue(t.orders, t.payments)
 
 
 def zip_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean coordinates and point count per ZIP prefix."""
     return rollups.zip_centroids(read_tables(spark, data_dir).zip_points)
 
 
 def order_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyer-to-seller distance per order under the top-item and first-item seller."""
     t = read_tables(spark, data_dir)
     return fact_ops.order_distance(t.orders, t.lines, t.buyers, t.merchants, t.zip_points)
 
 
 def latest_review_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reviewed order's latest review and high-score label."""
     return picks.latest_review_labels(read_tables(spark, data_dir).reviews)
 
 

@@ -31,6 +31,7 @@ def profile_columns(df: DataFrame, name: str) -> DataFrame:
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, columns, type and missing fraction of every column of the nine input tables."""
     t = read_tables(spark, data_dir)
     out = None
     for name in TABLE_NAMES:

@@ -30,6 +30,7 @@ SEED = 42
 
 
 def review_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per reviewed order with the model's features, label and score."""
     return review_features(read_tables(spark, data_dir))
 
 
@@ -60,6 +61,7 @@ def correlation_matrix(df: DataFrame, cols=NUMERIC_FEATURES) -> DataFrame:
 
 
 def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlations of the numeric model features after median filling."""
     return correlation_matrix(review_feature_table(spark, data_dir))
 
 
@@ -74,6 +76,7 @@ def approx_medians(df: DataFrame, cols=NUMERIC_FEATURES, accuracy: int = 10_000)
 
 
 def approx_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-based medians of the numeric model features, for filling at scale."""
     return approx_medians(review_feature_table(spark, data_dir))
 
 
@@ -88,6 +91,7 @@ def export_features(feat: DataFrame, path: str, n: int = 10_000) -> DataFrame:
 
 
 def export_review_features(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write the first 10,000 model rows by order id as one CSV file and read it back."""
     path = out_path or new_output_dir(spark, "review_features_csv")
     back = export_features(review_feature_table(spark, data_dir), path)
     return back.select("order_id", "label_high", "late_flag", "cust_seller_distance_km", "category_en")
@@ -105,6 +109,7 @@ def split_train_test(feat: DataFrame, test_share: float = 0.2, seed: int = SEED)
 
 
 def stratified_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded 80/20 split of reviewed orders that keeps label shares."""
     return split_train_test(review_feature_table(spark, data_dir)).select("order_id", "label_high", "split")
 
 
@@ -184,18 +189,22 @@ def fit_and_score(spark: SparkSession, data_dir: str, model: str, rows_per_parti
 
 
 def review_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random forest of 300 trees; scores of the held-out orders."""
     return fit_and_score(spark, data_dir, "random_forest")[0]
 
 
 def review_extra_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bootstrap-free forest of 400 trees with coarse split candidates; held-out scores."""
     return fit_and_score(spark, data_dir, "extra_trees")[0]
 
 
 def review_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """L2 logistic regression on standardised numerics; held-out scores."""
     return fit_and_score(spark, data_dir, "logistic_regression")[0]
 
 
 def review_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gradient-boosted trees, 600 rounds; scores of the held-out orders."""
     return fit_and_score(spark, data_dir, "boosted_trees")[0]
 
 
