@@ -208,8 +208,10 @@ def review_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_and_score(spark, data_dir, "boosted_trees")[0]
 
 
-def review_model_comparison(spark: SparkSession, data_dir: str,
-                            models=("random_forest", "extra_trees", "logistic_regression", "boosted_trees")) -> DataFrame:
+COMPARED_MODELS = ("random_forest", "extra_trees", "logistic_regression", "boosted_trees")
+
+
+def review_model_comparison(spark: SparkSession, data_dir: str, models=COMPARED_MODELS) -> DataFrame:
     """Fit each model on the same split and rank by F1, ROC AUC and accuracy on the test rows."""
     reports = []
     split = _split(spark, data_dir)
