@@ -42,27 +42,43 @@ def _staging_root(table_path: str, batch_id: str) -> str:
     return f"{table_path.rstrip('/')}_refresh/{batch_id}"
 
 
-def upsert_fact(spark: SparkSession, table_path: str, changes: DataFrame, batch_id: str) -> None:
-    """Upsert fact rows ``changes`` (new or changed orders) into the fact at ``table_path`` by order id."""
+def stage_changes(spark: SparkSession, table_path: str, changes: DataFrame, batch_id: str) -> str:
+    """Step 1: write the merged rows of every month the batch touches to the batch's staging folder.
+
+    Skipped when a complete staging folder exists, since it may already have been used to
+    replace some months and must then stay the source of truth. Returns the folder.
+    """
+    staged = f"{_staging_root(table_path, batch_id)}/rows"
+    if _exists(spark, f"{staged}/_SUCCESS"):
+        return staged
+    cols = [c.split(" ")[0] for c in FACT_SCHEMA.split(", ")]
+    current = read_fact(spark, table_path)
+    changes = changes.select(*cols)
+    keys = changes.select("order_id").distinct()
+    touched = (current.join(keys, "order_id", "left_semi").select("purchase_month")
+               .union(changes.select("purchase_month")).distinct())
+    # One value per month: a bounded list.
+    months = [r[0] for r in touched.collect()]
+    kept = (current.where(F.col("purchase_month").isin([m for m in months if m is not None]) |
+                          (F.col("purchase_month").isNull() if None in months else F.lit(False)))
+            .join(keys, "order_id", "left_anti"))
+    kept.unionByName(changes).write.mode("overwrite").partitionBy("purchase_month").parquet(staged)
+    return staged
+
+
+def apply_staged(spark: SparkSession, table_path: str, batch_id: str) -> None:
+    """Step 2: replace the touched month partitions from the staging folder and mark the batch applied."""
     root = _staging_root(table_path, batch_id)
-    done, staged = f"{root}/_APPLIED", f"{root}/rows"
-    if _exists(spark, done):
-        return
     cols = [c.split(" ")[0] for c in FACT_SCHEMA.split(", ")]
-    if not _exists(spark, f"{staged}/_SUCCESS"):
-        current = read_fact(spark, table_path)
-        changes = changes.select(*cols)
-        keys = changes.select("order_id").distinct()
-        touched = (current.join(keys, "order_id", "left_semi").select("purchase_month")
-                   .union(changes.select("purchase_month")).distinct())
-        # One value per month: a bounded list.
-        months = [r[0] for r in touched.collect()]
-        kept = (current.where(F.col("purchase_month").isin([m for m in months if m is not None]) |
-                              (F.col("purchase_month").isNull() if None in months else F.lit(False)))
-                .join(keys, "order_id", "left_anti"))
-        merged = kept.unionByName(changes)
-        merged.write.mode("overwrite").partitionBy("purchase_month").parquet(staged)
-    rows = spark.read.schema(FACT_SCHEMA).parquet(staged).select(*cols)
+    rows = spark.read.schema(FACT_SCHEMA).parquet(f"{root}/rows").select(*cols)
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("purchase_month").parquet(table_path))
-    _touch(spark, done)
+    _touch(spark, f"{root}/_APPLIED")
+
+
+def upsert_fact(spark: SparkSession, table_path: str, changes: DataFrame, batch_id: str) -> None:
+    """Upsert fact rows ``changes`` (new or changed orders) into the fact at ``table_path`` by order id."""
+    if _exists(spark, f"{_staging_root(table_path, batch_id)}/_APPLIED"):
+        return
+    stage_changes(spark, table_path, changes, batch_id)
+    apply_staged(spark, table_path, batch_id)
