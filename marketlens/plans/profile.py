@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from marketlens.sources.tables import TABLE_NAMES, read_tables
+from marketlens.sources.tables import TABLE_NAMES, TABLE_SCHEMAS, read_tables
 
 
 def profile_columns(df: DataFrame, name: str) -> DataFrame:
@@ -43,3 +43,24 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and columns per input table."""
     return table_profile(spark, data_dir).select("table_name", "n_rows", "n_columns").distinct()
+
+
+def _profile_sql() -> str:
+    """One SELECT per column of every table, in plain SQL (DuckDB dialect)."""
+    parts = []
+    for name in TABLE_NAMES:
+        fields = [c.strip().split(" ") for c in TABLE_SCHEMAS[name].split(",")]
+        for col, ddl_type in fields:
+            miss = f'"{col}" IS NULL'
+            if ddl_type in ("DOUBLE", "FLOAT"):
+                miss += f' OR isnan("{col}")'
+            parts.append(
+                f"SELECT '{name}' AS table_name, '{col}' AS column_name, '{ddl_type.lower()}' AS data_type, "
+                f"count(*) AS n_rows, CAST({len(fields)} AS INTEGER) AS n_columns, "
+                f"round_even(CAST(sum(CASE WHEN {miss} THEN 1 ELSE 0 END) AS DOUBLE) / count(*), 4) "
+                f"AS missing_fraction FROM {name}")
+    return "\nUNION ALL\n".join(parts)
+
+
+# The table profile in plain SQL (DuckDB dialect), one statement per column of the fixed schemas.
+TABLE_PROFILE_SQL = _profile_sql()
