@@ -257,3 +257,52 @@ def rule_score_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     names = ["tn", "fp", "fn", "tp", "accuracy", "precision_1", "recall_1", "f1_1", "precision_0", "recall_0",
              "f1_0", "support_0", "support_1", "macro_f1", "weighted_f1", "roc_auc"]
     return long_metrics(rep, names)
+
+
+# The review-model feature table in plain SQL (DuckDB dialect); tests compare with it.
+REVIEW_FEATURE_TABLE_SQL = """
+WITH lab AS (
+  SELECT order_id, review_score, CAST(review_score >= 4 AS INTEGER) AS label_high FROM (
+    SELECT * FROM order_reviews QUALIFY row_number() OVER (PARTITION BY order_id
+      ORDER BY review_answer_timestamp DESC NULLS FIRST, review_id DESC) = 1)
+  WHERE review_score BETWEEN 1 AND 5),
+items AS (
+  SELECT order_id, count(*) AS n_items, sum(price) AS total_price, sum(freight_value) AS total_freight,
+         avg(price) AS avg_item_price, max(price) AS max_item_price,
+         arg_min(seller_id, order_item_id) AS first_seller
+  FROM order_lines GROUP BY 1),
+top AS (SELECT order_id, product_id FROM order_lines
+        QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY price DESC, order_item_id) = 1),
+pay AS (SELECT order_id, sum(payment_value) AS payment_total, count(*) AS n_payments,
+               arg_min(payment_type, payment_sequential) AS primary_payment FROM order_payments GROUP BY 1),
+cent AS (SELECT geolocation_zip_code_prefix AS zip, avg(geolocation_lat) AS lat, avg(geolocation_lng) AS lon
+         FROM zip_points GROUP BY 1),
+base AS (
+  SELECT o.*, l.label_high, l.review_score, i.*, p.payment_total, p.n_payments, p.primary_payment,
+         c.product_category_name_english AS category_en, pr.product_weight_g, pr.product_length_cm,
+         pr.product_height_cm, pr.product_width_cm, b.customer_state,
+         bc.lat AS la1, bc.lon AS lo1, sc.lat AS la2, sc.lon AS lo2
+  FROM shop_orders o JOIN lab l USING (order_id)
+  LEFT JOIN items i USING (order_id) LEFT JOIN pay p USING (order_id) LEFT JOIN top t USING (order_id)
+  LEFT JOIN products pr ON pr.product_id = t.product_id
+  LEFT JOIN category_names c ON c.product_category_name = pr.product_category_name
+  LEFT JOIN buyers b ON b.customer_id = o.customer_id LEFT JOIN cent bc ON bc.zip = b.customer_zip_code_prefix
+  LEFT JOIN merchants m ON m.seller_id = i.first_seller LEFT JOIN cent sc ON sc.zip = m.seller_zip_code_prefix)
+SELECT CAST(n_items AS DOUBLE) AS n_items, total_price, total_freight, avg_item_price, max_item_price, payment_total,
+  CAST(n_payments AS DOUBLE) AS n_payments, product_weight_g, product_length_cm, product_height_cm, product_width_cm,
+  (epoch_us(order_delivered_customer_date) - epoch_us(order_purchase_timestamp)) / 86400000000.0
+    AS purchase_to_delivery_days,
+  (epoch_us(order_delivered_carrier_date) - epoch_us(order_purchase_timestamp)) / 86400000000.0
+    AS purchase_to_carrier_days,
+  (epoch_us(order_delivered_customer_date) - epoch_us(order_estimated_delivery_date)) / 86400000000.0
+    AS eta_diff_days,
+  CAST(order_delivered_customer_date IS NOT NULL AS DOUBLE) AS delivered_flag,
+  CAST(coalesce(order_delivered_customer_date > order_estimated_delivery_date, false) AS DOUBLE) AS late_flag,
+  CAST(year(order_purchase_timestamp) AS DOUBLE) AS purchase_year,
+  CAST(month(order_purchase_timestamp) AS DOUBLE) AS purchase_month,
+  CAST(isodow(order_purchase_timestamp) - 1 AS DOUBLE) AS purchase_dow,
+  2 * 6371.0 * asin(sqrt(pow(sin(radians(la1 - la2) / 2), 2)
+    + cos(radians(la2)) * cos(radians(la1)) * pow(sin(radians(lo1 - lo2) / 2), 2))) AS cust_seller_distance_km,
+  order_id, category_en, primary_payment, customer_state, label_high, review_score
+FROM base
+"""
