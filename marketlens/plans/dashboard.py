@@ -256,3 +256,10 @@ SELECT q.measure, CAST(q.late_flag AS INTEGER) AS late_flag, q.n, q.q1, q.median
   q.min, q.max
 FROM q
 """
+KPI_LABELS_SQL = "WITH k AS (" + HEADLINE_KPIS_SQL + """)
+SELECT coalesce(format('{:,}', orders), 'nan') AS orders_label,
+       coalesce(printf('%.1f', late_rate * 100) || '%', 'nan') AS late_rate_label,
+       coalesce(printf('%.1f', avg_lead_time_days), 'nan') AS lead_time_label,
+       coalesce(printf('%.1f', avg_distance_km), 'nan') AS distance_label
+FROM k
+"""
