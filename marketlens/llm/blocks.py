@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.hashing import mix, utf8_bytes
+from marketlens.llm.tables import row_key
 
 BLOCK_BYTES = 4 << 20
 SLICE_KEYS = 1 << 20
@@ -30,7 +31,7 @@ def text_blocks(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame,
     """``block, row_key, id, text`` and the bytes of all texts. Rows that repeat an id may be in different blocks."""
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    keyed = texts.select(F.xxhash64("id", "text").alias("row_key"), "id", "text")
+    keyed = texts.select(row_key("id").alias("row_key"), "id", "text")
     block = F.pmod(F.col("row_key"), F.lit(size // BLOCK_BYTES + 1)).cast("int")
     return keyed.select(block.alias("block"), "row_key", "id", "text"), size
 
@@ -66,6 +67,8 @@ def small_keys(hashes: np.ndarray, slices: int) -> np.ndarray:
 
 def cut_slices(keys: np.ndarray) -> list[tuple[int, slice]]:
     """Ranges of equal upper halves in ascending ``small_keys``."""
+    if not len(keys):
+        return []
     owner = (keys >> np.uint64(32)).astype(np.int64)
     cuts = np.flatnonzero(np.diff(owner, prepend=-1))
     return [(int(owner[a]), slice(a, b)) for a, b in zip(cuts, [*cuts[1:], len(keys)], strict=True)]

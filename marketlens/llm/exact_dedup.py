@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.hashing import mix
-from marketlens.llm.tables import BLANKS, keep_ids, read, stored
+from marketlens.llm.tables import BLANKS, keep_rows, read, row_key, stored
 
 SHARD_DIGESTS = 100_000
 INDEX_SCHEMA = "shard long, level_sizes array<long>, bits binary, digests binary, winners binary"
@@ -23,9 +23,9 @@ SPARSENESS = 2
 
 
 def text_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id`` and the SHA-256 ``digest`` of each text after runs of white space became one space; null is empty."""
+    """``id``, ``row_key`` and the SHA-256 ``digest`` of each text after runs of white space became one space; null is empty."""
     text = F.regexp_replace(F.coalesce(F.col(text_col), F.lit("")), BLANKS, " ")
-    return docs.select(F.col(id_col).alias("id"), F.unhex(F.sha2(text, 256)).alias("digest"))
+    return docs.select(F.col(id_col).cast("long").alias("id"), row_key(id_col, text_col).alias("row_key"), F.unhex(F.sha2(text, 256)).alias("digest"))
 
 
 def _positions(words: np.ndarray, level: int, size: int) -> np.ndarray:
@@ -124,7 +124,8 @@ def group_new(digests: DataFrame, index: DataFrame, shards: int) -> DataFrame:
 
 
 def deduplicate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Which document stays of each group of equal texts: ``id, digest, keep_id, group_size``, a row per document.
+    """Which document stays of each group of equal texts: ``id, row_key, digest, keep_id, group_size``,
+    a row per document.
 
     The lower half of the id range counts as earlier documents and is indexed; the upper half is
     looked up. Rows are joined to their group by digest with an ordinary join, whose large
@@ -134,7 +135,7 @@ def deduplicate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     ids of a group are null, ``keep_id`` is null. Rows that repeat id and text get the same answer.
     An empty table gives no rows. Other columns are ignored.
     """
-    digests = stored(text_digests(docs.withColumn(id_col, F.col(id_col).cast("long")), id_col, text_col), "digests")
+    digests = stored(text_digests(docs, id_col, text_col), "digests")
     low, high, rows = digests.agg(F.min("id"), F.max("id"), F.count("*")).first()
     middle = low + (high - low) // 2 if low is not None else 0
     shards = rows // SHARD_DIGESTS + 1
@@ -145,7 +146,7 @@ def deduplicate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         .unionByName(earlier.groupBy("digest").agg(F.min("id").alias("keep_id"), F.count("*").alias("n")))
         .groupBy("digest").agg(F.min("keep_id").alias("keep_id"), F.sum("n").alias("group_size"))
     )
-    return digests.join(groups, "digest").select("id", "digest", "keep_id", "group_size")
+    return digests.join(groups, "digest").select("id", "row_key", "digest", "keep_id", "group_size")
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,4 +161,5 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of equal texts."""
     found = deduplicate(docs)
-    return keep_ids(docs, found.where(F.col("id").eqNullSafe(F.col("keep_id"))).select("id").distinct())
+    winners = found.where(F.col("id").eqNullSafe(F.col("keep_id"))).groupBy("digest").agg(F.min("row_key").alias("row_key"))
+    return keep_rows(docs, winners.select("row_key"))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from marketlens.llm.blocks import SLICE_KEYS, block_bytes, in_order, is_repeated, repeated_keys, text_blocks
 from marketlens.llm.components import connected_components
 from marketlens.llm.hashing import hash_words, mix, shingle_sets
-from marketlens.llm.tables import keep_ids, read, stored
+from marketlens.llm.tables import keep_rows, read, stored
 
 SHINGLE = 5
 #: Least similarity in percent.
@@ -53,7 +53,7 @@ def _counted(hashes: np.ndarray, sizes: np.ndarray, limit: int) -> np.ndarray:
 
 
 def candidate_sets(docs: DataFrame, percent: int, id_col: str, text_col: str) -> DataFrame:
-    """``id, n, set_key, shingles`` for every row.
+    """``id, row_key, n, set_key, shingles`` for every row.
 
     ``set_key`` is null for sets without a possible partner. Of equal sets in a block, one has its ``shingles``.
     """
@@ -82,10 +82,10 @@ def candidate_sets(docs: DataFrame, percent: int, id_col: str, text_col: str) ->
             if keys[i] not in seen:
                 seen.add(keys[i])
                 sets[i] = one.view(np.int64)
-        return pa.table({"id": table["id"], "n": pa.array(sizes, pa.int64()), "set_key": pa.array(keys, pa.binary()), "shingles": pa.array(sets, pa.list_(pa.int64()))})
+        return pa.table({"id": table["id"], "row_key": table["row_key"], "n": pa.array(sizes, pa.int64()), "set_key": pa.array(keys, pa.binary()), "shingles": pa.array(sets, pa.list_(pa.int64()))})
 
     answers = repeated_keys(blocks, sent, slices)
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(choose, "id long, n long, set_key binary, shingles array<long>")
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(choose, "id long, row_key long, n long, set_key binary, shingles array<long>")
 
 
 def choose_boundary(sizes: dict[int, int], list_length: float, percent: int = PERCENT) -> int:
@@ -208,7 +208,7 @@ def similar_sets(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id, n_shingles, component_id`` for every row; the component is the smallest id that links lead to.
+    """``id, n_shingles, component_id, row_key`` for every row; the component is the smallest id that links lead to.
 
     Upper and lower case of A to Z are the same. A text of fewer than five words is one shingle. Null and empty texts
     have none and link with nothing, each its own component. A row without an id links with nothing and
@@ -221,15 +221,15 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT, id_col: str =
     sets = stored(sets.join(named, "set_key").select("set_id", "n", "shingles"), "distinct-sets")
     groups = connected_components(similar_sets(sets, percent))
     labels = named.join(groups, named["set_id"] == groups["node"], "left").select("set_key", F.coalesce("component", "set_id").alias("component"))
-    return found.select("id", "n", "set_key").join(labels, "set_key", "left").select("id", F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
+    return found.select("id", "row_key", "n", "set_key").join(labels, "set_key", "left").select("id", F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"), "row_key")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of near duplicates."""
-    return near_duplicate_groups(read(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
+    return near_duplicate_groups(read(spark, data_dir, "documents")).select(F.col("id").alias("doc_id"), "n_shingles", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of near duplicates; rows without an id stay."""
     found = near_duplicate_groups(docs)
-    return keep_ids(docs, found.where(F.col("id").eqNullSafe(F.col("component_id"))).select("id").distinct())
+    return keep_rows(docs, found.where(F.col("id").eqNullSafe(F.col("component_id"))).select("row_key").distinct())

@@ -34,9 +34,9 @@ REMOVED_SCHEMA = "block int, removed binary"
 
 def _least_anchors(raw: np.ndarray) -> np.ndarray:
     """For every window of ``raw``, the smallest hash of the 16-byte strings in it."""
-    h, base, span = CODES[raw], np.uint64(BASES[0]), 1
+    h, span = CODES[raw], 1
     while span < ANCHOR:
-        h, base, span = h[:-span] * base + h[span:], base * base, span * 2
+        h, span = h[:-span] * np.uint64(pow(BASES[0], span, 2**64)) + h[span:], span * 2
     h, span = mix(h), 1
     while span * 2 <= MOST_WINDOWS:
         h, span = np.minimum(h[:-span], h[span:]), span * 2

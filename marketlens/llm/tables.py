@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.session import new_output_dir
@@ -25,14 +25,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def keep_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose id is in the one column of ``ids``, once each.
+def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
+    """A hash of id and text, which tells rows apart even where ids are null or repeated."""
+    return F.xxhash64(F.col(id_col).cast("long"), F.coalesce(F.col(text_col), F.lit("")))
 
-    Rows that repeat both id and text are one document and stay once. A null id matches a
-    null id. The window runs on the partitioning of the join, so texts move once.
+
+def keep_rows(docs: DataFrame, keys: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose ``row_key`` is in the one column of ``keys``, with all their columns.
+
+    Rows that repeat both id and text are one document and stay once. The window runs on the
+    partitioning of the join, so texts move once.
     """
-    wanted = ids.toDF("__wanted")
-    kept = docs.join(wanted, docs[id_col].eqNullSafe(wanted["__wanted"]), "left_semi")
-    key = [F.coalesce(F.col(id_col), F.lit(0).cast(docs.schema[id_col].dataType)), F.isnull(id_col)]
-    same = Window.partitionBy(*key, F.xxhash64(F.coalesce(text_col, F.lit("")))).orderBy(F.lit(1))
-    return kept.withColumn("__copy", F.row_number().over(same)).where("__copy = 1").drop("__copy")
+    keyed = docs.withColumn("__row", row_key(id_col, text_col))
+    kept = keyed.join(keys.toDF("__wanted"), F.col("__row") == F.col("__wanted"), "left_semi")
+    copies = Window.partitionBy("__row").orderBy(F.lit(1))
+    return kept.withColumn("__copy", F.row_number().over(copies)).where("__copy = 1").drop("__row", "__copy")
