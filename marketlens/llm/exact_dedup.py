@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from marketlens.llm.hashing import mix
 from marketlens.llm.tables import BLANKS, keep_rows, read, row_key, stored
 
-SHARD_DIGESTS = 100_000
+SHARD_DIGESTS = 4096
 INDEX_SCHEMA = "shard long, level_sizes array<long>, bits binary, digests binary, winners binary"
 #: Slots of a level for each digest that is left.
 SPARSENESS = 2
