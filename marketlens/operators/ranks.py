@@ -19,32 +19,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_CONST_GROUP = "_rank_group"
+_GROUP = "_rank_group"
+
+
+def group_key(cols: Sequence[str]) -> Column:
+    """One text for the values of ``cols``, never null, so that groups with null values join too."""
+    return F.to_json(F.struct(*cols)) if cols else F.lit("")
 
 
 def cumulative_below(counts: DataFrame, group_cols: Sequence[str], value_col: str,
-                     weight_cols: Sequence[str], n_buckets: int = 64, in_memory_limit: int = 200_000) -> DataFrame:
+                     weight_cols: Sequence[str], n_buckets: int = 64) -> DataFrame:
     """Add ``<w>_below`` = sum of weight ``w`` over strictly smaller values of the same group.
 
-    ``counts`` must hold one row per (group, value) with non-null values. When no group
-    has more than ``in_memory_limit`` distinct values (one small aggregate tells), a plain
-    window per group is used; otherwise the bucketed path spreads each group over tasks.
+    ``counts`` must hold one row per (group, value) with non-null values. Every group is spread
+    over up to ``n_buckets`` tasks.
     """
-    if in_memory_limit > 0:
-        fam = Window.partitionBy(*group_cols) if group_cols else Window.partitionBy()
-        widest = counts.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).first()[0]
-        if widest is None or widest <= in_memory_limit:
-            w = fam.orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)
-            return counts.select("*", *[F.coalesce(F.sum(c).over(w), F.lit(0)).alias(f"{c}_below")
-                                        for c in weight_cols])
-    groups = list(group_cols)
-    df = counts
-    if not groups:
-        df = df.withColumn(_CONST_GROUP, F.lit(0))
-        groups = [_CONST_GROUP]
+    groups = [_GROUP]
+    df = counts.withColumn(_GROUP, group_key(group_cols))
     probs = [i / n_buckets for i in range(1, n_buckets)]
     cuts = df.groupBy(*groups).agg(F.percentile_approx(value_col, probs, 10000).alias("_cuts"))
     v = F.col(value_col)
@@ -60,10 +54,7 @@ def cumulative_below(counts: DataFrame, group_cols: Sequence[str], value_col: st
         *bucketed.columns,
         *[(F.col(f"_off_{w}") + F.coalesce(F.sum(w).over(w_in), F.lit(0))).alias(f"{w}_below")
           for w in weight_cols])
-    out = out.drop("_bucket")
-    if not group_cols:
-        out = out.drop(_CONST_GROUP)
-    return out
+    return out.drop("_bucket", _GROUP)
 
 
 def value_counts(df: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
@@ -73,40 +64,22 @@ def value_counts(df: DataFrame, group_cols: Sequence[str], value_col: str) -> Da
 
 
 def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
-                    probs: Sequence[float], names: Sequence[str], n_buckets: int = 64,
-                    in_memory_limit: int = 1_000_000) -> DataFrame:
+                    probs: Sequence[float], names: Sequence[str], n_buckets: int = 64) -> DataFrame:
     """Exact quantiles per group with linear interpolation between order statistics.
 
     The quantile at ``p`` sits at 0-based position ``p * (n - 1)`` of the sorted non-null
     values, as in NumPy's default. Returns the group columns, ``n`` and one column per name.
     """
-    # The distinct-value table feeds a size check and the quantile job: computed once.
-    counts = value_counts(df, group_cols, value_col).persist()
-    return quantiles_from_counts(counts, group_cols, value_col, probs, names, n_buckets, in_memory_limit)
+    return quantiles_from_counts(value_counts(df, group_cols, value_col), group_cols, value_col, probs, names, n_buckets)
 
 
 def quantiles_from_counts(counts: DataFrame, group_cols: Sequence[str], value_col: str,
-                          probs: Sequence[float], names: Sequence[str], n_buckets: int = 64,
-                          in_memory_limit: int = 1_000_000) -> DataFrame:
-    """``exact_quantiles`` over a table of distinct values with their counts ``_n``.
-
-    When no group has more than ``in_memory_limit`` distinct values (checked with one
-    small aggregate), Spark's exact ``percentile`` with frequencies is used: one shuffle,
-    each group's distinct values held by one task. Otherwise the bucketed rank path runs,
-    which never holds a whole group in one task.
-    """
-    if in_memory_limit > 0:
-        widest = counts.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).first()[0]
-        if widest is not None and widest <= in_memory_limit:
-            agg = counts.groupBy(*group_cols).agg(
-                F.sum("_n").alias("n"),
-                F.percentile(F.col(value_col), [float(p) for p in probs], F.col("_n")).alias("_q"))
-            return agg.select(*group_cols, "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(names)])
-    groups = list(group_cols)
-    if not groups:
-        counts = counts.withColumn(_CONST_GROUP, F.lit(0))
-        groups = [_CONST_GROUP]
-    cum = cumulative_below(counts, groups, value_col, ["_n"], n_buckets, in_memory_limit)
+                          probs: Sequence[float], names: Sequence[str], n_buckets: int = 64) -> DataFrame:
+    """``exact_quantiles`` over a table of distinct values with their counts ``_n``."""
+    groups = ["_quantile_group"]
+    counts = counts.withColumn("_quantile_group", group_key(group_cols))
+    named = counts.groupBy("_quantile_group", *group_cols).agg(F.sum("_n").alias("n"))
+    cum = cumulative_below(counts, groups, value_col, ["_n"], n_buckets)
     sizes = counts.groupBy(*groups).agg(F.sum("_n").alias("n"))
     targets = sizes.select(
         *groups, "n",
@@ -127,13 +100,10 @@ def quantiles_from_counts(counts: DataFrame, group_cols: Sequence[str], value_co
     ).withColumn("q", F.col("v_lo") + (F.col("pos") - F.col("lo")) * (F.coalesce("v_hi", "v_lo") - F.col("v_lo")))
     wide = q.groupBy(*groups).agg(*[F.max(F.when(F.col("qi") == i, F.col("q"))).alias(name)
                                     for i, name in enumerate(names)])
-    out = sizes.join(wide, groups, "inner")
-    if not group_cols:
-        out = out.drop(_CONST_GROUP)
-    return out
+    return named.join(wide, groups, "inner").select(*group_cols, "n", *names)
 
 
-def rank_sum_stats(df: DataFrame, value_col: str, label_col: str, in_memory_limit: int = 200_000) -> DataFrame:
+def rank_sum_stats(df: DataFrame, value_col: str, label_col: str) -> DataFrame:
     """Pairwise-comparison totals of a two-sample rank test, as one row.
 
     ``label_col`` is 0 or 1. Returns ``n0``, ``n1``, ``u0`` = number of (label-0, label-1)
@@ -144,8 +114,8 @@ def rank_sum_stats(df: DataFrame, value_col: str, label_col: str, in_memory_limi
     counts = df.where(F.col(value_col).isNotNull() & F.col(label_col).isin(0, 1)).groupBy(value_col).agg(
         F.sum(F.when(F.col(label_col) == 0, 1).otherwise(0)).cast("long").alias("_c0"),
         F.sum(F.when(F.col(label_col) == 1, 1).otherwise(0)).cast("long").alias("_c1"),
-    ).persist()
-    cum = cumulative_below(counts, [], value_col, ["_c1"], in_memory_limit=in_memory_limit)
+    )
+    cum = cumulative_below(counts, [], value_col, ["_c1"])
     t = (F.col("_c0") + F.col("_c1")).cast("double")
     return cum.agg(
         F.coalesce(F.sum("_c0"), F.lit(0)).cast("long").alias("n0"),
@@ -156,10 +126,10 @@ def rank_sum_stats(df: DataFrame, value_col: str, label_col: str, in_memory_limi
     )
 
 
-def roc_auc(scored: DataFrame, score_col: str, label_col: str, in_memory_limit: int = 200_000) -> DataFrame:
+def roc_auc(scored: DataFrame, score_col: str, label_col: str) -> DataFrame:
     """Area under the ROC curve as one row ``roc_auc``: the share of (positive, negative)
     pairs where the positive scores higher, ties counting half; null without both classes."""
-    s = rank_sum_stats(scored, score_col, label_col, in_memory_limit)
+    s = rank_sum_stats(scored, score_col, label_col)
     # u0 counts pairs where the negative (label 0) scores higher; the rest favour positives.
     return s.select(F.when((F.col("n0") > 0) & (F.col("n1") > 0),
                            1.0 - F.col("u0") / (F.col("n0").cast("double") * F.col("n1"))).alias("roc_auc"))

@@ -51,10 +51,13 @@ def write_fact(fact: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
-    """Read a written order fact with its fixed schema (no partition type guessing)."""
+    """Read a written order fact with its fixed schema (no partition type guessing).
+
+    A month whose orders have all moved to other months holds one row without an id, which is left out.
+    """
     schema = fact_struct()
     cols = [f.name for f in schema.fields]
-    return spark.read.schema(schema).parquet(path).select(*cols)
+    return spark.read.schema(schema).parquet(path).select(*cols).where("order_id IS NOT NULL")
 
 
 def build_order_fact(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ The fact is partitioned by purchase month, so a batch of changes only rewrites t
 months it touches. The merge is staged and restartable:
 
 1. the merged rows of every touched month (old rows not in the batch, plus the batch)
-   are written to a staging folder named after the batch;
+   and a row without an id, are written to a staging folder named after the batch;
 2. the touched month partitions of the table are replaced from that staging folder;
 3. a marker records that the batch is applied.
 
@@ -62,7 +62,12 @@ def stage_changes(spark: SparkSession, table_path: str, changes: DataFrame, batc
     kept = (current.where(F.col("purchase_month").isin([m for m in months if m is not None]) |
                           (F.col("purchase_month").isNull() if None in months else F.lit(False)))
             .join(keys, "order_id", "left_anti"))
-    kept.unionByName(changes).write.mode("overwrite").partitionBy("purchase_month").parquet(staged)
+    # Only months with rows are replaced, so each month gets a row without an id; readers leave it out. Without it,
+    # a month would keep its old rows after its last order has moved to another month.
+    names = {f.name: f.dataType for f in current.schema.fields}
+    marks = spark.createDataFrame([(m,) for m in months], "purchase_month string").select(
+        *[F.col(c).cast(names[c]) if c == "purchase_month" else F.lit(None).cast(names[c]).alias(c) for c in cols])
+    kept.unionByName(changes).unionByName(marks).write.mode("overwrite").partitionBy("purchase_month").parquet(staged)
     return staged
 
 

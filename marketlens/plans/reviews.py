@@ -7,6 +7,8 @@ for predicting reviews before delivery.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -170,9 +172,9 @@ def _logistic(n_train: int) -> LogisticRegression:
 
 
 def fit_and_score(spark: SparkSession, data_dir: str, model: str, rows_per_partition: int = 250_000,
-                  split: DataFrame | None = None):
-    """Fit one model on the training rows and score the test rows."""
-    data, pre = _prepared(spark, data_dir, scale=(model == "logistic_regression"), split=split)
+                  split: DataFrame | None = None, prepared: tuple | None = None):
+    """Fit one model on the training rows and score the test rows; ``prepared`` is the result of ``_prepared``."""
+    data, pre = prepared or _prepared(spark, data_dir, scale=(model == "logistic_regression"), split=split)
     train = data.where(F.col("split") == "train")
     test = data.where(F.col("split") == "test")
     n_train = train.count()
@@ -215,8 +217,14 @@ def review_model_comparison(spark: SparkSession, data_dir: str, models=COMPARED_
     """Fit each model on the same split and rank by F1, ROC AUC and accuracy on the test rows."""
     reports = []
     split = _split(spark, data_dir)
-    for name in models:
-        scored = fit_and_score(spark, data_dir, name, split=split)[0].persist()
+    scaled = {name: name == "logistic_regression" for name in models}
+    prepared = {scale: _prepared(spark, data_dir, scale, split) for scale in set(scaled.values())}
+    # The fits are independent and each leaves cores idle between its many short jobs, so they run side by side.
+    with ThreadPoolExecutor(len(models)) as pool:
+        fits = pool.map(lambda name: fit_and_score(spark, data_dir, name, prepared=prepared[scaled[name]])[0], models)
+        results = dict(zip(models, fits))
+    for name, scored in results.items():
+        scored = scored.persist()
         rep = binary_report(scored).select(F.lit(name).alias("model"), "accuracy",
                                            F.col("precision_1").alias("precision"), F.col("recall_1").alias("recall"),
                                            F.col("f1_1").alias("f1"), "roc_auc")

@@ -57,7 +57,8 @@ def run_user_sql(spark: SparkSession, text: str) -> LabResult:
     if not body:
         return LabResult(False, True, False, None, "empty statement")
     try:
-        spark.sql(f"SELECT * FROM ({body}) AS user_query").schema
+        # The bracket is on a line of its own, so that a comment at the end doesn't hide it.
+        spark.sql(f"SELECT * FROM ({body}\n) AS user_query").schema
     except ParseException as e:
         return LabResult(False, True, False, None, str(e).splitlines()[0])
     except AnalysisException as e:

@@ -59,11 +59,10 @@ def test_two_proportion_known_value(spark):
     assert abs(r["z"] - 3.535534) < 1e-6 and abs(r["p"] - 0.000407) < 1e-6
 
 
-@pytest.mark.parametrize("limit", [0, 200_000])
-def test_mann_whitney_known_value(spark, limit):
+def test_mann_whitney_known_value(spark):
     rows = [(v, 0) for v in [1.0, 2.0, 2.0, 4.0, 5.0]] + [(v, 1) for v in [2.0, 5.0, 6.0, 7.0]]
     df = spark.createDataFrame(rows, "lead double, late int")
-    r = mann_whitney(df, "lead", "late", limit).first()
+    r = mann_whitney(df, "lead", "late").first()
     assert r["u"] == 3.5 and abs(r["z"] - 1.501304) < 1e-6 and abs(r["p_value"] - 0.133277) < 1e-6
 
 
@@ -74,46 +73,76 @@ def test_haversine_equator(spark):
     assert abs(got[2] - 20015.086796) < 1e-6 and got[3] is None
 
 
-@pytest.mark.parametrize("limit", [0, 1_000_000])
-def test_exact_quartiles_and_whiskers(spark, limit):
+def test_exact_quartiles_and_whiskers(spark):
     vals = [1, 2, 3, 4, 5, 6, 7, 100]
     rows = spark.createDataFrame([(float(v), 0, 1.0) for v in vals] + [(None, 0, None)],
                                  "lead_time_days double, late_flag int, freight_value double")
-    q = exact_quantiles(rows, [], "lead_time_days", [0.25, 0.5, 0.75], ["q1", "m", "q3"],
-                        in_memory_limit=limit).first()
+    q = exact_quantiles(rows, [], "lead_time_days", [0.25, 0.5, 0.75], ["q1", "m", "q3"]).first()
     assert (q["q1"], q["m"], q["q3"]) == (2.75, 4.5, 6.25) and q["n"] == 8
     b = {r["measure"]: r for r in box_stats(rows).collect()}["lead_time_days"]
     assert (b["lower_whisker"], b["upper_whisker"], b["min"], b["max"]) == (1.0, 7.0, 1.0, 100.0)
 
 
-@pytest.mark.parametrize("limit", [0, 1_000_000])
-def test_exact_quantiles_many_buckets_match_numpy(spark, limit):
+def test_exact_quantiles_many_buckets_match_numpy(spark):
     import numpy as np
 
     vals = [float((i * 37) % 101) for i in range(500)] + [5.0] * 300
     df = spark.createDataFrame([(v,) for v in vals], "v double")
-    q = exact_quantiles(df, [], "v", [0.1, 0.5, 0.9], ["a", "b", "c"], n_buckets=16, in_memory_limit=limit).first()
+    q = exact_quantiles(df, [], "v", [0.1, 0.5, 0.9], ["a", "b", "c"], n_buckets=16).first()
     for name, p in zip("abc", [0.1, 0.5, 0.9]):
         assert math.isclose(q[name], float(np.quantile(vals, p)), abs_tol=1e-9)
 
 
-@pytest.mark.parametrize("limit", [0, 200_000])
-def test_roc_auc_known_value(spark, limit):
+def test_roc_auc_known_value(spark):
     df = spark.createDataFrame([(0.9, 1), (0.6, 1), (0.4, 1), (0.6, 0), (0.2, 0)], "s double, y int")
-    assert roc_auc(df, "s", "y", limit).first()["roc_auc"] == 0.75
+    assert roc_auc(df, "s", "y").first()["roc_auc"] == 0.75
 
 
-@pytest.mark.parametrize("limit", [0, 200_000])
-def test_stratified_quotas_and_repeatability(spark, limit):
+def test_stratified_quotas_and_repeatability(spark):
     rows = [(f"a{i}", "s1") for i in range(5)] + [(f"b{i}", "s2") for i in range(15)]
     df = spark.createDataFrame(rows, "id string, s string")
-    out = stratified_sample(df, ["s"], 10, "id", seed=42, in_memory_limit=limit)
+    out = stratified_sample(df, ["s"], 10, "id", seed=42)
     counts = {r["s"]: r["count"] for r in out.groupBy("s").count().collect()}
     assert counts == {"s1": 2, "s2": 8}
-    again = stratified_sample(df.repartition(7), ["s"], 10, "id", seed=42, in_memory_limit=limit)
+    again = stratified_sample(df.repartition(7), ["s"], 10, "id", seed=42)
     assert sorted(r["id"] for r in out.collect()) == sorted(r["id"] for r in again.collect())
 
 
+def test_null_strata_are_sampled_too(spark):
+    df = spark.createDataFrame([(f"a{i}", None) for i in range(10)] + [(f"b{i}", "s") for i in range(10)], "id string, s string")
+    counts = {r["s"]: r["count"] for r in stratified_sample(df, ["s"], 10, "id").groupBy("s").count().collect()}
+    assert counts == {None: 5, "s": 5}
+
+
+def test_query_may_end_in_a_comment(spark):
+    from marketlens.plans.sql_lab import run_user_sql
+
+    assert run_user_sql(spark, "SELECT 1 AS a -- note").frame.collect() == [(1,)]
+    assert run_user_sql(spark, "DROP TABLE df -- note").rejected
+
+
+def test_months_left_by_their_last_order_are_emptied(spark, tmp_path):
+    from marketlens.plans.orders import FACT_SCHEMA, read_fact, write_fact
+    from marketlens.plans.refresh import apply_staged, stage_changes, upsert_fact
+
+    def fact(*orders):
+        rows = spark.createDataFrame(list(orders), "order_id string, purchase_month string")
+        missing = [c.split(" ") for c in FACT_SCHEMA.split(", ") if c.split(" ")[0] not in rows.columns]
+        return rows.select("*", *[F.lit(None).cast(kind).alias(name) for name, kind in missing])
+
+    path = str(tmp_path / "fact")
+    write_fact(fact(("o1", "2020-01"), ("o2", "2020-02")), path)
+    changes = fact(("o1", "2020-02"))
+    months = lambda: sorted((r["order_id"], r["purchase_month"]) for r in read_fact(spark, path).collect())
+    # Stopped after either step, then run again.
+    stage_changes(spark, path, changes, "b")
+    assert months() == [("o1", "2020-01"), ("o2", "2020-02")]
+    apply_staged(spark, path, "b")
+    apply_staged(spark, path, "b")
+    upsert_fact(spark, path, changes, "b")
+    assert months() == [("o1", "2020-02"), ("o2", "2020-02")]
+
+
 def test_silhouette_exact_small(spark):
     df = spark.createDataFrame([("p0", 0.0, 0), ("p1", 1.0, 0), ("p2", 4.0, 1), ("p3", 5.0, 1)],
                                "id string, x double, c int")

@@ -13,12 +13,11 @@ SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=[Health
 
 
 @SETTINGS
-@given(values=st.lists(st.integers(min_value=-50, max_value=50), min_size=1, max_size=200),
-       limit=st.sampled_from([0, 1_000_000]))
-def test_quantiles_match_numpy(spark, values, limit):
+@given(values=st.lists(st.integers(min_value=-50, max_value=50), min_size=1, max_size=200))
+def test_quantiles_match_numpy(spark, values):
     df = spark.createDataFrame([(float(v), v % 2) for v in values], "v double, g long")
     got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", [0.0, 0.25, 0.5, 0.9, 1.0], ["a", "b", "c", "d", "e"],
-                                              n_buckets=4, in_memory_limit=limit).collect()}
+                                              n_buckets=4).collect()}
     for g in set(v % 2 for v in values):
         vs = [float(v) for v in values if v % 2 == g]
         for name, p in zip("abcde", [0.0, 0.25, 0.5, 0.9, 1.0]):
@@ -40,13 +39,12 @@ def test_raw_le_holm_le_bonferroni(spark, cells):
 
 @SETTINGS
 @given(pairs=st.lists(st.tuples(st.integers(min_value=0, max_value=5), st.integers(min_value=0, max_value=1)),
-                      min_size=2, max_size=60),
-       limit=st.sampled_from([0, 200_000]))
-def test_auc_matches_pair_count(spark, pairs, limit):
+                      min_size=2, max_size=60))
+def test_auc_matches_pair_count(spark, pairs):
     df = spark.createDataFrame([(float(s), y) for s, y in pairs], "s double, y int")
     pos = [s for s, y in pairs if y == 1]
     neg = [s for s, y in pairs if y == 0]
-    got = roc_auc(df, "s", "y", limit).first()["roc_auc"]
+    got = roc_auc(df, "s", "y").first()["roc_auc"]
     if not pos or not neg:
         assert got is None
         return
