@@ -10,6 +10,8 @@ partitions adaptive execution splits.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -89,49 +91,54 @@ def with_delivery_measures(df: DataFrame) -> DataFrame:
     }).withColumn("late_days_only", clip(F.col("lateness_days"), lower=0.0))
 
 
-_FACT_TYPES = {
-    "product_id": "string", "seller_id": "string", "price": "double", "freight_value": "double",
-    "category_en": "string", "total_payment": "double", "n_payments": "bigint", "pay_types": "string",
-    "customer_unique_id": "string", "customer_city": "string", "customer_state": "string",
-    "cust_lat": "double", "cust_lon": "double", "sell_lat": "double", "sell_lon": "double",
-}
+#: Which columns of the fact each join adds.
+BUYER_COLUMNS = {"customer_unique_id", "customer_city", "customer_state"}
+BUYER_POINT_COLUMNS = {"cust_lat", "cust_lon", "distance_km"}
+SELLER_POINT_COLUMNS = {"sell_lat", "sell_lon", "distance_km"}
+TOP_ITEM_COLUMNS = {"product_id", "seller_id", "price", "freight_value"}
+PAYMENT_COLUMNS = {"total_payment", "n_payments", "pay_types"}
 
 
 def order_fact_from(orders: DataFrame, lines: DataFrame, products: DataFrame, category_names: DataFrame,
                     payments: DataFrame, buyers: DataFrame, merchants: DataFrame, zip_points: DataFrame,
-                    with_payments: bool = True, with_buyer: bool = True, with_geo: bool = True) -> DataFrame:
-    """One row per order with top item, payments, buyer, both centroids, flags, durations and distance.
+                    columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
+    """One row per order with the named ``columns`` of the fact.
 
-    A report that does not need some parts can leave them out (their columns are then
-    null): each part is a join over a large table that the optimizer cannot drop on its
-    own, because it cannot know that the dimension key is unique.
+    Only the joins behind these columns are built. The optimizer cannot drop an unused
+    join on its own, because it cannot know that the joined key is unique.
     """
+    wanted = set(columns)
+    if unknown := wanted - set(FACT_COLUMNS):
+        raise ValueError(f"not in the order fact: {sorted(unknown)}")
     # The buyer join (keyed by customer) comes first, so the order-keyed joins after it,
     # and a later join of reviews by order, share one hash partitioning by order id.
     fact = orders.select("order_id", "customer_id", "order_status", "order_purchase_timestamp",
                          "order_estimated_delivery_date", "order_delivered_customer_date")
     centroids = zip_centroids(zip_points).select("zip_prefix", "lat", "lon")
-    if with_buyer or with_geo:
+    if wanted & BUYER_POINT_COLUMNS:
         fact = fact.join(buyer_points(buyers, centroids).drop("customer_zip_code_prefix"), "customer_id", "left")
-    top = top_item_with_product(lines, products, category_names).select(
-        "order_id", "product_id", "seller_id", "price", "freight_value", "category_en")
-    fact = fact.join(top, "order_id", "left")
-    if with_payments:
-        pay = payment_rollup(payments).select("order_id", "total_payment", "n_payments", "pay_types")
-        fact = fact.join(pay, "order_id", "left")
-    if with_geo:
+    elif wanted & BUYER_COLUMNS:
+        fact = fact.join(buyers.select("customer_id", *sorted(BUYER_COLUMNS)), "customer_id", "left")
+    if "category_en" in wanted:
+        top = top_item_with_product(lines, products, category_names).select(
+            "order_id", *sorted(TOP_ITEM_COLUMNS), "category_en")
+        fact = fact.join(top, "order_id", "left")
+    elif wanted & (TOP_ITEM_COLUMNS | SELLER_POINT_COLUMNS):
+        top = top_item_per_order(lines.select("order_id", "order_item_id", *sorted(TOP_ITEM_COLUMNS)))
+        fact = fact.join(top.select("order_id", *sorted(TOP_ITEM_COLUMNS)), "order_id", "left")
+    if wanted & PAYMENT_COLUMNS:
+        fact = fact.join(payment_rollup(payments).select("order_id", *sorted(PAYMENT_COLUMNS)), "order_id", "left")
+    if wanted & SELLER_POINT_COLUMNS:
         fact = fact.join(seller_points(merchants, centroids).drop("seller_zip_code_prefix"), "seller_id", "left")
-    fact = fact.withColumns({c: F.lit(None).cast(t) for c, t in _FACT_TYPES.items() if c not in fact.columns})
-    fact = with_delivery_measures(fact).withColumn(
-        "distance_km", haversine_km("sell_lon", "sell_lat", "cust_lon", "cust_lat"))
-    return fact.select(*FACT_COLUMNS)
+    if "distance_km" in wanted:
+        fact = fact.withColumn("distance_km", haversine_km("sell_lon", "sell_lat", "cust_lon", "cust_lat"))
+    return with_delivery_measures(fact).select(*columns)
 
 
-def order_fact(t: MarketTables, with_payments: bool = True, with_buyer: bool = True,
-               with_geo: bool = True) -> DataFrame:
-    """The order fact over the tables of one folder (lazy; nothing is computed yet)."""
+def order_fact(t: MarketTables, columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
+    """The named columns of the order fact over the tables of one folder (lazy; nothing is computed yet)."""
     return order_fact_from(t.orders, t.lines, t.products, t.category_names, t.payments, t.buyers,
-                           t.merchants, t.zip_points, with_payments, with_buyer, with_geo)
+                           t.merchants, t.zip_points, columns)
 
 
 def order_review_rows(fact: DataFrame, reviews: DataFrame, policy: str = "all") -> DataFrame:

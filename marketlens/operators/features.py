@@ -8,11 +8,12 @@ against its training levels, so scoring is fully distributed.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.expressions import days_between, delivered_flag, haversine_km, late_flag, nan_to_null
@@ -32,8 +33,11 @@ CATEGORICAL_FEATURES = ("category_en", "primary_payment", "customer_state")
 MAX_LEVELS = 50
 
 
-def review_features(t: MarketTables) -> DataFrame:
-    """One row per reviewed order: 20 numeric and 3 categorical features, the label and the score."""
+def review_features(t: MarketTables, reviewed_only: bool = True) -> DataFrame:
+    """One row per reviewed order: 20 numeric and 3 categorical features, the label and the score.
+
+    Without ``reviewed_only`` every order has a row; label and score are null where there is no review.
+    """
     labels = latest_review_labels(t.reviews).select("order_id", "label_high", "review_score")
     lines = line_summary(t.lines)
     prod = translate_categories(
@@ -45,7 +49,7 @@ def review_features(t: MarketTables) -> DataFrame:
     purchase = F.col("order_purchase_timestamp")
     base = (t.orders.select("order_id", "customer_id", "order_purchase_timestamp", "order_delivered_carrier_date",
                             "order_delivered_customer_date", "order_estimated_delivery_date")
-            .join(labels, "order_id", "inner")
+            .join(labels, "order_id", "inner" if reviewed_only else "left")
             .join(buyer_points(t.buyers, centroids).select("customer_id", "customer_state", "cust_lat", "cust_lon"),
                   "customer_id", "left")
             .join(lines, "order_id", "left")
@@ -94,20 +98,23 @@ def modes(df: DataFrame, cols: Sequence[str]) -> dict[str, str | None]:
     return {c: got.get(c) for c in cols}
 
 
-def level_slots(df: DataFrame, col: str, max_levels: int = MAX_LEVELS) -> DataFrame:
-    """Training levels of ``col`` with their one-hot slot.
+def level_slots(df: DataFrame, col: str, max_levels: int = MAX_LEVELS) -> tuple[DataFrame, int]:
+    """Training levels of ``col`` with their one-hot slot, and the number of slots.
 
     With more than ``max_levels`` levels, the ``max_levels - 1`` commonest (ties by value)
     get their own slot and all other training levels share the last one.
     """
     counts = df.groupBy(F.col(col).alias("level")).agg(F.count(F.lit(1)).alias("n")).where(F.col("level").isNotNull())
-    w = Window.orderBy(F.col("n").desc(), F.col("level").asc())
-    ranked = counts.withColumn("_r", F.row_number().over(w) - 1)
     n_levels = counts.count()
+    own = max_levels if n_levels <= max_levels else max_levels - 1
+    order = (F.col("n").desc(), F.col("level").asc())
+    # Only levels with a slot of their own are ranked; there are at most ``max_levels``.
+    top = counts.orderBy(*order).limit(own).select(
+        "level", (F.row_number().over(Window.orderBy(*order)) - 1).cast("int").alias("slot"))
     if n_levels <= max_levels:
-        return ranked.select("level", F.col("_r").cast("int").alias("slot")), n_levels
-    slot = F.when(F.col("_r") < max_levels - 1, F.col("_r")).otherwise(F.lit(max_levels - 1))
-    return ranked.select("level", slot.cast("int").alias("slot")), max_levels
+        return top, n_levels
+    slots = counts.select("level").join(F.broadcast(top), "level", "left")
+    return slots.select("level", F.coalesce("slot", F.lit(max_levels - 1)).alias("slot")), max_levels
 
 
 @dataclass
@@ -135,6 +142,20 @@ class Preprocessor:
                 names.append(f"{c}={levels[0]}" if len(levels) == 1 else f"{c}=infrequent")
         return names
 
+    def save(self, path: str) -> None:
+        """Write the fitted values to a new folder."""
+        spark = next(iter(self.slots.values())).sparkSession
+        values = {name: getattr(self, name) for name in ("medians", "modes", "widths", "means", "stds")}
+        spark.createDataFrame([(json.dumps(values),)], "value string").write.text(f"{path}/values")
+        for c, slots in self.slots.items():
+            slots.write.parquet(f"{path}/slots/{c}")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Preprocessor:
+        """Read what ``save`` wrote."""
+        values = json.loads(spark.read.text(f"{path}/values").first()["value"])
+        return cls(slots={c: spark.read.parquet(f"{path}/slots/{c}") for c in values["widths"]}, **values)
+
     def transform(self, df: DataFrame) -> DataFrame:
         """Add ``features`` (a dense vector) to every row."""
         out = df

@@ -49,20 +49,20 @@ def chi2_two_columns(cells: DataFrame, group_cols: Sequence[str], a_col: str, b_
 
 
 def rate_vs_pooled(cells: DataFrame, group_cols: Sequence[str], n_col: str, x_col: str,
-                   pooled_name: str = "p_overall", z_crit: float = 1.96) -> DataFrame:
+                   pooled_name: str = "p_overall", z_crit: float = 1.96, pooled: Column | None = None) -> DataFrame:
     """Test each cell's rate ``x / n`` against its group's pooled rate, two-sided.
 
     ``z = (p - p0) / sqrt(p (1 - p) / n)`` with the cell's own rate in the variance. A
     rate of 0 or 1 has no variance: z is null and the p-value is 0 when the rate differs
     from the pooled one, else 1. Adds the Wald interval ``p -/+ z_crit * se`` clipped to
-    [0, 1].
+    [0, 1]. A caller with very many cells in one group passes the ``pooled`` rate itself.
     """
     w = _family(group_cols)
     n = F.col(n_col).cast("double")
     x = F.col(x_col).cast("double")
     out = cells.withColumns({
         "late_rate": x / n,
-        pooled_name: F.sum(x).over(w) / F.sum(n).over(w),
+        pooled_name: F.sum(x).over(w) / F.sum(n).over(w) if pooled is None else pooled,
     })
     p = F.col("late_rate")
     p0 = F.col(pooled_name)
@@ -79,9 +79,13 @@ def rate_vs_pooled(cells: DataFrame, group_cols: Sequence[str], n_col: str, x_co
     })
 
 
-def bonferroni(tests: DataFrame, group_cols: Sequence[str], p_col: str = "p_value", alpha: float = 0.05) -> DataFrame:
-    """``p_adj = min(1, m p)`` over each family of ``m`` tests; significant when below ``alpha``."""
-    m = F.count(F.lit(1)).over(_family(group_cols))
+def bonferroni(tests: DataFrame, group_cols: Sequence[str], p_col: str = "p_value", alpha: float = 0.05,
+               n_tests: Column | None = None) -> DataFrame:
+    """``p_adj = min(1, m p)`` over each family of ``m`` tests; significant when below ``alpha``.
+
+    A caller with very many tests in one family passes their number itself.
+    """
+    m = F.count(F.lit(1)).over(_family(group_cols)) if n_tests is None else n_tests
     adj = F.least(F.lit(1.0), m * F.col(p_col))
     return tests.withColumn("p_adj", adj).withColumn("significant", F.col("p_adj") < alpha)
 

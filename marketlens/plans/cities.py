@@ -16,7 +16,9 @@ from marketlens.sources.tables import read_tables
 
 def delivered_city_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered orders with a city and a category."""
-    fact = order_fact(read_tables(spark, data_dir), with_payments=False, with_geo=False)
+    fact = order_fact(read_tables(spark, data_dir), (
+        "order_id", "order_purchase_timestamp", "order_delivered_customer_date", "price", "category_en",
+        "customer_city", "late_flag", "purchase_quarter"))
     return delivered_orders(fact, require=("customer_city", "category_en"))
 
 

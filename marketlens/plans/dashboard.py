@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators.fact import ORDER_FACT_SQL, order_fact, order_review_rows
+from marketlens.operators.fact import FACT_COLUMNS, ORDER_FACT_SQL, order_fact, order_review_rows
 from marketlens.operators.filters import filter_domains as _filter_domains
 from marketlens.operators.filters import filter_rows
 from marketlens.operators.ranks import quantiles_from_counts, value_counts
@@ -22,9 +22,12 @@ from marketlens.sources.tables import read_tables
 
 def dashboard_rows(spark: SparkSession, data_dir: str, start: dt.date | str | None = None,
                    end: dt.date | str | None = None, states: Sequence[str] = (),
-                   categories: Sequence[str] = (), fact_path: str | None = None) -> DataFrame:
+                   categories: Sequence[str] = (), fact_path: str | None = None,
+                   columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
     """The filtered review-level rows every dashboard figure is computed from.
 
+    A report names the ``columns`` of the order fact that it uses, so that only the
+    joins behind them and behind the filters are built.
     With ``fact_path`` the order fact written by ``build_order_fact`` is read instead of
     rebuilt, and a date range prunes its month partitions.
     """
@@ -34,7 +37,10 @@ def dashboard_rows(spark: SparkSession, data_dir: str, start: dt.date | str | No
 
         fact = read_fact(spark, fact_path)
     else:
-        fact = order_fact(t)
+        used = {"order_id", "order_purchase_timestamp", *columns}
+        used |= ({"purchase_month"} if start or end else set()) | ({"customer_state"} if states else set())
+        used |= {"category_en"} if categories else set()
+        fact = order_fact(t, [c for c in FACT_COLUMNS if c in used])
     return filter_rows(order_review_rows(fact, t.reviews), start, end, states, categories)
 
 
@@ -51,7 +57,8 @@ def headline_kpis(rows: DataFrame) -> DataFrame:
 def dashboard_headline_kpis(spark: SparkSession, data_dir: str, start=None, end=None, states=(),
                             categories=(), fact_path=None) -> DataFrame:
     """Distinct orders, late share of rows, mean lead time and mean distance of the filtered rows."""
-    return headline_kpis(dashboard_rows(spark, data_dir, start, end, states, categories, fact_path))
+    return headline_kpis(dashboard_rows(spark, data_dir, start, end, states, categories, fact_path,
+        columns=("late_flag", "lead_time_days", "distance_km")))
 
 
 def kpi_labels(kpis: DataFrame) -> DataFrame:
@@ -90,7 +97,8 @@ def monthly_trend(rows: DataFrame) -> DataFrame:
 def dashboard_monthly_trend(spark: SparkSession, data_dir: str, start=None, end=None, states=(),
                             categories=(), fact_path=None) -> DataFrame:
     """Distinct orders and late share of rows per purchase month."""
-    return monthly_trend(dashboard_rows(spark, data_dir, start, end, states, categories, fact_path))
+    return monthly_trend(dashboard_rows(spark, data_dir, start, end, states, categories, fact_path,
+        columns=("purchase_month", "late_flag")))
 
 
 def approx_monthly_trend(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -107,7 +115,7 @@ def approx_monthly_trend(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def approx_monthly_distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly trend with a sketch-based distinct-order estimate, for very large row sets."""
-    return approx_monthly_trend(dashboard_rows(spark, data_dir))
+    return approx_monthly_trend(dashboard_rows(spark, data_dir, columns=("purchase_month", "late_flag")))
 
 
 def late_by_category(rows: DataFrame) -> DataFrame:
@@ -128,7 +136,8 @@ def top_late_categories(rows: DataFrame, k: int = 15, min_orders: int = 200) ->
 def dashboard_top_late_categories(spark: SparkSession, data_dir: str, k: int = 15, min_orders: int = 200,
                                   start=None, end=None, states=(), categories=(), fact_path=None) -> DataFrame:
     """The ``k`` categories with most late rows among those with at least ``min_orders`` rows."""
-    rows = dashboard_rows(spark, data_dir, start, end, states, categories, fact_path)
+    rows = dashboard_rows(spark, data_dir, start, end, states, categories, fact_path,
+        columns=("category_en", "late_flag"))
     return top_late_categories(rows, k, min_orders)
 
 
@@ -145,7 +154,8 @@ def category_distance(rows: DataFrame, min_orders: int = 200) -> DataFrame:
 def dashboard_category_distance(spark: SparkSession, data_dir: str, min_orders: int = 200, start=None,
                                 end=None, states=(), categories=(), fact_path=None) -> DataFrame:
     """Volume, late share, mean distance and lead time per category with enough rows."""
-    rows = dashboard_rows(spark, data_dir, start, end, states, categories, fact_path)
+    rows = dashboard_rows(spark, data_dir, start, end, states, categories, fact_path,
+        columns=("category_en", "late_flag", "distance_km", "lead_time_days"))
     return category_distance(rows, min_orders)
 
 
@@ -191,7 +201,8 @@ def box_stats(rows: DataFrame, measures: Sequence[str] = BOX_MEASURES) -> DataFr
 def dashboard_status_boxes(spark: SparkSession, data_dir: str, start=None, end=None, states=(),
                            categories=(), fact_path=None) -> DataFrame:
     """Exact box-plot statistics of lead time and freight for on-time and late rows."""
-    return box_stats(dashboard_rows(spark, data_dir, start, end, states, categories, fact_path))
+    return box_stats(dashboard_rows(spark, data_dir, start, end, states, categories, fact_path,
+        columns=("late_flag", *BOX_MEASURES)))
 
 
 def approx_box_stats(rows: DataFrame, measures: Sequence[str] = BOX_MEASURES, accuracy: int = 10_000) -> DataFrame:
@@ -211,12 +222,13 @@ def approx_box_stats(rows: DataFrame, measures: Sequence[str] = BOX_MEASURES, ac
 
 def dashboard_approx_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box quartiles from quantile sketches, for row sets too large for exact percentiles."""
-    return approx_box_stats(dashboard_rows(spark, data_dir))
+    return approx_box_stats(dashboard_rows(spark, data_dir, columns=("late_flag", *BOX_MEASURES)))
 
 
 def filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's filter menus over the order fact."""
-    return _filter_domains(order_fact(read_tables(spark, data_dir), with_payments=False, with_geo=False))
+    return _filter_domains(order_fact(
+        read_tables(spark, data_dir), ("order_purchase_timestamp", "customer_state", "category_en")))
 
 
 # What the dashboard reports return with default filters, in plain SQL (DuckDB dialect)

@@ -6,6 +6,8 @@ orders with a delivery and a purchase time. Rates here are shares of delivered o
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,9 +25,11 @@ from marketlens.operators.significance import (
 from marketlens.sources.tables import read_tables
 
 
-def delivered(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order-fact rows of delivered orders (delivery and purchase times present)."""
-    return delivered_orders(order_fact(read_tables(spark, data_dir), with_buyer=False, with_geo=False))
+def delivered(spark: SparkSession, data_dir: str, columns: Sequence[str] = ("category_en", "late_flag")) -> DataFrame:
+    """The named order-fact columns of delivered orders (delivery and purchase times present)."""
+    needed = ("order_delivered_customer_date", "order_purchase_timestamp")
+    fact = order_fact(read_tables(spark, data_dir), tuple(dict.fromkeys((*needed, *columns))))
+    return delivered_orders(fact)
 
 
 def category_summary(d: DataFrame) -> DataFrame:
@@ -43,7 +47,8 @@ def category_summary(d: DataFrame) -> DataFrame:
 
 def category_delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery performance per category over delivered orders."""
-    return category_summary(delivered(spark, data_dir))
+    return category_summary(delivered(spark, data_dir, (
+        "category_en", "late_flag", "late_days_only", "lead_time_days", "total_payment", "freight_value")))
 
 
 def top_late_categories(d: DataFrame, k: int = 12) -> DataFrame:
@@ -125,7 +130,7 @@ def mann_whitney(df: DataFrame, value_col: str, label_col: str) -> DataFrame:
 
 def lead_time_mann_whitney(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mann-Whitney U test of lead times of on-time against late delivered orders."""
-    return mann_whitney(delivered(spark, data_dir), "lead_time_days", "late_flag")
+    return mann_whitney(delivered(spark, data_dir, ("lead_time_days", "late_flag")), "lead_time_days", "late_flag")
 
 
 def payment_crosstab(d: DataFrame, payments: DataFrame) -> DataFrame:
@@ -138,9 +143,8 @@ def payment_crosstab(d: DataFrame, payments: DataFrame) -> DataFrame:
 
 def payment_late_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered orders by first payment type and late flag."""
-    t = read_tables(spark, data_dir)
-    fact = order_fact(t, with_payments=False, with_buyer=False, with_geo=False)
-    return payment_crosstab(delivered_orders(fact), t.payments)
+    d = delivered(spark, data_dir, ("order_id", "late_flag"))
+    return payment_crosstab(d, read_tables(spark, data_dir).payments)
 
 
 def payment_type_late_chi2(spark: SparkSession, data_dir: str) -> DataFrame:

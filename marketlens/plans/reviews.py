@@ -7,23 +7,31 @@ for predicting reviews before delivery.
 
 from __future__ import annotations
 
+import random
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import (
+    GBTClassifier,
+    LogisticRegression,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.expressions import nan_to_null
+from marketlens.functions.expressions import late_flag, nan_to_null
 from marketlens.operators.features import (
     CATEGORICAL_FEATURES,
     NUMERIC_FEATURES,
+    Preprocessor,
     exact_medians,
     fit_preprocessor,
     long_numeric,
     review_features,
 )
 from marketlens.operators.metrics import binary_report, long_metrics
+from marketlens.operators.picks import latest_review_labels
 from marketlens.operators.sampling import hash_ranks
 from marketlens.session import ensure_checkpoint_dir, new_output_dir
 from marketlens.sources.tables import read_tables
@@ -110,9 +118,16 @@ def split_train_test(feat: DataFrame, test_share: float = 0.2, seed: int = SEED)
         "_rank", "_u", "_c")
 
 
+def labelled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders of the feature table with their label and delivery times, without the joins of the features."""
+    t = read_tables(spark, data_dir)
+    return t.orders.select("order_id", "order_delivered_customer_date", "order_estimated_delivery_date").join(
+        latest_review_labels(t.reviews).select("order_id", "label_high"), "order_id")
+
+
 def stratified_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded 80/20 split of reviewed orders that keeps label shares."""
-    return split_train_test(review_feature_table(spark, data_dir)).select("order_id", "label_high", "split")
+    return split_train_test(labelled_orders(spark, data_dir)).select("order_id", "label_high", "split")
 
 
 def _split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,16 +155,55 @@ MODELS = {
     "random_forest": lambda: RandomForestClassifier(
         numTrees=300, maxDepth=30, seed=SEED, labelCol="label_high", featuresCol="features",
         featureSubsetStrategy="sqrt", maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10),
-    # MLlib has no extremely randomised trees: this is a forest of 400 trees without
-    # bootstrap, with coarse split candidates; an approximation of random split points.
-    "extra_trees": lambda: RandomForestClassifier(
-        numTrees=400, maxDepth=30, seed=SEED, labelCol="label_high", featuresCol="features", bootstrap=False,
-        subsamplingRate=1.0, featureSubsetStrategy="sqrt", maxBins=8, maxMemoryInMB=1024, cacheNodeIds=True,
-        checkpointInterval=10),
+    "extra_trees": lambda: RandomSplitForest(),
     "logistic_regression": None,
     "boosted_trees": lambda: boosted_trees("depth6_sampled"),
 }
 
+class RandomSplitForest:
+    """Trees without bootstrap whose numeric features can only be split at randomly drawn points.
+
+    The trees are fitted in groups. Each group draws its own points for every numeric feature,
+    evenly between the feature's least and greatest training value, and sees only between which
+    of them a value lies. The score is the mean over all trees.
+    """
+
+    def __init__(self, trees: int = 400, groups: int = 8, points: int = 24, seed: int = SEED):
+        self.trees, self.groups, self.points, self.seed = trees, groups, points, seed
+        self.parts: list[tuple[list[list[float]], RandomForestClassificationModel]] = []
+
+    @staticmethod
+    def _cut(df: DataFrame, cuts: list[list[float]]) -> DataFrame:
+        """Add ``cut_features``: numeric features become the number of drawn points below them."""
+        values = vector_to_array("features")
+        below = [sum(((values[i] > c).cast("double") for c in drawn), F.lit(0.0)) for i, drawn in enumerate(cuts)]
+        levels = F.slice(values, len(cuts) + 1, F.size(values) - len(cuts))
+        return df.withColumn("cut_features", array_to_vector(F.concat(F.array(*below), levels)))
+
+    def fit(self, train: DataFrame) -> RandomSplitForest:
+        values = vector_to_array("features")
+        numeric = range(len(NUMERIC_FEATURES))
+        ends = train.agg(*[f(values[i]) for i in numeric for f in (F.min, F.max)]).first()
+        for group in range(self.groups):
+            draw = random.Random(self.seed + group)
+            cuts = [sorted(draw.uniform(ends[2 * i], ends[2 * i + 1]) for _ in range(self.points)) for i in numeric]
+            forest = RandomForestClassifier(
+                numTrees=self.trees // self.groups, maxDepth=30, seed=self.seed + group, labelCol="label_high",
+                featuresCol="cut_features", bootstrap=False, featureSubsetStrategy="sqrt", maxBins=self.points + 1,
+                maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10)
+            self.parts.append((cuts, forest.fit(self._cut(train, cuts))))
+        return self
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Add ``probability``, as MLlib's classifiers do."""
+        names = [f"_part{i}" for i in range(len(self.parts))]
+        for name, (cuts, model) in zip(names, self.parts, strict=True):
+            model.setProbabilityCol(name).setRawPredictionCol("").setPredictionCol("")
+            df = model.transform(self._cut(df, cuts)).drop("cut_features")
+        high = sum(vector_to_array(name)[1] for name in names) / len(names)
+        return df.withColumn("probability", array_to_vector(F.array(1 - high, high))).drop(*names)
+
+
 # Boosting presets: 600 rounds at rate 0.05 each. MLlib grows level-wise trees, so a
 # 31-leaf budget becomes depth 5, and there is no leaf-L2 setting.
 BOOSTING_PRESETS = {
@@ -196,7 +250,7 @@ def review_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_extra_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bootstrap-free forest of 400 trees with coarse split candidates; held-out scores."""
+    """Bootstrap-free forest of 400 trees with random split points; scores of the held-out orders."""
     return fit_and_score(spark, data_dir, "extra_trees")[0]
 
 
@@ -237,6 +291,22 @@ def review_model_comparison(spark: SparkSession, data_dir: str, models=COMPARED_
     return allrep.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def score_every_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every order with a saved and reloaded review model, to find unhappy customers who left no review."""
+    path = new_output_dir(spark, "review-model")
+    _, fitted, pre = fit_and_score(spark, data_dir, "random_forest")
+    fitted.save(f"{path}/forest")
+    pre.save(f"{path}/preprocessing")
+    model = RandomForestClassificationModel.load(f"{path}/forest")
+    split = stratified_train_test_split(spark, data_dir).select("order_id", "split")
+    orders = review_features(read_tables(spark, data_dir), reviewed_only=False).join(split, "order_id", "left")
+    scored = model.transform(Preprocessor.load(spark, f"{path}/preprocessing").transform(orders))
+    probability = vector_to_array("probability")[1]
+    return scored.select(
+        "order_id", "label_high", F.coalesce("split", F.lit("new")).alias("split"), probability.alias("probability"),
+        (probability >= 0.5).cast("int").alias("prediction"))
+
+
 def review_feature_importance(spark: SparkSession, data_dir: str, top_n: int = 20,
                               models=("random_forest", "logistic_regression")) -> DataFrame:
     """Top expanded features per model: tree importances, or absolute coefficients of the linear model."""
@@ -256,10 +326,10 @@ def review_feature_importance(spark: SparkSession, data_dir: str, top_n: int = 2
 
 def rule_score_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate a fixed delivery-based score (0.9 on time, 0.5 late, 0.1 undelivered) against the labels."""
-    feat = review_feature_table(spark, data_dir)
-    score = (F.when(F.col("delivered_flag") == 0, F.lit(0.1))
-             .when(F.col("late_flag") == 1, F.lit(0.5)).otherwise(F.lit(0.9)))
-    scored = feat.select("order_id", "label_high", score.alias("probability")).withColumn(
+    delivered = F.col("order_delivered_customer_date")
+    score = (F.when(delivered.isNull(), F.lit(0.1))
+             .when(late_flag(delivered, F.col("order_estimated_delivery_date")) == 1, F.lit(0.5)).otherwise(F.lit(0.9)))
+    scored = labelled_orders(spark, data_dir).select("order_id", "label_high", score.alias("probability")).withColumn(
         "prediction", (F.col("probability") > 0.5).cast("int")).persist()
     rep = binary_report(scored)
     names = ["tn", "fp", "fn", "tp", "accuracy", "precision_1", "recall_1", "f1_1", "precision_0", "recall_0",

@@ -93,7 +93,7 @@ def test_payment_chi2(spark, sf001):
 
 
 def test_mann_whitney_matches_average_ranks(spark, sf001):
-    d = delivery.delivered(spark, sf001).select("lead_time_days", "late_flag").toPandas()
+    d = delivery.delivered(spark, sf001, ("lead_time_days", "late_flag")).select("lead_time_days", "late_flag").toPandas()
     d = d.dropna()
     ranks = d["lead_time_days"].rank(method="average")
     n1, n2 = int((d["late_flag"] == 0).sum()), int((d["late_flag"] == 1).sum())
