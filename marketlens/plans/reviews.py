@@ -168,30 +168,37 @@ class RandomSplitForest:
     of them a value lies. The score is the mean over all trees.
     """
 
-    def __init__(self, trees: int = 400, groups: int = 8, points: int = 24, seed: int = SEED):
+    def __init__(self, trees: int = 400, groups: int = 4, points: int = 24, seed: int = SEED):
         self.trees, self.groups, self.points, self.seed = trees, groups, points, seed
         self.parts: list[tuple[list[list[float]], RandomForestClassificationModel]] = []
 
     @staticmethod
     def _cut(df: DataFrame, cuts: list[list[float]]) -> DataFrame:
         """Add ``cut_features``: numeric features become the number of drawn points below them."""
-        values = vector_to_array("features")
-        below = [sum(((values[i] > c).cast("double") for c in drawn), F.lit(0.0)) for i, drawn in enumerate(cuts)]
-        levels = F.slice(values, len(cuts) + 1, F.size(values) - len(cuts))
-        return df.withColumn("cut_features", array_to_vector(F.concat(F.array(*below), levels)))
+        numeric = F.transform(
+            F.arrays_zip(F.slice("_values", 1, len(cuts)).alias("value"), F.lit(cuts).alias("cuts")),
+            lambda x: F.size(F.filter(x["cuts"], lambda c: c < x["value"])).cast("double"))
+        levels = F.slice("_values", len(cuts) + 1, F.size("_values") - len(cuts))
+        return df.withColumn("_values", vector_to_array("features")).withColumn(
+            "cut_features", array_to_vector(F.concat(numeric, levels))).drop("_values")
 
     def fit(self, train: DataFrame) -> RandomSplitForest:
         values = vector_to_array("features")
         numeric = range(len(NUMERIC_FEATURES))
         ends = train.agg(*[f(values[i]) for i in numeric for f in (F.min, F.max)]).first()
-        for group in range(self.groups):
+
+        def grow(group: int):
             draw = random.Random(self.seed + group)
             cuts = [sorted(draw.uniform(ends[2 * i], ends[2 * i + 1]) for _ in range(self.points)) for i in numeric]
             forest = RandomForestClassifier(
                 numTrees=self.trees // self.groups, maxDepth=30, seed=self.seed + group, labelCol="label_high",
                 featuresCol="cut_features", bootstrap=False, featureSubsetStrategy="sqrt", maxBins=self.points + 1,
                 maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10)
-            self.parts.append((cuts, forest.fit(self._cut(train, cuts))))
+            return cuts, forest.fit(self._cut(train, cuts))
+
+        # Groups are independent; side by side they fill the cores that the short jobs of one leave idle.
+        with ThreadPoolExecutor(self.groups) as pool:
+            self.parts = list(pool.map(grow, range(self.groups)))
         return self
 
     def transform(self, df: DataFrame) -> DataFrame:
