@@ -117,8 +117,8 @@ def holm(pvals):
 
 
 def test_city_chi2_and_posthoc(spark, sf001):
-    cells = cities.city_category_late_rate(spark, sf001).toPandas()
-    chi = {r["customer_city"]: r for r in cities.city_category_chi2(spark, sf001).collect()}
+    cells = cities.city_category_late_rate(spark, sf001, min_n=5).toPandas()
+    chi = {r["customer_city"]: r for r in cities.city_category_chi2(spark, sf001, min_n=5).collect()}
     expected_cities = []
     for city, g in cells.groupby("customer_city"):
         late, on = g["late_orders"].tolist(), (g["n_orders"] - g["late_orders"]).tolist()
@@ -131,7 +131,8 @@ def test_city_chi2_and_posthoc(spark, sf001):
         assert abs(r["p_value"] - chi2_sf(stat, dof)) < 1e-6
         expected_cities.append((round(r["p_value"], 12), -stat, city))
     top5 = [c for _, _, c in sorted(expected_cities)[:5]]
-    got = cities.city_posthoc_tests(spark, sf001).toPandas()
+    assert top5
+    got = cities.city_posthoc_tests(spark, sf001, min_n=5).toPandas()
     assert sorted(got["customer_city"].unique()) == sorted(top5)
     for city, g in got.groupby("customer_city"):
         ref = cells[cells["customer_city"] == city].set_index("category_en")
