@@ -20,7 +20,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.expressions import late_flag, nan_to_null
+from marketlens.functions.expressions import nan_to_null
 from marketlens.operators.features import (
     CATEGORICAL_FEATURES,
     NUMERIC_FEATURES,
@@ -119,9 +119,9 @@ def split_train_test(feat: DataFrame, test_share: float = 0.2, seed: int = SEED)
 
 
 def labelled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders of the feature table with their label and delivery times, without the joins of the features."""
+    """Orders of the feature table with their label, without the joins of the features."""
     t = read_tables(spark, data_dir)
-    return t.orders.select("order_id", "order_delivered_customer_date", "order_estimated_delivery_date").join(
+    return t.orders.select("order_id").join(
         latest_review_labels(t.reviews).select("order_id", "label_high"), "order_id")
 
 
@@ -333,10 +333,10 @@ def review_feature_importance(spark: SparkSession, data_dir: str, top_n: int = 2
 
 def rule_score_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate a fixed delivery-based score (0.9 on time, 0.5 late, 0.1 undelivered) against the labels."""
-    delivered = F.col("order_delivered_customer_date")
-    score = (F.when(delivered.isNull(), F.lit(0.1))
-             .when(late_flag(delivered, F.col("order_estimated_delivery_date")) == 1, F.lit(0.5)).otherwise(F.lit(0.9)))
-    scored = labelled_orders(spark, data_dir).select("order_id", "label_high", score.alias("probability")).withColumn(
+    feat = review_feature_table(spark, data_dir)
+    score = (F.when(F.col("delivered_flag") == 0, F.lit(0.1))
+             .when(F.col("late_flag") == 1, F.lit(0.5)).otherwise(F.lit(0.9)))
+    scored = feat.select("order_id", "label_high", score.alias("probability")).withColumn(
         "prediction", (F.col("probability") > 0.5).cast("int")).persist()
     rep = binary_report(scored)
     names = ["tn", "fp", "fn", "tp", "accuracy", "precision_1", "recall_1", "f1_1", "precision_0", "recall_0",
