@@ -22,8 +22,8 @@ from marketlens.llm.tables import read
 
 SHINGLE = 5
 SIMILARITY = 0.75
-#: Fingerprints of texts that are 0.75 similar differ by about 11 bits of 64.
-RADIUS = 15
+#: Fingerprints of texts that are 0.75 similar differ by about 11 bits of 64, and hardly ever by more than 20.
+RADIUS = 20
 #: Benchmark items that one pass over the documents looks for.
 ITEMS_PER_PASS = 20_000
 FOUND_SCHEMA = "id long, item_id long, similarity double, first_word long, n_words long"
