@@ -21,6 +21,7 @@ from marketlens.operators.fact import buyer_points, seller_points, translate_cat
 from marketlens.operators.picks import latest_review_labels
 from marketlens.operators.ranks import exact_quantiles
 from marketlens.operators.rollups import line_summary, payment_rollup, zip_centroids
+from marketlens.session import stored
 from marketlens.sources.tables import MarketTables
 
 NUMERIC_FEATURES = (
@@ -187,7 +188,7 @@ def fit_preprocessor(train: DataFrame, scale: bool = False) -> Preprocessor:
     for c in CATEGORICAL_FEATURES:
         filled = train.select(F.coalesce(F.col(c).cast("string"), F.lit(mds.get(c))).alias(c))
         s, w = level_slots(filled, c)
-        slots[c], widths[c] = s.persist(), w
+        slots[c], widths[c] = stored(s, "levels"), w
     pre = Preprocessor(meds, mds, slots, widths)
     if scale:
         filled = train.select(*[F.coalesce(nan_to_null(F.col(c)), F.lit(meds.get(c)).cast("double")).alias(c)

@@ -68,8 +68,3 @@ def clean_missing(df: DataFrame, drop: Sequence[str] = (), fill: dict | None = N
     if fill:
         out = out.fillna(fill)
     return out
-
-
-def distinct_values(df: DataFrame, col: str) -> DataFrame:
-    """Sorted distinct non-null values of one column."""
-    return df.select(col).where(F.col(col).isNotNull()).distinct().orderBy(col)

@@ -29,13 +29,6 @@ def city_category_cells(dc: DataFrame) -> DataFrame:
     ).withColumn("late_rate", F.col("late_orders") / F.col("n_orders"))
 
 
-def city_category_sales(dc: DataFrame) -> DataFrame:
-    """Top-item sales, late orders, orders and late rate per (city, category)."""
-    return dc.groupBy("customer_city", "category_en").agg(
-        F.sum("price").alias("total_sales"), F.sum("late_flag").cast("long").alias("late_orders"),
-        F.count(F.lit(1)).alias("n_orders")).withColumn("late_rate", F.col("late_orders") / F.col("n_orders"))
-
-
 def supported_cells(dc: DataFrame, min_n: int = 50) -> DataFrame:
     """City-category cells with at least ``min_n`` delivered orders."""
     return city_category_cells(dc).where(F.col("n_orders") >= min_n)

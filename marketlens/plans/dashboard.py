@@ -17,6 +17,7 @@ from marketlens.operators.fact import FACT_COLUMNS, ORDER_FACT_SQL, order_fact,
 from marketlens.operators.filters import filter_domains as _filter_domains
 from marketlens.operators.filters import filter_rows
 from marketlens.operators.ranks import quantiles_from_counts, value_counts
+from marketlens.session import stored
 from marketlens.sources.tables import read_tables
 
 
@@ -183,7 +184,7 @@ def box_stats(rows: DataFrame, measures: Sequence[str] = BOX_MEASURES) -> DataFr
     long = _measure_long(rows, measures)
     keys = ["measure", "late_flag"]
     # Distinct values with counts: computed once, used by the quartiles and the whiskers.
-    counts = value_counts(long, keys, "value").persist()
+    counts = stored(value_counts(long, keys, "value"), "value-counts")
     quart = quantiles_from_counts(counts, keys, "value", [0.25, 0.5, 0.75], ["q1", "median", "q3"])
     fences = quart.select(*keys, (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("lo_fence"),
                           (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("hi_fence"))

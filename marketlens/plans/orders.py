@@ -35,19 +35,10 @@ def fact_struct() -> StructType:
 def write_fact(fact: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write an order fact as Parquet partitioned by ``purchase_month``.
 
-    Rows are range-partitioned on (month, order) first, so each task writes one
-    contiguous slice: few files per month, and a busy month is spread over several tasks
-    instead of landing in one.
+    Rows are gathered by month in one shuffle. Adaptive execution joins small months and splits busy
+    ones, so there are few files per month and no month is left to one task.
     """
-    n = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    # Range partitioning samples its input before shuffling it; keeping the built fact
-    # (memory, then disk) spares rebuilding all its joins for the second pass.
-    kept = fact.persist()
-    try:
-        (kept.repartitionByRange(n, "purchase_month", "order_id")
-         .write.mode(mode).partitionBy("purchase_month").parquet(path))
-    finally:
-        kept.unpersist()
+    fact.hint("rebalance", "purchase_month").write.mode(mode).partitionBy("purchase_month").parquet(path)
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:

@@ -67,7 +67,8 @@ def stage_changes(spark: SparkSession, table_path: str, changes: DataFrame, batc
     names = {f.name: f.dataType for f in current.schema.fields}
     marks = spark.createDataFrame([(m,) for m in months], "purchase_month string").select(
         *[F.col(c).cast(names[c]) if c == "purchase_month" else F.lit(None).cast(names[c]).alias(c) for c in cols])
-    kept.unionByName(changes).unionByName(marks).write.mode("overwrite").partitionBy("purchase_month").parquet(staged)
+    merged = kept.unionByName(changes).unionByName(marks).hint("rebalance", "purchase_month")
+    merged.write.mode("overwrite").partitionBy("purchase_month").parquet(staged)
     return staged
 
 
@@ -76,7 +77,7 @@ def apply_staged(spark: SparkSession, table_path: str, batch_id: str) -> None:
     root = _staging_root(table_path, batch_id)
     cols = [c.split(" ")[0] for c in FACT_SCHEMA.split(", ")]
     rows = spark.read.schema(FACT_SCHEMA).parquet(f"{root}/rows").select(*cols)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rows.hint("rebalance", "purchase_month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("purchase_month").parquet(table_path))
     _touch(spark, f"{root}/_APPLIED")
 

@@ -33,7 +33,7 @@ from marketlens.operators.features import (
 from marketlens.operators.metrics import binary_report, long_metrics
 from marketlens.operators.picks import latest_review_labels
 from marketlens.operators.sampling import hash_ranks
-from marketlens.session import ensure_checkpoint_dir, new_output_dir
+from marketlens.session import ensure_checkpoint_dir, new_output_dir, stored
 from marketlens.sources.tables import read_tables
 
 SEED = 42
@@ -49,7 +49,7 @@ def correlation_matrix(df: DataFrame, cols=NUMERIC_FEATURES) -> DataFrame:
 
     All pairs are computed in one aggregate pass; a constant feature gives null.
     """
-    df = df.persist()
+    df = stored(df.select(*cols), "model-features")
     meds = exact_medians(df, cols)
     filled = df.select(*[F.coalesce(nan_to_null(F.col(c)), F.lit(meds[c]).cast("double")).alias(c) for c in cols])
     aggs = []
@@ -133,15 +133,14 @@ def stratified_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame
 def _split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows with their train / test split, kept for reuse by several models."""
     ensure_checkpoint_dir(spark)
-    feat = review_feature_table(spark, data_dir).persist()
-    return split_train_test(feat).persist()
+    return stored(split_train_test(stored(review_feature_table(spark, data_dir), "review-features")), "review-split")
 
 
 def _prepared(spark: SparkSession, data_dir: str, scale: bool = False, split: DataFrame | None = None):
     split = split if split is not None else _split(spark, data_dir)
     train = split.where(F.col("split") == "train")
     pre = fit_preprocessor(train, scale=scale)
-    data = pre.transform(split).select("order_id", "label_high", "split", "features").persist()
+    data = stored(pre.transform(split).select("order_id", "label_high", "split", "features"), "model-vectors")
     return data, pre
 
 
@@ -285,11 +284,10 @@ def review_model_comparison(spark: SparkSession, data_dir: str, models=COMPARED_
         fits = pool.map(lambda name: fit_and_score(spark, data_dir, name, prepared=prepared[scaled[name]])[0], models)
         results = dict(zip(models, fits))
     for name, scored in results.items():
-        scored = scored.persist()
-        rep = binary_report(scored).select(F.lit(name).alias("model"), "accuracy",
+        rep = binary_report(stored(scored, "scores")).select(F.lit(name).alias("model"), "accuracy",
                                            F.col("precision_1").alias("precision"), F.col("recall_1").alias("recall"),
                                            F.col("f1_1").alias("f1"), "roc_auc")
-        reports.append(rep.cache())
+        reports.append(stored(rep, "model-report"))
     allrep = reports[0]
     for r in reports[1:]:
         allrep = allrep.unionByName(r)
@@ -337,8 +335,8 @@ def rule_score_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     score = (F.when(F.col("delivered_flag") == 0, F.lit(0.1))
              .when(F.col("late_flag") == 1, F.lit(0.5)).otherwise(F.lit(0.9)))
     scored = feat.select("order_id", "label_high", score.alias("probability")).withColumn(
-        "prediction", (F.col("probability") > 0.5).cast("int")).persist()
-    rep = binary_report(scored)
+        "prediction", (F.col("probability") > 0.5).cast("int"))
+    rep = binary_report(stored(scored, "scores"))
     names = ["tn", "fp", "fn", "tp", "accuracy", "precision_1", "recall_1", "f1_1", "precision_0", "recall_0",
              "f1_0", "support_0", "support_1", "macro_f1", "weighted_f1", "roc_auc"]
     return long_metrics(rep, names)

@@ -39,14 +39,17 @@ def check_csv_files(spark: SparkSession, csv_dir: str) -> None:
 
 
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read one headered CSV export as text, then cast each named column to its fixed type.
+    """Read a headered CSV export as text, then cast each named column to its fixed type.
+
+    ``path`` is a file, or a folder of files with the same header. Quoted line breaks keep a file from being
+    split, so a task reads a whole file; large tables should come as many files.
 
     Records are split on LF only, so a CRLF inside a quoted field keeps its exact bytes. In
     a file with CRLF line ends the last column then carries the record's CR, which is cut
     off again (the header row shows whether the file uses CRLF).
     """
     raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-           .option("encoding", "UTF-8").option("lineSep", "\n").csv(path))
+           .option("encoding", "UTF-8").option("lineSep", "\n").option("enforceSchema", False).csv(path))
     crlf = bool(raw.columns) and raw.columns[-1].endswith("\r")
     last = raw.columns[-1] if raw.columns else None
     present = {c.lstrip("\ufeff").rstrip("\r"): c for c in raw.columns}

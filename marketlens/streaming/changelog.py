@@ -15,8 +15,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+#: Keeps the state of a stream on the executors' disks instead of in their memory.
+DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+
+
 def write_changes(updates: DataFrame, out_path: str, checkpoint: str, query_name: str | None = None) -> None:
-    """Run ``updates`` (a streaming aggregation) until its source is drained, appending changes."""
+    """Run ``updates`` (a streaming aggregation) until its source is drained, appending changes.
+
+    A checkpoint keeps the kind of state store that it was begun with.
+    """
 
     def sink(batch: DataFrame, epoch: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/_epoch={epoch}")
@@ -25,8 +33,16 @@ def write_changes(updates: DataFrame, out_path: str, checkpoint: str, query_name
               .option("checkpointLocation", checkpoint).trigger(availableNow=True))
     if query_name:
         writer = writer.queryName(query_name)
-    q = writer.start()
-    q.awaitTermination()
+    spark = updates.sparkSession
+    before = spark.conf.get(STATE_SETTING, None)
+    spark.conf.set(STATE_SETTING, DISK_STATE)
+    try:
+        writer.start().awaitTermination()
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_SETTING)
+        else:
+            spark.conf.set(STATE_SETTING, before)
 
 
 def _snapshot_root(out_path: str) -> str:

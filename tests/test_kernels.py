@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -259,3 +260,18 @@ def test_dashboard_and_delivered_late_rates_differ(spark):
     undelivered = fact.where(F.col("order_id") == "o3").first()
     assert undelivered["delivered_flag"] == 0 and undelivered["late_flag"] == 0
     assert undelivered["lead_time_days"] is None and undelivered["late_days_only"] is None
+
+
+def test_silhouette_over_many_blocks_matches_all_pairs(spark):
+    rng = np.random.default_rng(3)
+    x = np.concatenate([rng.normal(0, 1, (40, 2)), rng.normal(4, 1, (30, 2)), [[9.0, 9.0]]])
+    label = np.array([0] * 40 + [1] * 30 + [2])
+    d = np.sqrt(((x[:, None] - x[None]) ** 2).sum(2))
+    want = []
+    for i, own in enumerate(label):
+        mates = (label == own) & (np.arange(len(x)) != i)
+        a, b = d[i, mates].mean() if mates.any() else 0, min(d[i, label == c].mean() for c in set(label) - {own})
+        want.append((b - a) / max(a, b) if mates.any() else 0.0)
+    df = spark.createDataFrame([(str(i), *map(float, p), int(c)) for i, (p, c) in enumerate(zip(x, label))], "id string, x double, y double, c int")
+    got = silhouette_exact(df, "id", ["x", "y"], ["c"], block_rows=10).first()["silhouette"]
+    assert abs(got - np.mean(want)) < 1e-9

@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from marketlens.operators.filters import clean_missing
 from marketlens.operators.rollups import line_summary
 from marketlens.sources.csv_ingest import check_csv_files, ingest_csv, read_csv_table
 from marketlens.sources.tables import TABLE_NAMES
@@ -60,3 +61,19 @@ def test_line_summary_ties_and_first_seller(spark):
     r = line_summary(lines).first()
     assert r["top"]["order_item_id"] == 1 and r["first_seller_id"] == "s1"
     assert r["n_items"] == 3 and r["total_price"] == 110.0 and r["max_item_price"] == 50.0
+
+
+def test_a_table_may_come_as_many_files(spark, tmp_path):
+    folder = tmp_path / "shop_orders.csv"
+    folder.mkdir()
+    for i in range(3):
+        _write(folder / f"part-{i}.csv", f'customer_id,order_id\n" c,{i}",o{i}\n')
+    rows = read_csv_table(spark, str(folder), "shop_orders").orderBy("order_id").collect()
+    assert [(r["order_id"], r["customer_id"]) for r in rows] == [(f"o{i}", f" c,{i}") for i in range(3)]
+
+
+def test_clean_missing_drops_and_fills(spark):
+    rows = spark.createDataFrame(
+        [(1, float("nan"), "a"), (2, float("inf"), None), (None, 3.0, "b"), (4, 5.0, None)], "k int, x double, s string")
+    out = clean_missing(rows, drop=["k"], fill={"s": "none"}).orderBy("k").collect()
+    assert [tuple(r) for r in out] == [(1, None, "a"), (2, None, "none"), (4, 5.0, "none")]
