@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.hashing import mix
-from marketlens.llm.tables import BLANKS, keep_rows, read, row_key, stored
+from marketlens.llm.tables import BLANKS, keep_rows, read, row_key
+from marketlens.session import stored
 
 SHARD_DIGESTS = 4096
 INDEX_SCHEMA = "shard long, level_sizes array<long>, bits binary, digests binary, winners binary"

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from marketlens.llm.blocks import SLICE_KEYS, block_bytes, in_order, is_repeated, repeated_keys, text_blocks
 from marketlens.llm.components import connected_components
 from marketlens.llm.hashing import hash_words, mix, shingle_sets
-from marketlens.llm.tables import keep_rows, read, stored
+from marketlens.llm.tables import keep_rows, read
+from marketlens.session import stored
 
 SHINGLE = 5
 #: Least similarity in percent.

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.session import new_output_dir
-
 #: One or more white-space characters of ASCII; everything else belongs to words.
 BLANKS = r"[\x20\x09-\x0D]+"
 
@@ -15,16 +13,6 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder in the shared work folder and read it back.
-
-    Cuts the lineage: later jobs read the files, also after executors were lost.
-    """
-    path = new_output_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
     """A hash of id and text, which tells rows apart even where ids are null or repeated."""
     return F.xxhash64(F.col(id_col).cast("long"), F.coalesce(F.col(text_col), F.lit("")))
