@@ -3,7 +3,8 @@
 Windows as long as an item are compared with it: first by 64-bit SimHash fingerprints over five-word shingles,
 then exactly. Fingerprints are cut into one block more than the radius has bits, so two fingerprints
 within the radius agree on a block, and looking up the blocks finds all of them. What is within
-the radius is verified by weighted Jaccard similarity.
+the radius is verified by weighted Jaccard similarity. A text shorter than an item is a single window, and
+is compared with the items that share a shingle with it exactly, without fingerprints.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ FOUND_SCHEMA = "id long, item_id long, similarity double, first_word long, n_wor
 
 @dataclass
 class Items:
-    """Benchmark items: shingle sets end to end, weights, and fingerprints by number of shingles."""
+    """Benchmark items: shingle sets end to end, weights, and the items that hold each known shingle."""
 
     ids: np.ndarray
     shingles: np.ndarray
@@ -39,6 +40,8 @@ class Items:
     offset: np.ndarray
     known: np.ndarray
     known_weight: np.ndarray
+    holders: np.ndarray
+    holder_offset: np.ndarray
     filter: np.ndarray
 
 
@@ -58,7 +61,9 @@ def prepare_items(ids: list[int], texts: list[str]) -> Items:
     known_weight = 1 + np.log(len(ids) / np.maximum(count, 1))
     bits = np.zeros(1 << 20, bool)
     bits[(known & np.uint64((1 << 20) - 1)).astype(np.int64)] = True
-    return Items(np.array(ids, np.int64), shingles, known_weight[which] if len(known) else np.zeros(0), offset, known, known_weight, bits)
+    holders = np.repeat(np.arange(len(ids)), np.diff(offset))[np.argsort(which, kind="stable")]
+    holder_offset = np.concatenate([[0], np.cumsum(count)])
+    return Items(np.array(ids, np.int64), shingles, known_weight[which] if len(known) else np.zeros(0), offset, known, known_weight, holders, holder_offset, bits)
 
 
 def _weights(items: Items, hashes: np.ndarray) -> np.ndarray:
@@ -124,6 +129,7 @@ def find_items(texts: pa.Array, items: Items, similarity: float = SIMILARITY, ra
     best: dict[tuple[int, int], tuple[float, int, int]] = {}
     for part in _parts(here, text):
         _match_region(part, hashes, text, items, sizes, similarity, radius, best)
+    _match_whole(np.unique(text[hit]), hashes, text, items, sizes, similarity, best)
     return [(row, int(items.ids[i]), s, int(full[a] - words.first[row]), n + SHINGLE - 1 if counts[row] >= SHINGLE else int(counts[row])) for (row, i), (s, a, n) in sorted(best.items())]
 
 
@@ -163,9 +169,28 @@ def _match_region(here, hashes, text, items, sizes, similarity, radius, best) ->
                 best[key] = (float(found), int(here[a]), size)
 
 
+def _match_whole(rows, hashes, text, items, sizes, similarity, best) -> None:
+    """Compare each of the texts ``rows`` as one window with the items that are longer than it."""
+    begin, end = np.searchsorted(text, rows, "left"), np.searchsorted(text, rows, "right")
+    item_weight = np.add.reduceat(np.append(items.weights, 0.0), items.offset[:-1]) * (sizes > 0)
+    for row, a, b in zip(rows.tolist(), begin.tolist(), end.tolist(), strict=True):
+        if b - a >= sizes.max():
+            continue
+        window = np.unique(hashes[a:b])
+        place = np.minimum(np.searchsorted(items.known, window), len(items.known) - 1)
+        place = place[items.known[place] == window]
+        holders = [items.holders[items.holder_offset[k] : items.holder_offset[k + 1]] for k in place.tolist()]
+        which, at = np.unique(np.concatenate(holders), return_inverse=True)
+        shared = np.bincount(at, np.repeat(items.known_weight[place], [len(h) for h in holders]))
+        found = shared / (item_weight[which] + _weights(items, window).sum() - shared)
+        for k in np.flatnonzero((found >= similarity) & (sizes[which] > b - a)).tolist():
+            best[row, int(which[k])] = (float(found[k]), a, b - a)
+
+
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, item_id, similarity, first_word, n_words``: the most similar window for each document row and item that match.
 
+    Windows are as long as the item; a document shorter than the item is one window.
     Upper and lower case of A to Z are the same. Texts of fewer than five words are one shingle. Null
     and empty texts and items match nothing; null ids stay null; repeated rows give repeated results.
     Items are held in memory, ``ITEMS_PER_PASS`` at a time, with a pass over the documents for each part.

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tests.llm import brute
@@ -157,6 +158,15 @@ def test_benchmark_items(spark, rows):
     assert all(similar(sets[a], sets[b]) for a, b in pairs)
 
 
+def test_document_that_is_an_item_without_a_word():
+    item = [f"word{i}" for i in range(40)]
+    items = decontaminate.prepare_items([7, 8], [" ".join(item), " ".join(f"other{i}" for i in range(30))])
+    texts = [item[:-1], item[1:], item[:2] + item[3:], item[:20], ["new"] * 3]
+    found = decontaminate.find_items(pa.array([" ".join(t) for t in texts]), items)
+    assert [(row, i, first, n) for row, i, _, first, n in found] == [(0, 7, 0, 39), (1, 7, 0, 39), (2, 7, 0, 39)]
+    assert [s for _, _, s, *_ in found] == pytest.approx([35 / 36, 35 / 36, 33 / 38])
+
+
 def test_secrets_in_invented_texts(spark):
     """All credentials here are made up for the test."""
     texts = [
