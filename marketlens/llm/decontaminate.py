@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.hashing import hash_words, mix, shingle_sets, utf8_bytes, window_hashes, window_starts
+from marketlens.llm.hashing import Words, hash_words, mix, shingle_sets, utf8_bytes, window_hashes, window_starts
 from marketlens.llm.tables import read
 
 SHINGLE = 5
@@ -32,12 +32,17 @@ FOUND_SCHEMA = "id long, item_id long, similarity double, first_word long, n_wor
 
 @dataclass
 class Items:
-    """Benchmark items: shingle sets end to end, weights, and the items that hold each known shingle."""
+    """Benchmark items: shingle sets end to end, weights, and the items that hold each known shingle.
+
+    ``lengths`` and ``prints`` count a shingle as often as an item repeats it, as windows do.
+    """
 
     ids: np.ndarray
     shingles: np.ndarray
     weights: np.ndarray
     offset: np.ndarray
+    lengths: np.ndarray
+    prints: np.ndarray
     known: np.ndarray
     known_weight: np.ndarray
     holders: np.ndarray
@@ -56,14 +61,34 @@ def _fingerprints(sums: np.ndarray) -> np.ndarray:
 
 def prepare_items(ids: list[int], texts: list[str]) -> Items:
     """Weigh each shingle by its rarity among the items: one plus the logarithm of items over items that have it."""
-    shingles, offset = shingle_sets(hash_words(*utf8_bytes(pa.array(texts, pa.string())), lower=True), SHINGLE)
+    words = hash_words(*utf8_bytes(pa.array(texts, pa.string())), lower=True)
+    shingles, offset = shingle_sets(words, SHINGLE)
     known, which, count = np.unique(shingles, return_inverse=True, return_counts=True)
     known_weight = 1 + np.log(len(ids) / np.maximum(count, 1))
     bits = np.zeros(1 << 20, bool)
     bits[(known & np.uint64((1 << 20) - 1)).astype(np.int64)] = True
     holders = np.repeat(np.arange(len(ids)), np.diff(offset))[np.argsort(which, kind="stable")]
     holder_offset = np.concatenate([[0], np.cumsum(count)])
-    return Items(np.array(ids, np.int64), shingles, known_weight[which] if len(known) else np.zeros(0), offset, known, known_weight, holders, holder_offset, bits)
+    hashes, text, _ = _places(words)
+    first = np.searchsorted(text, np.arange(len(ids) + 1))
+    weight = known_weight[np.searchsorted(known, hashes)]
+    sums = [(_bits(hashes[a:b]) * weight[a:b, None]).sum(0) for a, b in zip(first, first[1:], strict=False)]
+    prints = _fingerprints(np.array(sums).reshape(-1, 64))
+    return Items(np.array(ids, np.int64), shingles, known_weight[which], offset, np.diff(first), prints, known, known_weight, holders, holder_offset, bits)
+
+
+def _places(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every shingle in order, repeats included: its hash, its text and its first word. A text shorter than a shingle is one."""
+    counts = words.counts()
+    full = np.flatnonzero(window_starts(words, SHINGLE))
+    hashes, text = window_hashes(words, SHINGLE)[full], np.repeat(np.arange(len(counts)), counts)[full]
+    short = np.flatnonzero((counts > 0) & (counts < SHINGLE))
+    if len(short):
+        sets, offset = shingle_sets(words, SHINGLE)
+        hashes, text, full = np.concatenate([hashes, sets[offset[short]]]), np.concatenate([text, short]), np.concatenate([full, words.first[short]])
+        order = np.argsort(text, kind="stable")
+        hashes, text, full = hashes[order], text[order], full[order]
+    return hashes, text, full
 
 
 def _weights(items: Items, hashes: np.ndarray) -> np.ndarray:
@@ -108,28 +133,18 @@ def find_items(texts: pa.Array, items: Items, similarity: float = SIMILARITY, ra
     raw, at = utf8_bytes(texts)
     words = hash_words(raw, at, lower=True)
     counts = words.counts()
-    owner = np.repeat(np.arange(len(counts)), counts)
-    full = np.flatnonzero(window_starts(words, SHINGLE))
-    hashes, text = window_hashes(words, SHINGLE)[full], owner[full]
     if not len(items.known):
         return []
-    # A text shorter than a shingle is compared whole.
-    short = np.flatnonzero((counts > 0) & (counts < SHINGLE))
-    if len(short):
-        sets, offset = shingle_sets(words, SHINGLE)
-        hashes, text, full = np.concatenate([hashes, sets[offset[short]]]), np.concatenate([text, short]), np.concatenate([full, words.first[short]])
-        order = np.argsort(text, kind="stable")
-        hashes, text, full = hashes[order], text[order], full[order]
+    hashes, text, full = _places(words)
     # Windows without any shingle of an item can't be similar to one.
     hit = items.filter[(hashes & np.uint64((1 << 20) - 1)).astype(np.int64)]
     maybe = np.flatnonzero(hit)
     hit[maybe] = items.known[np.minimum(np.searchsorted(items.known, hashes[maybe]), len(items.known) - 1)] == hashes[maybe]
-    sizes = np.diff(items.offset)
-    here = _regions(hit, text, int(sizes.max()))
+    here = _regions(hit, text, int(items.lengths.max()))
     best: dict[tuple[int, int], tuple[float, int, int]] = {}
     for part in _parts(here, text):
-        _match_region(part, hashes, text, items, sizes, similarity, radius, best)
-    _match_whole(np.unique(text[hit]), hashes, text, items, sizes, similarity, best)
+        _match_region(part, hashes, text, items, similarity, radius, best)
+    _match_whole(np.unique(text[hit]), hashes, text, items, similarity, best)
     return [(row, int(items.ids[i]), s, int(full[a] - words.first[row]), n + SHINGLE - 1 if counts[row] >= SHINGLE else int(counts[row])) for (row, i), (s, a, n) in sorted(best.items())]
 
 
@@ -144,21 +159,20 @@ def _parts(here: np.ndarray, text: np.ndarray, most: int = 1 << 15) -> Iterator[
         a = b
 
 
-def _match_region(here, hashes, text, items, sizes, similarity, radius, best) -> None:
+def _match_region(here, hashes, text, items, similarity, radius, best) -> None:
     own, row = hashes[here], text[here]
     weight = _weights(items, own)
     sums = np.zeros((len(here) + 1, 64), np.float32)
     np.cumsum(_bits(own) * weight[:, None].astype(np.float32), axis=0, out=sums[1:])
     # Places that follow each other in one text have the same run number.
     run = np.cumsum(np.concatenate([[0], (np.diff(here) > 1) | (np.diff(row) > 0)]))
-    for size in np.unique(sizes[sizes > 0]).tolist():
+    for size in np.unique(items.lengths[items.lengths > 0]).tolist():
         start = np.arange(len(here) - size + 1)
         start = start[run[start] == run[start + size - 1]] if len(start) else start
         if not len(start):
             continue
-        which = np.flatnonzero(sizes == size)
-        prints = _fingerprints(np.stack([(_bits(items.shingles[items.offset[i] : items.offset[i + 1]]) * items.weights[items.offset[i] : items.offset[i + 1], None]).sum(0) for i in which]))
-        left, right = near_fingerprints(_fingerprints(sums[start + size] - sums[start]), prints, radius)
+        which = np.flatnonzero(items.lengths == size)
+        left, right = near_fingerprints(_fingerprints(sums[start + size] - sums[start]), items.prints[which], radius)
         for a, i in zip(start[left].tolist(), which[right].tolist(), strict=True):
             window, first = np.unique(own[a : a + size], return_index=True)
             item = slice(items.offset[i], items.offset[i + 1])
@@ -169,12 +183,12 @@ def _match_region(here, hashes, text, items, sizes, similarity, radius, best) ->
                 best[key] = (float(found), int(here[a]), size)
 
 
-def _match_whole(rows, hashes, text, items, sizes, similarity, best) -> None:
+def _match_whole(rows, hashes, text, items, similarity, best) -> None:
     """Compare each of the texts ``rows`` as one window with the items that are longer than it."""
     begin, end = np.searchsorted(text, rows, "left"), np.searchsorted(text, rows, "right")
-    item_weight = np.add.reduceat(np.append(items.weights, 0.0), items.offset[:-1]) * (sizes > 0)
+    item_weight = np.add.reduceat(np.append(items.weights, 0.0), items.offset[:-1]) * (items.lengths > 0)
     for row, a, b in zip(rows.tolist(), begin.tolist(), end.tolist(), strict=True):
-        if b - a >= sizes.max():
+        if b - a >= items.lengths.max():
             continue
         window = np.unique(hashes[a:b])
         place = np.minimum(np.searchsorted(items.known, window), len(items.known) - 1)
@@ -183,7 +197,7 @@ def _match_whole(rows, hashes, text, items, sizes, similarity, best) -> None:
         which, at = np.unique(np.concatenate(holders), return_inverse=True)
         shared = np.bincount(at, np.repeat(items.known_weight[place], [len(h) for h in holders]))
         found = shared / (item_weight[which] + _weights(items, window).sum() - shared)
-        for k in np.flatnonzero((found >= similarity) & (sizes[which] > b - a)).tolist():
+        for k in np.flatnonzero((found >= similarity) & (items.lengths[which] > b - a)).tolist():
             best[row, int(which[k])] = (float(found[k]), a, b - a)
 
 

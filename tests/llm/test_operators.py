@@ -167,6 +167,14 @@ def test_document_that_is_an_item_without_a_word():
     assert [s for _, _, s, *_ in found] == pytest.approx([35 / 36, 35 / 36, 33 / 38])
 
 
+def test_item_that_repeats_a_phrase():
+    phrase = " ".join(f"again{i}" for i in range(20))
+    item = " ".join(f"{phrase} word{k} " + " ".join(f"part{k}x{i}" for i in range(4)) for k in range(4))
+    filler = lambda name: " ".join(f"{name}{i}" for i in range(150))
+    found = decontaminate.find_items(pa.array([item, f"{filler('before')} {item} {filler('after')}"]), decontaminate.prepare_items([7], [item]))
+    assert found == [(0, 7, 1.0, 0, 100), (1, 7, 1.0, 150, 100)]
+
+
 def test_secrets_in_invented_texts(spark):
     """All credentials here are made up for the test."""
     texts = [
