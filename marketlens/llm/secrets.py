@@ -29,8 +29,17 @@ FAST_HEX = re.compile(r"[0-9a-f]{24,}")
 GUESS = "guess"
 KINDS = [*SHAPES, GUESS]
 
-#: A value after a credential's name, or between user name and host of an address.
-CONTEXT = re.compile(r"""(?:(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[_-]?key|credentials?|private[_-]?key|auth(?:orization)?)["']?[\x20\t]*[:=][\x20\t]*["']?|://[^\s:/@]{1,64}:)([^\s"'<>,;@]{8,})""", re.I | re.A)
+#: A value after a credential's name: up to its closing quote or, without one, to white space. Or the value between user name and
+#: host of an address, which ends at the last @ before the host; a port isn't one.
+CONTEXT = re.compile(
+    r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[_-]?key|credentials?|private[_-]?key|auth(?:orization)?)["']?[\x20\t]*[:=][\x20\t]*"""
+    r"""(?:"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'|["']?+(\S{8,}))"""
+    r"""|://[^\s:/@]{1,64}:(?!\d{1,5}[/?\#])((?:(?!://)\S){8,}?)@(?=[^\s@/]*(?:[\s/]|$))""",
+    re.I | re.A,
+)
+LEAST_LENGTH = 8
+#: Marks that may follow an unquoted value without belonging to it.
+CLOSING = ".,;:)]}>\"'"
 #: Bits of guessing from which a value counts as a secret: about 10^12 guesses.
 SECRET_BITS = 40.0
 
@@ -103,8 +112,10 @@ def find_spans(text: str) -> list[tuple[int, int, str]]:
                 spans.append((m.start(), m.end(), kind))
     known = {end for _, end, _ in spans}
     for m in CONTEXT.finditer(text):
-        if m.end(1) not in known and guess_bits(m[1]) >= SECRET_BITS:
-            spans.append((m.start(1), m.end(1), GUESS))
+        (start, end), value = m.span(m.lastindex), m[m.lastindex]
+        inner = end if text[start - 1] in "\"'" and text[end : end + 1] == text[start - 1] else start + len(value.rstrip(CLOSING))
+        if len(value) >= LEAST_LENGTH and known.isdisjoint(range(inner, end + 1)) and guess_bits(value) >= SECRET_BITS:
+            spans.append((start, end, GUESS))
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 

@@ -190,6 +190,20 @@ def test_secrets_in_invented_texts(spark):
     assert spans[5] == [("guess", 5, 22)]
 
 
+def test_credentials_with_any_character():
+    """All credentials here are made up for the test."""
+    guessed = lambda text: [text[a:b] for a, b, kind in secrets.find_spans(text) if kind == "guess"]
+    value = "Xk9@vT2!qLm7#zR4w"
+    assert guessed(f'password = "{value}" end') == [value]
+    assert guessed(f"pwd: {value} end") == [value]
+    assert guessed("secret='Q;x,7 <v>\"T2!q@Lm' end") == ['Q;x,7 <v>"T2!q@Lm']
+    assert guessed(f"see db://user:{value}@host.example/a@b") == [value]
+    assert guessed("see db://user:Xk/9vT2!qLm7zR@host.example") == ["Xk/9vT2!qLm7zR"]
+    assert guessed("http://example.com:8080/docs/index.html http://example.com:8080/docs/@someone") == []
+    assert guessed('token: "abc", name: "somebody else", secret=token: abc') == []
+    assert guessed("token=0f1e2d3c4b5a69788796a5b4, end") == []
+
+
 def test_guess_cost_prefers_patterns():
     assert secrets.guess_bits("") == 0
     assert secrets.guess_bits("aaaaaaaaaaaa") < 12
