@@ -23,8 +23,8 @@ WORD = re.compile(r"[^\W\d_]+")
 #: So many graded texts are used for fitting at most, those whose ids have the smallest hashes.
 MAX_GRADED = 12_000
 TERMS = 256
-#: A term must be in one of so many graded texts, and in 5 at least; rarer ones are mostly names and copies.
-ONE_TEXT_OF = 500
+#: A term must be in so many graded texts, however many there are, so that terms of less common languages count too.
+LEAST_TEXTS = 5
 #: Least gain in log-likelihood from a term; about one of a million unrelated terms reaches it.
 LEAST_GAIN = 12.0
 
@@ -102,7 +102,7 @@ def fit_severity(graded: DataFrame, terms: int = TERMS) -> SeverityModel | None:
 
     gain = part(bad, have * toxic / n) + part(have - bad, have * (n - toxic) / n) + part(toxic - bad, (n - have) * toxic / n) + part(n - toxic - have + bad, (n - have) * (n - toxic) / n)
     counts = words.select("grade", F.explode("words").alias("term")).where("term <> ''").groupBy("term").agg(F.count("*").alias("n"), F.sum((F.col("grade") > 0).cast("long")).alias("toxic"))
-    chosen = [r["term"] for r in counts.where((have >= max(5, n // ONE_TEXT_OF)) & (gain >= LEAST_GAIN)).orderBy(gain.desc(), "term").limit(terms).collect()]
+    chosen = [r["term"] for r in counts.where((have >= LEAST_TEXTS) & (gain >= LEAST_GAIN)).orderBy(gain.desc(), "term").limit(terms).collect()]
     if not chosen:
         return None
     place = {t: i for i, t in enumerate(chosen)}

@@ -29,6 +29,14 @@ def test_severity_on_held_out_texts(spark):
     assert toxicity.drop_toxic(held_out, model).count() == sum(not r["toxic"] for r in found.values())
 
 
+def test_rare_toxic_term_among_many_texts(spark):
+    """The made-up word rarebad stands for a toxic term of a language with few texts."""
+    rows = [("good day" if i % 10 else "good badword", int(i % 10 == 0)) for i in range(6000)] + [("good rarebad", 1)] * 8
+    model = toxicity.fit_severity(spark.createDataFrame(rows, "text string, grade int"))
+    assert model.at_least("a rarebad day")[0] > model.at_least("a day")[0]
+    assert "rarebad" in model.weights
+
+
 def test_no_labels_means_no_severity(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
