@@ -135,14 +135,16 @@ class Preprocessor:
         """Names of the expanded vector's entries: numerics, then ``feature=level`` per slot."""
         names = list(self.numeric)
         for c in self.categorical:
-            by_slot: dict[int, list[str]] = {}
-            for r in self.slots[c].collect():
-                by_slot.setdefault(r["slot"], []).append(r["level"])
-            for i in range(self.widths[c]):
-                levels = by_slot.get(i, [])
-                names.append(f"{c}={levels[0]}" if len(levels) == 1 else f"{c}=infrequent")
+            # At most one row per slot, however many levels share one.
+            slots = self.slots[c].groupBy("slot").agg(F.count(F.lit(1)).alias("n"), F.min("level").alias("level")).collect()
+            by_slot = {r["slot"]: r["level"] if r["n"] == 1 else "infrequent" for r in slots}
+            names += [f"{c}={by_slot.get(i, 'infrequent')}" for i in range(self.widths[c])]
         return names
 
+    def level_widths(self) -> list[int]:
+        """How many one-hot entries each categorical has at the end of the vector."""
+        return [self.widths[c] for c in self.categorical]
+
     def save(self, path: str) -> None:
         """Write the fitted values to a new folder."""
         spark = next(iter(self.slots.values())).sparkSession

@@ -45,7 +45,8 @@ def binary_report(pred: DataFrame, label: str = "label_high", prediction: str =
     return out.withColumn("roc_auc", auc.scalar())
 
 
-def long_metrics(report: DataFrame, names: list[str]) -> DataFrame:
-    """Turn a one-row report into (metric, value) rows."""
-    return report.select(F.explode(F.array(*[F.struct(F.lit(n).alias("metric"), F.col(n).cast("double").alias("value"))
-                                             for n in names])).alias("m")).select("m.metric", "m.value")
+def long_metrics(report: DataFrame, names: list[str], *kept: str) -> DataFrame:
+    """Turn a report into (metric, value) rows, each with the columns ``kept``."""
+    return report.select(*kept, F.explode(F.array(*[
+        F.struct(F.lit(n).alias("metric"), F.col(n).cast("double").alias("value")) for n in names])).alias("m")
+    ).select(*kept, "m.metric", "m.value")

@@ -7,20 +7,21 @@ for predicting reviews before delivery.
 
 from __future__ import annotations
 
-import random
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.ml.classification import (
-    GBTClassifier,
     LogisticRegression,
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.expressions import nan_to_null
+from marketlens.operators.boosting import BoostedTrees
 from marketlens.operators.features import (
     CATEGORICAL_FEATURES,
     NUMERIC_FEATURES,
@@ -32,7 +33,8 @@ from marketlens.operators.features import (
 )
 from marketlens.operators.metrics import binary_report, long_metrics
 from marketlens.operators.picks import latest_review_labels
-from marketlens.operators.sampling import hash_ranks
+from marketlens.operators.random_trees import RandomTrees
+from marketlens.operators.sampling import about, hash_ranks
 from marketlens.session import ensure_checkpoint_dir, new_output_dir, stored
 from marketlens.sources.tables import read_tables
 
@@ -103,8 +105,7 @@ def export_features(feat: DataFrame, path: str, n: int = 10_000) -> DataFrame:
 def export_review_features(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Write the first 10,000 model rows by order id as one CSV file and read it back."""
     path = out_path or new_output_dir(spark, "review_features_csv")
-    back = export_features(review_feature_table(spark, data_dir), path)
-    return back.select("order_id", "label_high", "late_flag", "cust_seller_distance_km", "category_en")
+    return export_features(review_feature_table(spark, data_dir), path)
 
 
 def split_train_test(feat: DataFrame, test_share: float = 0.2, seed: int = SEED) -> DataFrame:
@@ -150,79 +151,24 @@ def review_preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     return data.select("order_id", "label_high", "split", vector_to_array("features").alias("features"))
 
 
+#: Boosting set-ups, each of 600 rounds at rate 0.05.
+BOOSTERS = {
+    "leaves_31": BoostedTrees(max_leaves=31, max_depth=64, leaf_penalty=0.0),
+    "depth_6": BoostedTrees(max_depth=6),
+    "depth_6_l2_3": BoostedTrees(max_depth=6, leaf_penalty=3.0, row_share=1.0, feature_share=1.0),
+}
+
 MODELS = {
     "random_forest": lambda: RandomForestClassifier(
         numTrees=300, maxDepth=30, seed=SEED, labelCol="label_high", featuresCol="features",
         featureSubsetStrategy="sqrt", maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10),
-    "extra_trees": lambda: RandomSplitForest(),
+    "extra_trees": lambda: RandomTrees(trees=400, seed=SEED),
     "logistic_regression": None,
-    "boosted_trees": lambda: boosted_trees("depth6_sampled"),
-}
-
-class RandomSplitForest:
-    """Trees without bootstrap whose numeric features can only be split at randomly drawn points.
-
-    The trees are fitted in groups. Each group draws its own points for every numeric feature,
-    evenly between the feature's least and greatest training value, and sees only between which
-    of them a value lies. The score is the mean over all trees.
-    """
-
-    def __init__(self, trees: int = 400, groups: int = 4, points: int = 24, seed: int = SEED):
-        self.trees, self.groups, self.points, self.seed = trees, groups, points, seed
-        self.parts: list[tuple[list[list[float]], RandomForestClassificationModel]] = []
-
-    @staticmethod
-    def _cut(df: DataFrame, cuts: list[list[float]]) -> DataFrame:
-        """Add ``cut_features``: numeric features become the number of drawn points below them."""
-        numeric = F.transform(
-            F.arrays_zip(F.slice("_values", 1, len(cuts)).alias("value"), F.lit(cuts).alias("cuts")),
-            lambda x: F.size(F.filter(x["cuts"], lambda c: c < x["value"])).cast("double"))
-        levels = F.slice("_values", len(cuts) + 1, F.size("_values") - len(cuts))
-        return df.withColumn("_values", vector_to_array("features")).withColumn(
-            "cut_features", array_to_vector(F.concat(numeric, levels))).drop("_values")
-
-    def fit(self, train: DataFrame) -> RandomSplitForest:
-        values = vector_to_array("features")
-        numeric = range(len(NUMERIC_FEATURES))
-        ends = train.agg(*[f(values[i]) for i in numeric for f in (F.min, F.max)]).first()
-
-        def grow(group: int):
-            draw = random.Random(self.seed + group)
-            cuts = [sorted(draw.uniform(ends[2 * i], ends[2 * i + 1]) for _ in range(self.points)) for i in numeric]
-            forest = RandomForestClassifier(
-                numTrees=self.trees // self.groups, maxDepth=30, seed=self.seed + group, labelCol="label_high",
-                featuresCol="cut_features", bootstrap=False, featureSubsetStrategy="sqrt", maxBins=self.points + 1,
-                maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10)
-            return cuts, forest.fit(self._cut(train, cuts))
-
-        # Groups are independent; side by side they fill the cores that the short jobs of one leave idle.
-        with ThreadPoolExecutor(self.groups) as pool:
-            self.parts = list(pool.map(grow, range(self.groups)))
-        return self
-
-    def transform(self, df: DataFrame) -> DataFrame:
-        """Add ``probability``, as MLlib's classifiers do."""
-        names = [f"_part{i}" for i in range(len(self.parts))]
-        for name, (cuts, model) in zip(names, self.parts, strict=True):
-            model.setProbabilityCol(name).setRawPredictionCol("").setPredictionCol("")
-            df = model.transform(self._cut(df, cuts)).drop("cut_features")
-        high = sum(vector_to_array(name)[1] for name in names) / len(names)
-        return df.withColumn("probability", array_to_vector(F.array(1 - high, high))).drop(*names)
-
-
-# Boosting presets: 600 rounds at rate 0.05 each. MLlib grows level-wise trees, so a
-# 31-leaf budget becomes depth 5, and there is no leaf-L2 setting.
-BOOSTING_PRESETS = {
-    "leaves31_sampled": {"maxDepth": 5, "subsamplingRate": 0.8, "featureSubsetStrategy": "0.8"},
-    "depth6_sampled": {"maxDepth": 6, "subsamplingRate": 0.8, "featureSubsetStrategy": "0.8"},
-    "depth6": {"maxDepth": 6, "subsamplingRate": 1.0, "featureSubsetStrategy": "all"},
+    "boosted_trees": lambda: BOOSTERS["depth_6"],
 }
-
-
-def boosted_trees(preset: str = "depth6_sampled", rounds: int = 600, rate: float = 0.05) -> GBTClassifier:
-    """Gradient-boosted trees with one of the presets above."""
-    return GBTClassifier(maxIter=rounds, stepSize=rate, seed=SEED, labelCol="label_high", featuresCol="features",
-                         checkpointInterval=25, **BOOSTING_PRESETS[preset])
+#: Trees grown to the end have about as many nodes as rows, and the driver holds them all; so a random forest
+#: is fitted on about so many labelled rows at most.
+FOREST_ROWS = 200_000
 
 
 def _logistic(n_train: int) -> LogisticRegression:
@@ -231,23 +177,30 @@ def _logistic(n_train: int) -> LogisticRegression:
                               standardization=False, labelCol="label_high", featuresCol="features", tol=1e-8)
 
 
+def _scored(fitted, test: DataFrame) -> DataFrame:
+    scored = fitted.transform(test).select(
+        "order_id", "label_high", vector_to_array("probability")[1].alias("probability"))
+    return scored.withColumn("prediction", (F.col("probability") >= 0.5).cast("int"))
+
+
 def fit_and_score(spark: SparkSession, data_dir: str, model: str, rows_per_partition: int = 250_000,
                   split: DataFrame | None = None, prepared: tuple | None = None):
     """Fit one model on the training rows and score the test rows; ``prepared`` is the result of ``_prepared``."""
     data, pre = prepared or _prepared(spark, data_dir, scale=(model == "logistic_regression"), split=split)
-    train = data.where(F.col("split") == "train")
-    test = data.where(F.col("split") == "test")
+    train, test = data.where(F.col("split") == "train"), data.where(F.col("split") == "test")
+    est = MODELS[model]() if MODELS[model] else None
+    if isinstance(est, BoostedTrees | RandomTrees):
+        fitted = est.fit(train, pre.level_widths())
+        return _scored(fitted, test), fitted, pre
+    if model == "random_forest":
+        train = about(train, FOREST_ROWS, "order_id", SEED)
     n_train = train.count()
     # Iterative trainers run one or more jobs per round; partitions sized by rows keep
     # every task busy at scale without paying per-task overhead on small inputs.
     train = train.repartition(max(1, -(-n_train // rows_per_partition))).persist()
-    est = _logistic(n_train) if model == "logistic_regression" else MODELS[model]()
-    fitted = est.fit(train)
+    fitted = (est or _logistic(n_train)).fit(train)
     train.unpersist()
-    scored = fitted.transform(test).select(
-        "order_id", "label_high", vector_to_array("probability")[1].alias("probability"))
-    scored = scored.withColumn("prediction", (F.col("probability") >= 0.5).cast("int"))
-    return scored, fitted, pre
+    return _scored(fitted, test), fitted, pre
 
 
 def review_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,7 +209,7 @@ def review_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_extra_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bootstrap-free forest of 400 trees with random split points; scores of the held-out orders."""
+    """400 extremely randomised trees without bootstrap; scores of the held-out orders."""
     return fit_and_score(spark, data_dir, "extra_trees")[0]
 
 
@@ -270,30 +223,55 @@ def review_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_and_score(spark, data_dir, "boosted_trees")[0]
 
 
+REPORT_METRICS = ["tn", "fp", "fn", "tp", "accuracy", "precision_1", "recall_1", "f1_1", "precision_0", "recall_0",
+                  "f1_0", "support_0", "support_1", "macro_f1", "weighted_f1", "roc_auc"]
 COMPARED_MODELS = ("random_forest", "extra_trees", "logistic_regression", "boosted_trees")
 
 
-def review_model_comparison(spark: SparkSession, data_dir: str, models=COMPARED_MODELS) -> DataFrame:
-    """Fit each model on the same split and rank by F1, ROC AUC and accuracy on the test rows."""
-    reports = []
+def _ranked(scores: dict[str, DataFrame], name: str) -> DataFrame:
+    """A report for each entry of ``scores`` in column ``name``, ranked by F1, then ROC AUC, accuracy and name."""
+    reports = [stored(binary_report(s).select(F.lit(n).alias(name), "*"), "model-report") for n, s in scores.items()]
+    order = [F.col("f1_1").desc(), F.col("roc_auc").desc(), F.col("accuracy").desc(), F.col(name).asc()]
+    # One row per model.
+    return reduce(DataFrame.unionByName, reports).withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+CLASS_1 = "precision_1 AS precision", "recall_1 AS recall", "f1_1 AS f1"
+
+
+def _compared(spark: SparkSession, data_dir: str, models: Sequence[str]) -> DataFrame:
     split = _split(spark, data_dir)
     scaled = {name: name == "logistic_regression" for name in models}
     prepared = {scale: _prepared(spark, data_dir, scale, split) for scale in set(scaled.values())}
+
+    def scores(name: str) -> DataFrame:
+        return stored(fit_and_score(spark, data_dir, name, prepared=prepared[scaled[name]])[0], "scores")
+
     # The fits are independent and each leaves cores idle between its many short jobs, so they run side by side.
     with ThreadPoolExecutor(len(models)) as pool:
-        fits = pool.map(lambda name: fit_and_score(spark, data_dir, name, prepared=prepared[scaled[name]])[0], models)
-        results = dict(zip(models, fits))
-    for name, scored in results.items():
-        rep = binary_report(stored(scored, "scores")).select(F.lit(name).alias("model"), "accuracy",
-                                           F.col("precision_1").alias("precision"), F.col("recall_1").alias("recall"),
-                                           F.col("f1_1").alias("f1"), "roc_auc")
-        reports.append(stored(rep, "model-report"))
-    allrep = reports[0]
-    for r in reports[1:]:
-        allrep = allrep.unionByName(r)
-    order = [F.col("f1").desc(), F.col("roc_auc").desc(), F.col("accuracy").desc(), F.col("model").asc()]
-    # One row per model.
-    return allrep.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+        return _ranked(dict(zip(models, pool.map(scores, models), strict=True)), "model")
+
+
+def review_model_comparison(spark: SparkSession, data_dir: str, models: Sequence[str] = COMPARED_MODELS) -> DataFrame:
+    """Fit each model on the same split and rank by F1, ROC AUC and accuracy on the test rows."""
+    return _compared(spark, data_dir, models).selectExpr("model", "accuracy", *CLASS_1, "roc_auc", "rank")
+
+
+def review_winner_report(spark: SparkSession, data_dir: str, models: Sequence[str] = COMPARED_MODELS) -> DataFrame:
+    """Every metric of the model that ranks first: what it gets right and wrong in each class."""
+    best = _compared(spark, data_dir, models).where("rank = 1")
+    metrics = long_metrics(best, REPORT_METRICS, "model")
+    return metrics.select("model", "metric", "value")
+
+
+def review_booster_comparison(spark: SparkSession, data_dir: str, setups: dict[str, BoostedTrees] = BOOSTERS) -> DataFrame:
+    """Fit boosted trees with a limit on leaves, on depth, and with a stronger penalty on one split, and rank them."""
+    data, pre = _prepared(spark, data_dir)
+    train, test = data.where(F.col("split") == "train"), data.where(F.col("split") == "test")
+    with ThreadPoolExecutor(len(setups)) as pool:
+        scores = pool.map(lambda s: stored(_scored(s.fit(train, pre.level_widths()), test), "scores"), setups.values())
+        ranked = _ranked(dict(zip(setups, scores, strict=True)), "setup")
+    return ranked.selectExpr("setup", "tn", "fp", "fn", "tp", "accuracy", *CLASS_1, "roc_auc", "rank")
 
 
 def score_every_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -337,9 +315,7 @@ def rule_score_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = feat.select("order_id", "label_high", score.alias("probability")).withColumn(
         "prediction", (F.col("probability") > 0.5).cast("int"))
     rep = binary_report(stored(scored, "scores"))
-    names = ["tn", "fp", "fn", "tp", "accuracy", "precision_1", "recall_1", "f1_1", "precision_0", "recall_0",
-             "f1_0", "support_0", "support_1", "macro_f1", "weighted_f1", "roc_auc"]
-    return long_metrics(rep, names)
+    return long_metrics(rep, REPORT_METRICS)
 
 
 # The review-model feature table in plain SQL (DuckDB dialect); tests compare with it.
