@@ -155,6 +155,12 @@ def order_review_rows(fact: DataFrame, reviews: DataFrame, policy: str = "all")
     return fact.join(reviews.select("order_id", "review_score"), "order_id", "left")
 
 
+def review_weights(fact: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Each order once, with ``weight``: how many of ``order_review_rows`` are its own."""
+    counts = reviews.groupBy("order_id").agg(F.count(F.lit(1)).alias("weight"))
+    return fact.join(counts, "order_id", "left").withColumn("weight", F.coalesce("weight", F.lit(1)))
+
+
 def delivered_orders(fact: DataFrame, require: tuple[str, ...] = ()) -> DataFrame:
     """Orders with a delivery time and a purchase time, and non-null ``require`` columns."""
     cond = F.col("order_delivered_customer_date").isNotNull() & F.col("order_purchase_timestamp").isNotNull()

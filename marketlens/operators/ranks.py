@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.session import stored
+
 _GROUP = "_rank_group"
 
 
@@ -70,37 +72,37 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     The quantile at ``p`` sits at 0-based position ``p * (n - 1)`` of the sorted non-null
     values, as in NumPy's default. Returns the group columns, ``n`` and one column per name.
     """
-    return quantiles_from_counts(value_counts(df, group_cols, value_col), group_cols, value_col, probs, names, n_buckets)
+    counts = stored(value_counts(df, group_cols, value_col), "value-counts")
+    return quantiles_from_counts(counts, group_cols, value_col, probs, names, n_buckets)
 
 
 def quantiles_from_counts(counts: DataFrame, group_cols: Sequence[str], value_col: str,
                           probs: Sequence[float], names: Sequence[str], n_buckets: int = 64) -> DataFrame:
-    """``exact_quantiles`` over a table of distinct values with their counts ``_n``."""
-    groups = ["_quantile_group"]
-    counts = counts.withColumn("_quantile_group", group_key(group_cols))
-    named = counts.groupBy("_quantile_group", *group_cols).agg(F.sum("_n").alias("n"))
-    cum = cumulative_below(counts, groups, value_col, ["_n"], n_buckets)
-    sizes = counts.groupBy(*groups).agg(F.sum("_n").alias("n"))
-    targets = sizes.select(
-        *groups, "n",
-        F.explode(F.array(*[F.struct(F.lit(i).alias("qi"), F.lit(float(p)).alias("p")) for i, p in enumerate(probs)])
-                  ).alias("t"),
-    ).select(*groups, "n", "t.qi", (F.col("t.p") * (F.col("n") - 1)).alias("pos"))
-    targets = targets.withColumns({"lo": F.floor("pos").cast("long"), "hi": F.ceil("pos").cast("long")})
-    ends = targets.select(*[F.col(g).alias(f"_e_{g}") for g in groups], "qi", "pos", "lo",
-                          F.explode(F.array("lo", "hi")).alias("r")).distinct()
-    cond = [F.col(g) == F.col(f"_e_{g}") for g in groups] + [
-        F.col("_n_below") <= F.col("r"), F.col("r") < F.col("_n_below") + F.col("_n")]
-    hits = cum.join(F.broadcast(ends), cond, "inner").select(
-        *[F.col(f"_e_{g}").alias(g) for g in groups], "qi", "pos", "lo", "r", F.col(value_col).alias("v"))
-    q = hits.groupBy(*groups, "qi").agg(
-        F.first("pos").alias("pos"), F.first("lo").alias("lo"),
-        F.max(F.when(F.col("r") == F.col("lo"), F.col("v"))).alias("v_lo"),
-        F.max(F.when(F.col("r") != F.col("lo"), F.col("v"))).alias("v_hi"),
-    ).withColumn("q", F.col("v_lo") + (F.col("pos") - F.col("lo")) * (F.coalesce("v_hi", "v_lo") - F.col("v_lo")))
-    wide = q.groupBy(*groups).agg(*[F.max(F.when(F.col("qi") == i, F.col("q"))).alias(name)
-                                    for i, name in enumerate(names)])
-    return named.join(wide, groups, "inner").select(*group_cols, "n", *names)
+    """``exact_quantiles`` over a table of distinct values with their counts ``_n``.
+
+    Values are counted per range first. Only the ranges in which a quantile lies, at most two for each, are sorted.
+    """
+    keyed = counts.withColumn(_GROUP, group_key(group_cols))
+    shares = [i / n_buckets for i in range(1, n_buckets)]
+    # One row per group.
+    cuts = F.broadcast(keyed.groupBy(_GROUP).agg(
+        F.percentile_approx(value_col, shares, 20 * n_buckets).alias("_cuts"), F.sum("_n").alias("n")))
+    v = F.col(value_col)
+    ranged = keyed.join(cuts, _GROUP).withColumn("_bucket", F.size(F.filter("_cuts", lambda c: c < v))).drop("_cuts")
+    places = [F.lit(float(p)) * (F.col("n") - 1) for p in probs]
+    ends = [(F.floor(place), F.ceil(place)) for place in places]
+    earlier = Window.partitionBy(_GROUP).orderBy("_bucket")
+    totals = ranged.groupBy(_GROUP, "n", "_bucket").agg(F.sum("_n").alias("_size")).withColumn(
+        "_before", F.sum("_size").over(earlier) - F.col("_size"))
+    wanted = F.exists(F.array(*[r for pair in ends for r in pair]), lambda r: (r >= F.col("_before")) & (r < F.col("_before") + F.col("_size")))
+    hit = F.broadcast(totals.where(wanted).select(_GROUP, "_bucket", "_before"))
+    within = Window.partitionBy(_GROUP, "_bucket").orderBy(value_col)
+    first = F.col("_before") + F.sum("_n").over(within) - F.col("_n")
+    placed = ranged.join(hit, [_GROUP, "_bucket"]).withColumn("_first", first)
+    at = lambda r: F.max(F.when((F.col("_first") <= r) & (r < F.col("_first") + F.col("_n")), v))
+    found = placed.groupBy(_GROUP, *group_cols, "n").agg(*[at(r).alias(f"_{side}{i}") for i, pair in enumerate(ends) for side, r in zip(("lo", "hi"), pair)])
+    between = [F.col(f"_lo{i}") + (place - F.floor(place)) * (F.col(f"_hi{i}") - F.col(f"_lo{i}")) for i, place in enumerate(places)]
+    return found.select(*group_cols, "n", *[q.alias(name) for q, name in zip(between, names, strict=True)])
 
 
 def rank_sum_stats(df: DataFrame, value_col: str, label_col: str) -> DataFrame:

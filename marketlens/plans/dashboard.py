@@ -10,10 +10,10 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators.fact import FACT_COLUMNS, ORDER_FACT_SQL, order_fact, order_review_rows
+from marketlens.operators.fact import FACT_COLUMNS, ORDER_FACT_SQL, order_fact, order_review_rows, review_weights
 from marketlens.operators.filters import filter_domains as _filter_domains
 from marketlens.operators.filters import filter_rows
 from marketlens.operators.ranks import quantiles_from_counts, value_counts
@@ -24,9 +24,10 @@ from marketlens.sources.tables import read_tables
 def dashboard_rows(spark: SparkSession, data_dir: str, start: dt.date | str | None = None,
                    end: dt.date | str | None = None, states: Sequence[str] = (),
                    categories: Sequence[str] = (), fact_path: str | None = None,
-                   columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
+                   columns: Sequence[str] = FACT_COLUMNS, weighted: bool = False) -> DataFrame:
     """The filtered review-level rows every dashboard figure is computed from.
 
+    With ``weighted`` each order comes once, and ``weight`` tells how many rows it stands for.
     A report names the ``columns`` of the order fact that it uses, so that only the
     joins behind them and behind the filters are built.
     With ``fact_path`` the order fact written by ``build_order_fact`` is read instead of
@@ -42,16 +43,23 @@ def dashboard_rows(spark: SparkSession, data_dir: str, start: dt.date | str | No
         used |= ({"purchase_month"} if start or end else set()) | ({"customer_state"} if states else set())
         used |= {"category_en"} if categories else set()
         fact = order_fact(t, [c for c in FACT_COLUMNS if c in used])
-    return filter_rows(order_review_rows(fact, t.reviews), start, end, states, categories)
+    rows = review_weights(fact, t.reviews) if weighted else order_review_rows(fact, t.reviews)
+    return filter_rows(rows, start, end, states, categories)
 
 
-def headline_kpis(rows: DataFrame) -> DataFrame:
-    """Distinct orders, late share of rows, mean lead time and mean distance, as one row."""
-    return rows.agg(
-        F.count_distinct("order_id").alias("orders"),
-        F.avg(F.col("late_flag").cast("double")).alias("late_rate"),
-        F.avg("lead_time_days").alias("avg_lead_time_days"),
-        F.avg("distance_km").alias("avg_distance_km"),
+def weighted_mean(value: str) -> Column:
+    """Mean of ``value`` over the rows that the orders stand for; nulls don't count."""
+    v = F.col(value).cast("double")
+    return F.try_divide(F.sum(v * F.col("weight")), F.sum(F.when(v.isNotNull(), F.col("weight"))))
+
+
+def headline_kpis(orders: DataFrame) -> DataFrame:
+    """Orders, late share of rows, mean lead time and mean distance, as one row, from weighted orders."""
+    return orders.agg(
+        F.count("order_id").alias("orders"),
+        weighted_mean("late_flag").alias("late_rate"),
+        weighted_mean("lead_time_days").alias("avg_lead_time_days"),
+        weighted_mean("distance_km").alias("avg_distance_km"),
     )
 
 
@@ -59,7 +67,7 @@ def dashboard_headline_kpis(spark: SparkSession, data_dir: str, start=None, end=
                             categories=(), fact_path=None) -> DataFrame:
     """Distinct orders, late share of rows, mean lead time and mean distance of the filtered rows."""
     return headline_kpis(dashboard_rows(spark, data_dir, start, end, states, categories, fact_path,
-        columns=("late_flag", "lead_time_days", "distance_km")))
+        columns=("late_flag", "lead_time_days", "distance_km"), weighted=True))
 
 
 def kpi_labels(kpis: DataFrame) -> DataFrame:
@@ -87,19 +95,17 @@ def dashboard_kpi_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi_labels(dashboard_headline_kpis(spark, data_dir))
 
 
-def monthly_trend(rows: DataFrame) -> DataFrame:
-    """Distinct orders and late share of rows per purchase month."""
-    return rows.where(F.col("purchase_month").isNotNull()).groupBy("purchase_month").agg(
-        F.count_distinct("order_id").alias("orders"),
-        F.avg(F.col("late_flag").cast("double")).alias("late_rate"),
-    )
+def monthly_trend(orders: DataFrame) -> DataFrame:
+    """Orders and late share of rows per purchase month, from weighted orders."""
+    return orders.where(F.col("purchase_month").isNotNull()).groupBy("purchase_month").agg(
+        F.count("order_id").alias("orders"), weighted_mean("late_flag").alias("late_rate"))
 
 
 def dashboard_monthly_trend(spark: SparkSession, data_dir: str, start=None, end=None, states=(),
                             categories=(), fact_path=None) -> DataFrame:
     """Distinct orders and late share of rows per purchase month."""
     return monthly_trend(dashboard_rows(spark, data_dir, start, end, states, categories, fact_path,
-        columns=("purchase_month", "late_flag")))
+        columns=("purchase_month", "late_flag"), weighted=True))
 
 
 def approx_monthly_trend(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -186,15 +192,14 @@ def box_stats(rows: DataFrame, measures: Sequence[str] = BOX_MEASURES) -> DataFr
     # Distinct values with counts: computed once, used by the quartiles and the whiskers.
     counts = stored(value_counts(long, keys, "value"), "value-counts")
     quart = quantiles_from_counts(counts, keys, "value", [0.25, 0.5, 0.75], ["q1", "median", "q3"])
-    fences = quart.select(*keys, (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("lo_fence"),
-                          (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("hi_fence"))
-    ext = counts.join(F.broadcast(fences), keys, "inner").groupBy(*keys).agg(
-        F.min(F.when(F.col("value") >= F.col("lo_fence"), F.col("value"))).alias("lower_whisker"),
-        F.max(F.when(F.col("value") <= F.col("hi_fence"), F.col("value"))).alias("upper_whisker"),
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    # One row of quartiles per group.
+    return counts.join(F.broadcast(quart), keys).groupBy(*keys, *quart.columns[2:]).agg(
+        F.min(F.when(F.col("value") >= F.col("q1") - reach, F.col("value"))).alias("lower_whisker"),
+        F.max(F.when(F.col("value") <= F.col("q3") + reach, F.col("value"))).alias("upper_whisker"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
-    )
-    return quart.join(ext, keys, "inner").select(
+    ).select(
         "measure", F.col("late_flag").cast("int").alias("late_flag"), F.col("n").cast("long").alias("n"),
         "q1", "median", "q3", "lower_whisker", "upper_whisker", "min", "max")
 

@@ -34,7 +34,7 @@ from marketlens.operators.features import (
 from marketlens.operators.metrics import binary_report, long_metrics
 from marketlens.operators.picks import latest_review_labels
 from marketlens.operators.random_trees import RandomTrees
-from marketlens.operators.sampling import about, hash_ranks
+from marketlens.operators.sampling import about, first_by_hash
 from marketlens.session import ensure_checkpoint_dir, new_output_dir, stored
 from marketlens.sources.tables import read_tables
 
@@ -110,13 +110,9 @@ def export_review_features(spark: SparkSession, data_dir: str, out_path: str | N
 
 def split_train_test(feat: DataFrame, test_share: float = 0.2, seed: int = SEED) -> DataFrame:
     """Seeded stratified split: each label class puts ``round(test_share * c)`` of its orders in test."""
-    ranked = hash_ranks(feat, ["label_high"], "order_id", seed)
-    sizes = feat.groupBy("label_high").agg(F.count(F.lit(1)).alias("_c"))
-    # One row per label class.
-    ranked = ranked.join(F.broadcast(sizes), "label_high", "inner")
-    is_test = F.col("_rank") < F.bround(F.col("_c") * test_share, 0)
-    return ranked.withColumn("split", F.when(is_test, F.lit("test")).otherwise(F.lit("train"))).drop(
-        "_rank", "_u", "_c")
+    dealt = first_by_hash(feat, ["label_high"], "order_id", seed, F.bround(F.col("stratum_rows") * test_share, 0))
+    return dealt.withColumn("split", F.when(F.col("chosen"), F.lit("test")).otherwise(F.lit("train"))).drop(
+        "chosen", "stratum_rows")
 
 
 def labelled_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -254,7 +254,7 @@ def test_dashboard_and_delivered_late_rates_differ(spark):
         "order_id string, order_purchase_timestamp timestamp_ntz, order_estimated_delivery_date timestamp_ntz, "
         "order_delivered_customer_date timestamp_ntz")
     fact = with_delivery_measures(orders).withColumn("distance_km", F.lit(None).cast("double"))
-    assert abs(headline_kpis(fact).first()["late_rate"] - 1 / 3) < 1e-12
+    assert abs(headline_kpis(fact.withColumn("weight", F.lit(1))).first()["late_rate"] - 1 / 3) < 1e-12
     d = delivered_orders(fact)
     assert d.agg(F.avg("late_flag")).first()[0] == 0.5
     undelivered = fact.where(F.col("order_id") == "o3").first()

@@ -1,6 +1,8 @@
 """CSV loading edge cases and the one-pass line summary, on files and rows built here."""
 
+import csv
 import datetime as dt
+import random
 
 import pytest
 
@@ -77,3 +79,23 @@ def test_clean_missing_drops_and_fills(spark):
         [(1, float("nan"), "a"), (2, float("inf"), None), (None, 3.0, "b"), (4, 5.0, None)], "k int, x double, s string")
     out = clean_missing(rows, drop=["k"], fill={"s": "none"}).orderBy("k").collect()
     assert [tuple(r) for r in out] == [(1, None, "a"), (2, None, "none"), (4, 5.0, "none")]
+
+
+def test_one_file_is_read_by_many_tasks_with_unchanged_values(spark, tmp_path):
+    """Made-up messages with line breaks, quotes and commas, some longer than a byte range."""
+    rng = random.Random(4)
+    parts = ["\n", '"', ",", "a", "é", " ", "\r\n", "b" * 50, "\n\n"]
+    rows = [(f"r{i}", "".join(rng.choices(parts, k=rng.choice([0, 3, 12, 60]))), f"o{i}") for i in range(300)]
+    path = tmp_path / "reviews.csv"
+    with open(path, "w", encoding="utf-8", newline="") as out:
+        writer = csv.writer(out, lineterminator="\n")
+        writer.writerow(["review_id", "review_comment_message", "order_id"])
+        writer.writerows(rows)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        assert spark.read.text(str(path)).rdd.getNumPartitions() > 20
+        found = read_csv_table(spark, str(path), "order_reviews").select("review_id", "review_comment_message", "order_id").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(map(tuple, found)) == sorted((a, b or None, c) for a, b, c in rows)
