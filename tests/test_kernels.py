@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens.functions.expressions import haversine_km, late_flag, recency_days
-from marketlens.operators.clustering import silhouette_exact
+from marketlens.operators.clustering import kmeans, silhouette_exact
 from marketlens.operators.filters import filter_rows
 from marketlens.operators.picks import latest_review_labels, top_item_per_order
 from marketlens.operators.ranks import exact_quantiles, roc_auc
@@ -147,7 +147,7 @@ def test_months_left_by_their_last_order_are_emptied(spark, tmp_path):
 def test_silhouette_exact_small(spark):
     df = spark.createDataFrame([("p0", 0.0, 0), ("p1", 1.0, 0), ("p2", 4.0, 1), ("p3", 5.0, 1)],
                                "id string, x double, c int")
-    r = silhouette_exact(df, "id", ["x"], ["c"], block_rows=2).first()
+    r = silhouette_exact(df, ["x"], ["c"], block_rows=2).first()
     assert abs(r["silhouette"] - 0.746032) < 1e-6
 
 
@@ -207,7 +207,7 @@ def test_sampled_silhouette_equals_exact_when_sample_holds_all(spark):
 
     rows = [(f"p{i}", float(v), c) for i, (v, c) in enumerate([(0, 0), (1, 0), (1.5, 0), (4, 1), (5, 1), (9, 2)])]
     df = spark.createDataFrame(rows, "id string, x double, c int")
-    exact = silhouette_exact(df, "id", ["x"], ["c"], block_rows=2).first()["silhouette"]
+    exact = silhouette_exact(df, ["x"], ["c"], block_rows=2).first()["silhouette"]
     approx = silhouette_sampled(df, "id", ["x"], "c", per_cluster=100).first()["silhouette"]
     assert abs(exact - approx) < 1e-12
 
@@ -273,5 +273,28 @@ def test_silhouette_over_many_blocks_matches_all_pairs(spark):
         a, b = d[i, mates].mean() if mates.any() else 0, min(d[i, label == c].mean() for c in set(label) - {own})
         want.append((b - a) / max(a, b) if mates.any() else 0.0)
     df = spark.createDataFrame([(str(i), *map(float, p), int(c)) for i, (p, c) in enumerate(zip(x, label))], "id string, x double, y double, c int")
-    got = silhouette_exact(df, "id", ["x", "y"], ["c"], block_rows=10).first()["silhouette"]
+    got = silhouette_exact(df, ["x", "y"], ["c"], block_rows=10).first()["silhouette"]
     assert abs(got - np.mean(want)) < 1e-9
+
+
+def test_copies_count_in_the_silhouette_and_in_the_centres(spark):
+    rows = [(0.0, 0)] * 3 + [(1.0, 0)] * 2 + [(4.0, 1), (5.0, 1), (5.0, 1), (9.0, 2)]
+    x, label = np.array([r[0] for r in rows]), np.array([r[1] for r in rows])
+    d = np.abs(x[:, None] - x)
+    want = []
+    for i, own in enumerate(label):
+        mates = (label == own) & (np.arange(len(x)) != i)
+        a, b = d[i, mates].mean() if mates.any() else 0, min(d[i, label == c].mean() for c in {0, 1, 2} - {own})
+        want.append((b - a) / max(a, b) if mates.any() else 0.0)
+    df = spark.createDataFrame(rows, "x double, c int")
+    assert abs(silhouette_exact(df, ["x"], ["c"]).first()["silhouette"] - np.mean(want)) < 1e-12
+    assert sorted(kmeans(df, ["x"], [2, 3])[3].ravel()) == [0.4, round(14 / 3, 12), 9.0]
+
+
+def test_kmeans_finds_separate_groups_for_every_k(spark):
+    rng = np.random.default_rng(1)
+    middles = np.array([[0, 0], [10, 0], [0, 10], [10, 10]])
+    x = np.vstack([m + rng.normal(0, 0.5, (50, 2)) for m in middles])
+    found = kmeans(spark.createDataFrame(x.tolist(), "x double, y double"), ["x", "y"], [1, 4], n_starts=5)
+    assert np.allclose(found[1], x.mean(0))
+    assert np.allclose(sorted(map(tuple, found[4])), sorted(tuple(x[i:i + 50].mean(0)) for i in range(0, 200, 50)))
