@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.fact import ORDER_FACT_SQL, delivered_orders, order_fact
 from marketlens.operators.significance import chi2_two_columns, direction, holm, rate_vs_pooled
+from marketlens.session import stored
 from marketlens.sources.tables import read_tables
 
 
@@ -121,12 +122,18 @@ def growth_city_posthoc(spark: SparkSession, data_dir: str, k: int = 10, min_n:
     return city_posthoc(supported_cells(dc, min_n), growth_cities(quarter_sales(dc), k))
 
 
-def mekko(dc: DataFrame, cities: DataFrame) -> DataFrame:
-    """Sales shares and mosaic coordinates of categories within the chosen cities."""
-    chosen = dc.join(F.broadcast(cities.select("customer_city")), "customer_city", "left_semi")
+def sales_cells(dc: DataFrame) -> DataFrame:
+    """Delivered orders added up by city, purchase quarter and category."""
+    return dc.groupBy("customer_city", "purchase_quarter", "category_en").agg(
+        F.sum("price").alias("price"), F.count(F.lit(1)).alias("n_orders"), F.sum("late_flag").alias("late_orders"))
+
+
+def mekko(sales: DataFrame, cities: DataFrame) -> DataFrame:
+    """Sales shares and mosaic coordinates of categories within the chosen cities, from ``sales_cells``."""
+    chosen = sales.join(F.broadcast(cities.select("customer_city")), "customer_city", "left_semi")
     cells = chosen.groupBy("customer_city", "category_en").agg(
-        F.sum("price").alias("total_sales"), F.count(F.lit(1)).alias("n_orders"),
-        F.sum("late_flag").cast("long").alias("late_orders"))
+        F.sum("price").alias("total_sales"), F.sum("n_orders").alias("n_orders"),
+        F.sum("late_orders").cast("long").alias("late_orders"))
     by_city = Window.partitionBy("customer_city")
     # The chosen cities are a bounded list, so whole-frame windows here see at most
     # (cities x categories) rows.
@@ -152,8 +159,8 @@ def mekko(dc: DataFrame, cities: DataFrame) -> DataFrame:
 
 def city_sales_mekko(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Sales shares and mosaic layout of categories in the ten fastest-growing cities, with late rates."""
-    dc = delivered_city_rows(spark, data_dir)
-    return mekko(dc, growth_cities(quarter_sales(dc), k))
+    sales = stored(sales_cells(delivered_city_rows(spark, data_dir)), "city-sales")
+    return mekko(sales, growth_cities(quarter_sales(sales), k))
 
 
 # The exact city reports in plain SQL (DuckDB dialect); tests compare with these.

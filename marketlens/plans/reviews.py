@@ -20,7 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.expressions import nan_to_null
+from marketlens.functions.expressions import delivered_flag, late_flag, nan_to_null
 from marketlens.operators.boosting import BoostedTrees
 from marketlens.operators.features import (
     CATEGORICAL_FEATURES,
@@ -305,10 +305,12 @@ def review_feature_importance(spark: SparkSession, data_dir: str, top_n: int = 2
 
 def rule_score_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate a fixed delivery-based score (0.9 on time, 0.5 late, 0.1 undelivered) against the labels."""
-    feat = review_feature_table(spark, data_dir)
-    score = (F.when(F.col("delivered_flag") == 0, F.lit(0.1))
-             .when(F.col("late_flag") == 1, F.lit(0.5)).otherwise(F.lit(0.9)))
-    scored = feat.select("order_id", "label_high", score.alias("probability")).withColumn(
+    t = read_tables(spark, data_dir)
+    delivered, estimated = "order_delivered_customer_date", "order_estimated_delivery_date"
+    labels = latest_review_labels(t.reviews).select("order_id", "label_high")
+    score = (F.when(delivered_flag(delivered) == 0, F.lit(0.1))
+             .when(late_flag(delivered, estimated) == 1, F.lit(0.5)).otherwise(F.lit(0.9)))
+    scored = t.orders.join(labels, "order_id").select("order_id", "label_high", score.alias("probability")).withColumn(
         "prediction", (F.col("probability") > 0.5).cast("int"))
     rep = binary_report(stored(scored, "scores"))
     return long_metrics(rep, REPORT_METRICS)

@@ -11,10 +11,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
 #: Keeps the state of a stream on the executors' disks instead of in their memory.
 DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -45,59 +44,13 @@ def write_changes(updates: DataFrame, out_path: str, checkpoint: str, query_name
             spark.conf.set(STATE_SETTING, before)
 
 
-def _snapshot_root(out_path: str) -> str:
-    return f"{out_path.rstrip('/')}_snapshots"
-
-
-def _latest_snapshot(spark: SparkSession, out_path: str) -> int | None:
-    """Epoch covered by the newest complete snapshot, if any."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(_snapshot_root(out_path))
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return None
-    best = None
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            epoch = int(name[len("upto="):])
-            best = epoch if best is None else max(best, epoch)
-    return best
-
-
-def _newest_per_key(spark: SparkSession, out_path: str, key_cols: Sequence[str], schema: str,
-                    upto: int | None = None) -> DataFrame:
-    full = f"{schema}, _epoch BIGINT"
-    changes = spark.read.schema(full).parquet(out_path)
-    if upto is not None:
-        changes = changes.where(F.col("_epoch") <= upto)
-    snap = _latest_snapshot(spark, out_path)
-    if snap is not None:
-        # The epoch filter prunes the change log's partitions.
-        base = spark.read.schema(schema).parquet(f"{_snapshot_root(out_path)}/upto={snap}").withColumn(
-            "_epoch", F.lit(snap).cast("bigint"))
-        changes = base.unionByName(changes.where(F.col("_epoch") > snap))
-    newest = Window.partitionBy(*key_cols).orderBy(F.col("_epoch").desc())
-    return changes.withColumn("_rn", F.row_number().over(newest)).where(F.col("_rn") == 1).drop("_rn", "_epoch")
-
-
 def read_current(spark: SparkSession, out_path: str, key_cols: Sequence[str], schema: str) -> DataFrame:
-    """The newest row per key: the newest snapshot plus the epochs written after it."""
-    return _newest_per_key(spark, out_path, key_cols, schema)
-
-
-def compact_changes(spark: SparkSession, out_path: str, key_cols: Sequence[str], schema: str) -> int | None:
-    """Write the current rows as a snapshot covering every epoch written so far.
-
-    Later reads start from the snapshot instead of the whole change log. Nothing is
-    deleted; a snapshot is used only once it is complete. Returns the covered epoch.
-    """
-    upto = spark.read.schema(f"{schema}, _epoch BIGINT").parquet(out_path).agg(F.max("_epoch")).first()[0]
-    if upto is None:
-        return None
-    current = _newest_per_key(spark, out_path, key_cols, schema, upto)
-    current.write.mode("overwrite").parquet(f"{_snapshot_root(out_path)}/upto={upto}")
-    return upto
+    """The row of the newest epoch for each key."""
+    changes = spark.read.schema(f"{schema}, _epoch BIGINT").parquet(out_path)
+    columns = [c for c in changes.columns if c != "_epoch"]
+    values = F.struct(*[c for c in columns if c not in key_cols])
+    newest = changes.groupBy(*key_cols).agg(F.max_by(values, "_epoch").alias("_newest"))
+    return newest.select(*key_cols, "_newest.*").select(*columns)
 
 
 def parquet_stream(spark: SparkSession, source_dir: str, schema: str, files_per_batch: int = 1) -> DataFrame:
