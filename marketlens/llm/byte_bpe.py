@@ -3,7 +3,7 @@
 Encoded texts form a monoid: two neighbours are joined by encoding again a window around
 their border. The window grows until it begins and ends where the split pattern starts a new
 match whatever stands around it; tokens outside such places cannot change. Decoding joins
-the bytes of the tokens.
+the bytes of neighbours in the same way.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from marketlens.llm.tables import read
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Texts up to so many characters are encoded in one go.
-LEAF_CHARS = 8192
+#: Parts of up to so many characters are encoded, and up to so many tokens decoded, in one go.
+LEAF_CHARS = 512
 FIRST_WINDOW = 32
 
 
@@ -70,8 +70,10 @@ class Codec:
         size = len(part.encode())
         return int(np.searchsorted(np.cumsum(self.lengths[ids[:size]]), size)) + 1 if size else 0
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
+    def decode(self, ids: np.ndarray, leaf: int = LEAF_CHARS) -> bytes:
+        if len(ids) <= leaf:
+            return b"".join(map(self.tokens.__getitem__, ids.tolist()))
+        return self.decode(ids[: len(ids) // 2], leaf) + self.decode(ids[len(ids) // 2 :], leaf)
 
 
 def _is_border(text: str, i: int) -> bool:

@@ -128,7 +128,7 @@ def deduplicate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """Which document stays of each group of equal texts: ``id, row_key, digest, keep_id, group_size``,
     a row per document.
 
-    The lower half of the id range counts as earlier documents and is indexed; the upper half is
+    The lower half of the id range counts as earlier documents and is indexed; then all digests are
     looked up. Rows are joined to their group by digest with an ordinary join, whose large
     partitions Spark splits, so a text that a third of all rows share does not land in one task.
 
@@ -140,13 +140,9 @@ def deduplicate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     low, high, rows = digests.agg(F.min("id"), F.max("id"), F.count("*")).first()
     middle = low + (high - low) // 2 if low is not None else 0
     shards = rows // SHARD_DIGESTS + 1
-    earlier, new = digests.where(F.col("id") <= middle), digests.where((F.col("id") > middle) | F.col("id").isNull())
-    index = stored(build_index(earlier, shards), "digest-index")
-    groups = (
-        group_new(new, index, shards)
-        .unionByName(earlier.groupBy("digest").agg(F.min("id").alias("keep_id"), F.count("*").alias("n")))
-        .groupBy("digest").agg(F.min("keep_id").alias("keep_id"), F.sum("n").alias("group_size"))
-    )
+    index = stored(build_index(digests.where(F.col("id") <= middle), shards), "digest-index")
+    # Every digest is looked up, those of earlier documents too: only the index knows which of them stays.
+    groups = group_new(digests.withColumn("id", F.when(F.col("id") > middle, F.col("id"))), index, shards).withColumnRenamed("n", "group_size")
     return digests.join(groups, "digest").select("id", "row_key", "digest", "keep_id", "group_size")
 
 

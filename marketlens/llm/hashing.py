@@ -3,11 +3,13 @@
 Texts are hashed straight from the UTF-8 buffer of an Arrow column, without making a
 Python string per word. Words are maximal runs of bytes other than space and the control
 characters 0x09 to 0x0D. Hashes are 64-bit polynomials over random byte codes, with the
-same seed everywhere, so that tasks agree on them.
+same seed everywhere, so that tasks agree on them. Powers modulo 2^64 cancel out for certain patterns
+of many hundred bytes, so long words get a cryptographic hash.
 """
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +26,8 @@ LOWER[ord("A") : ord("Z") + 1] += 32
 CODES = np.random.default_rng(2011).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 BASES = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 CHUNK = 1 << 16
+#: Words from so many bytes on get a cryptographic hash.
+LONG_WORD = 192
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -96,7 +100,11 @@ def _range_hashes(raw: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bo
         a, b = start[i:j] - low, end[i:j] - low
         out[i:j] = (sums[b] - sums[a]) * up[b]
         i = j
-    return mix(out + (end - start).astype(np.uint64))
+    out = mix(out + (end - start).astype(np.uint64))
+    for i in np.flatnonzero(end - start >= LONG_WORD):
+        word = raw[start[i] : end[i]]
+        out[i] = int.from_bytes(hashlib.blake2b((LOWER[word] if lower else word).tobytes(), digest_size=8).digest(), "little")
+    return out
 
 
 _POWERS: dict[int, np.ndarray] = {}

@@ -22,7 +22,6 @@ from marketlens.session import stored
 WORD = re.compile(r"[^\W\d_]+")
 #: So many graded texts are used for fitting at most, those whose ids have the smallest hashes.
 MAX_GRADED = 12_000
-TERMS = 256
 #: A term must be in so many graded texts, however many there are, so that terms of less common languages count too.
 LEAST_TEXTS = 5
 #: Least gain in log-likelihood from a term; about one of a million unrelated terms reaches it.
@@ -51,12 +50,12 @@ def severity_grade(toxic: Column, quality: Column) -> Column:
     return F.when(toxic == 0, 0).when((toxic == 1) & (quality == 0), 2).when(toxic == 1, 1)
 
 
-def fit_thresholds(x: np.ndarray, grade: np.ndarray, penalty: float = 1e-5, steps: int = 1000) -> tuple[np.ndarray, np.ndarray]:
+def fit_thresholds(text: np.ndarray, term: np.ndarray, terms: int, grade: np.ndarray, penalty: float = 1e-5, steps: int = 1000) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds by gradient ascent (Adam) on the likelihood of the grades.
 
-    Thresholds after the first are kept in order by fitting the logarithms of their distances.
+    ``text`` and ``term`` list which texts have which terms. Thresholds after the first are kept in order by fitting the logarithms of their distances.
     """
-    n, terms = x.shape
+    n = len(grade)
     cuts = max(1, int(grade.max(initial=1)))
     prior = np.clip((grade >= 1).mean(), 1e-3, 1 - 1e-3)
     p = np.zeros(terms + cuts)
@@ -64,7 +63,7 @@ def fit_thresholds(x: np.ndarray, grade: np.ndarray, penalty: float = 1e-5, step
     m, v = np.zeros_like(p), np.zeros_like(p)
     for step in range(1, steps + 1):
         thresholds = np.cumsum(np.concatenate([p[terms : terms + 1], np.exp(p[terms + 1 :])]))
-        above = _sigmoid((x @ p[:terms])[:, None] - thresholds)
+        above = _sigmoid(np.bincount(text, p[term], n)[:, None] - thresholds)
         edges = np.concatenate([np.ones((n, 1)), above, np.zeros((n, 1))], axis=1)
         rows = np.arange(n)
         upper, lower = edges[rows, grade], edges[rows, grade + 1]
@@ -75,16 +74,16 @@ def fit_thresholds(x: np.ndarray, grade: np.ndarray, penalty: float = 1e-5, step
         np.add.at(by_cut, grade[grade > 0] - 1, -d_upper[grade > 0])
         np.add.at(by_cut, grade[grade < cuts], d_lower[grade < cuts])
         tail = np.cumsum(by_cut[::-1])[::-1]
-        slope = np.concatenate([x.T @ by_score / n - penalty * p[:terms], tail[:1] / n, tail[1:] / n * np.exp(p[terms + 1 :])])
+        slope = np.concatenate([np.bincount(term, by_score[text], terms) / n - penalty * p[:terms], tail[:1] / n, tail[1:] / n * np.exp(p[terms + 1 :])])
         m, v = 0.9 * m + 0.1 * slope, 0.999 * v + 0.001 * slope**2
         p += 0.05 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
     return p[:terms], np.cumsum(np.concatenate([p[terms : terms + 1], np.exp(p[terms + 1 :])]))
 
 
-def fit_severity(graded: DataFrame, terms: int = TERMS) -> SeverityModel | None:
+def fit_severity(graded: DataFrame) -> SeverityModel | None:
     """Fit on ``text, grade``; the caller bounds the rows. None if there is only one grade.
 
-    The features are the ``terms`` words whose presence tells most about toxicity, by the
+    The features are all words whose presence tells enough about toxicity, by the
     likelihood-ratio test of each word against grade 0.
     """
     words = graded.select(
@@ -102,15 +101,14 @@ def fit_severity(graded: DataFrame, terms: int = TERMS) -> SeverityModel | None:
 
     gain = part(bad, have * toxic / n) + part(have - bad, have * (n - toxic) / n) + part(toxic - bad, (n - have) * toxic / n) + part(n - toxic - have + bad, (n - have) * (n - toxic) / n)
     counts = words.select("grade", F.explode("words").alias("term")).where("term <> ''").groupBy("term").agg(F.count("*").alias("n"), F.sum((F.col("grade") > 0).cast("long")).alias("toxic"))
-    chosen = [r["term"] for r in counts.where((have >= LEAST_TEXTS) & (gain >= LEAST_GAIN)).orderBy(gain.desc(), "term").limit(terms).collect()]
+    chosen = [r["term"] for r in counts.where((have >= LEAST_TEXTS) & (gain >= LEAST_GAIN)).orderBy(gain.desc(), "term").collect()]
     if not chosen:
         return None
     place = {t: i for i, t in enumerate(chosen)}
     rows = words.select("grade", F.array_intersect("words", F.lit(chosen)).alias("words")).orderBy("row").toPandas()
-    x = np.zeros((len(rows), len(chosen)), np.float32)
-    for i, found in enumerate(rows["words"]):
-        x[i, [place[t] for t in found]] = 1
-    weights, thresholds = fit_thresholds(x, rows["grade"].to_numpy(np.int64))
+    text = np.repeat(np.arange(len(rows)), rows["words"].map(len))
+    term = np.array([place[t] for found in rows["words"] for t in found], np.int64)
+    weights, thresholds = fit_thresholds(text, term, len(chosen), rows["grade"].to_numpy(np.int64))
     return SeverityModel(dict(zip(chosen, weights.tolist(), strict=True)), thresholds)
 
 

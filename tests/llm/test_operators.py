@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm import brute
 
 from marketlens.llm import byte_bpe, decontaminate, exact_dedup, jaccard_join, secrets, suffix_dedup, token_records, window_dedup
+from marketlens.llm.hashing import hash_words, utf8_bytes
 
 SCHEMA = "doc_id long, text string, lang string, digest string, kept string, block int"
 
@@ -236,3 +237,22 @@ def test_null_and_repeated_ids(spark):
     assert groups == [(0, 0), (0, 0), (4, 4), (4, 4), (7, 4)]
     assert exact_dedup.drop_exact_duplicates(df).count() == 3
     assert sorted(jaccard_join.drop_near_duplicates(df).collect(), key=str) == sorted([(4, line), (None, line), (None, None)], key=str)
+
+
+def test_patterned_long_words_are_told_apart():
+    """Two words whose letters follow the Thue-Morse sequence and its opposite have equal polynomials modulo 2^64."""
+    turn = [bin(i).count("1") % 2 for i in range(4096)]
+    for a, b in ("ab", "xq", "Az"):
+        for n in (128, 256, 512, 1024, 4096):
+            words = ["".join((a, b)[t ^ side] for t in turn[:n]) for side in (0, 1)]
+            for lower in (False, True):
+                assert len(set(hash_words(*utf8_bytes(pa.array([" ".join(words)])), lower).hashes)) == 2
+
+
+def test_what_stays_of_earlier_documents_comes_from_the_index(docs, rows, monkeypatch):
+    """With an index that holds nothing, no earlier document is known to stay."""
+    build = exact_dedup.build_index
+    monkeypatch.setattr(exact_dedup, "build_index", lambda digests, shards: build(digests.where("false"), shards))
+    kept = _found(exact_dedup.deduplicate(docs), "id", "keep_id")
+    middle = min(kept) + (max(kept) - min(kept)) // 2
+    assert all(keep is None or keep > middle for keep, in kept.values())
