@@ -1,6 +1,7 @@
 """Plain single-machine versions of the operators, for small inputs: lists of (id, text) rows."""
 
 import base64
+import functools
 import hashlib
 import os
 import re
@@ -142,3 +143,32 @@ def secrets(rows):
         kinds = [s[2] for s in spans]
         out[i] = (kinds.count("assign"), kinds.count("access"), kinds.count("hex"), sha(",".join(f"{k}:{a}:{b}" for a, _, k, b in sorted(spans))))
     return out
+
+
+def guess_bits(value, ranks):
+    """The cheapest of all divisions of a short value into parts."""
+    char = lambda c: np.log2(10 if c.isdigit() else 26 if c in "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ" else 33 if ord(c) < 128 else 100)
+    rows = ["`1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./", "abcdefghijklmnopqrstuvwxyz"]
+    year, month, day = r"(19|20)[0-9]{2}", r"(0[1-9]|1[0-2])", r"(0[1-9]|[12][0-9]|3[01])"
+    date = re.compile(f"{year}[-./]?{month}[-./]?{day}|{day}[-./]?{month}[-./]?({year}|[0-9]{{2}})|{year}")
+
+    @functools.cache
+    def part(text):
+        low, costs = text.lower(), [char(text)] if len(text) == 1 else [np.inf]
+        if len(text) >= 3:
+            upper = text != low
+            plain = low.translate(str.maketrans("430157$@!", "aeoistsai"))
+            costs += [1 + np.log2(ranks.get(low, np.inf) + 1) + upper, 2 + np.log2(ranks.get(plain, np.inf) + 1) + upper]
+            costs += [1 + np.log2(365 * 130)] * bool(date.fullmatch(text)) + [1 + char(text[0]) + np.log2(len(text))] * (len(set(text)) == 1)
+            steps = all(any(low[k : k + 2] in r or low[k : k + 2] in r[::-1] for r in rows) for k in range(len(low) - 1))
+            costs += [1 + np.log2(94) + np.log2(len(text))] * steps
+        return min(costs)
+
+    if not value:
+        return 0.0
+    return min(sum(part(value[a:b]) for a, b in zip(cuts, cuts[1:])) for cuts in _divisions(len(value)))
+
+
+def _divisions(n):
+    for chosen in range(1 << (n - 1)):
+        yield [0, *(k for k in range(1, n) if chosen >> (k - 1) & 1), n]

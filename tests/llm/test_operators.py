@@ -185,15 +185,16 @@ def test_secrets_in_invented_texts(spark):
     df = spark.createDataFrame(texts, "doc_id long, text string")
     found = secrets.find_secrets(df)
     spans = {r["id"]: list(zip(r["kinds"], r["starts"], r["ends"], strict=True)) for r in found.collect()}
-    for i, (n_assign, n_access, n_hex, _) in brute.secrets(texts).items():
+    for i, (n_assign, n_access, n_hex, digest) in brute.secrets(texts).items():
         kinds = [k for k, _, _ in spans[i]]
         assert [kinds.count(k) for k in ("assign", "access", "hex")] == [n_assign, n_access, n_hex]
+        assert brute.sha(",".join(f"{k}:{a}:{b}" for k, a, b in spans[i] if k != "guess")) == digest
     assert spans[5] == [("guess", 5, 22)]
 
 
 def test_credentials_with_any_character():
     """All credentials here are made up for the test."""
-    guessed = lambda text: [text[a:b] for a, b, kind in secrets.find_spans(text) if kind == "guess"]
+    guessed = lambda text: [text[a:b] for a, b, kind in secrets.find_spans(text, secrets.rank_words([])) if kind == "guess"]
     value = "Xk9@vT2!qLm7#zR4w"
     assert guessed(f'password = "{value}" end') == [value]
     assert guessed(f"pwd: {value} end") == [value]
@@ -205,12 +206,31 @@ def test_credentials_with_any_character():
     assert guessed("token=0f1e2d3c4b5a69788796a5b4, end") == []
 
 
+def test_words_of_the_corpus_are_no_secrets(spark):
+    """The credential is made up for the test."""
+    value = "vkqjzxwhtrbn"
+    texts = ["Credentials: requirements", f"Credentials: {value}", f"Credentials: {value}", "our requirements are few", "other Requirements", None, ""]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert secrets.common_words(df)[:2] == ["credentials", "requirements"] and value not in secrets.common_words(df)
+    spans = {r["id"]: list(zip(r["kinds"], r["starts"], r["ends"], strict=True)) for r in secrets.find_secrets(df).collect()}
+    assert spans == {i: [("guess", 13, 25)] if i in (1, 2) else [] for i in range(7)}
+
+
 def test_guess_cost_prefers_patterns():
-    assert secrets.guess_bits("") == 0
-    assert secrets.guess_bits("aaaaaaaaaaaa") < 12
-    assert secrets.guess_bits("qwertyuiop") < 15
-    assert secrets.guess_bits("password2019-01-02") < 25
-    assert secrets.guess_bits("kX9$vT2!qLm7") > 45
+    bits = lambda value: secrets.guess_bits(value, secrets.rank_words([]))
+    assert bits("") == 0
+    assert bits("aaaaaaaaaaaa") < 12
+    assert bits("qwertyuiop") < 15
+    assert bits("password2019-01-02") < 25
+    assert bits("kX9$vT2!qLm7") > 45
+
+
+def test_guess_cost_is_the_least_of_all_divisions():
+    rng = random.Random(6)
+    ranks = secrets.rank_words(["ardent", "sedate", "edit"])
+    for _ in range(400):
+        value = "".join(rng.choice(["aaa", "ardent", "s", "Sedate", "3dit", "ert", "rty", "2019", "0102", "-01", "ss", "9", "é", "L0ve"]) for _ in range(4))[:13]
+        assert secrets.guess_bits(value, ranks) == pytest.approx(brute.guess_bits(value, ranks))
 
 
 def test_empty_tables(empty, tmp_path):
