@@ -8,7 +8,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators.fact import translate_categories
@@ -100,6 +100,42 @@ def delivery_promise_padding(spark: SparkSession, data_dir: str) -> DataFrame:
     return promise_padding(delivered(spark, data_dir, ("category_en", "late_flag", "lateness_days", "freight_value")))
 
 
+def target_tracker(d: DataFrame, start: Column, n_categories: int = 5, weeks: int = 8, keep_percent: int = 80) -> DataFrame:
+    """Late rate per week since ``start`` in the categories that had most late orders before it.
+
+    A category is on target while its late rate since ``start`` is at most ``keep_percent`` of the one before. One
+    pass counts all weeks; everything else is computed from one row per category.
+    """
+    bought = F.col("order_purchase_timestamp")
+    week = F.when(bought < F.col("start"), 0).otherwise(F.floor(F.timestamp_diff("DAY", F.col("start"), bought) / 7) + 1)
+    rows = d.where("category_en is not null").withColumn("start", start).withColumn("week", week)
+    at = lambda w: F.col("week") == w
+    counts = rows.groupBy("category_en").agg(
+        F.count_if(at(0)).alias("base_n"), F.count_if(at(0) & (F.col("late_flag") == 1)).alias("base_late"),
+        F.array(*[F.struct(F.lit(w).alias("week"), F.count_if(at(w)).alias("n_orders"),
+                           F.count_if(at(w) & (F.col("late_flag") == 1)).alias("late_orders"))
+                  for w in range(1, weeks + 1)]).alias("weeks"))
+    worst = counts.where("base_n > 0").orderBy(F.col("base_late").desc(), F.col("base_n").desc(), "category_en").limit(n_categories)
+    until = Window.partitionBy("category_en").orderBy("week")
+    n, late = F.sum("n_orders").over(until), F.sum("late_orders").over(until)
+    return worst.select("category_en", "base_n", "base_late", F.inline("weeks")).select(
+        "category_en", "week", "n_orders", "late_orders", F.try_divide("late_orders", "n_orders").alias("late_rate"),
+        F.try_divide(late, n).alias("rate_to_date"), (F.col("base_late") / F.col("base_n")).alias("baseline_rate"),
+        (F.col("base_late") * keep_percent / (F.col("base_n") * 100)).alias("target_rate"),
+        F.when(n > 0, 100 * late * F.col("base_n") <= keep_percent * F.col("base_late") * n).alias("on_target"))
+
+
+def late_target_tracker(spark: SparkSession, data_dir: str, start: str | None = None) -> DataFrame:
+    """Do the five categories with most late orders cut their late rate by a fifth within eight weeks?
+
+    ``start`` is a time such as ``2018-03-01``; by default the eight weeks end with the latest day of purchases.
+    """
+    last_day = read_tables(spark, data_dir).orders.select(F.max("order_purchase_timestamp").cast("date"))
+    begin = F.lit(start) if start else F.date_sub(last_day.scalar(), 55)
+    d = delivered(spark, data_dir, ("category_en", "order_purchase_timestamp", "late_flag"))
+    return target_tracker(d, begin.cast("timestamp_ntz"))
+
+
 DRIVERS = ("distance_km", "freight_value", "product_weight_g")
 
 
@@ -179,3 +215,23 @@ SELECT category_en, freight_band, any_value(n_orders) AS n_orders, any_value(lat
        max(still / n_orders) AS padded_late_rate
 FROM tried WHERE 5 * still <= 4 * late_orders GROUP BY 1, 2
 """
+LATE_TARGET_TRACKER_SQL = DELIVERED_SQL + """,
+s AS (SELECT date_trunc('day', max(order_purchase_timestamp)) - INTERVAL 55 DAY AS start FROM shop_orders),
+base AS (SELECT category_en, count(*) AS bn, sum(late_flag) AS bl FROM d, s
+         WHERE order_purchase_timestamp < start AND category_en IS NOT NULL GROUP BY 1
+         ORDER BY bl DESC, bn DESC, category_en LIMIT 5),
+w AS (SELECT b.*, week, start + to_days(CAST(7 * (week - 1) AS INTEGER)) AS low, start + to_days(CAST(7 * week AS INTEGER)) AS high, start
+      FROM base b, s, range(1, 9) t(week)),
+c AS (SELECT w.*, (SELECT count(*) FROM d WHERE d.category_en = w.category_en AND order_purchase_timestamp >= low
+                   AND order_purchase_timestamp < high) AS n,
+             (SELECT coalesce(sum(late_flag), 0) FROM d WHERE d.category_en = w.category_en AND order_purchase_timestamp >= low
+              AND order_purchase_timestamp < high) AS late,
+             (SELECT count(*) FROM d WHERE d.category_en = w.category_en AND order_purchase_timestamp >= start
+              AND order_purchase_timestamp < high) AS n_to_date,
+             (SELECT sum(late_flag) FROM d WHERE d.category_en = w.category_en AND order_purchase_timestamp >= start
+              AND order_purchase_timestamp < high) AS late_to_date FROM w)
+SELECT category_en, CAST(week AS INTEGER) AS week, n AS n_orders, CAST(late AS BIGINT) AS late_orders, late / nullif(n, 0) AS late_rate,
+       late_to_date / nullif(n_to_date, 0) AS rate_to_date, bl / bn AS baseline_rate, 0.8::DOUBLE * bl / bn AS target_rate,
+       CASE WHEN n_to_date > 0 THEN 5 * late_to_date * bn <= 4 * bl * n_to_date END AS on_target
+FROM c
+"""
