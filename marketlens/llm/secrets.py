@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.tables import read
@@ -51,6 +51,7 @@ PASSWORDS = (
 #: So many words of the corpus are taken to be known to attackers; every task holds them.
 KNOWN_WORDS = 20_000
 LONGEST_WORD = 24
+RANKED_PARTS = 16
 #: White space and marks part words, and so does what follows a colon or an equals sign: a secret that is repeated doesn't become a word.
 BETWEEN_WORDS = r"""[:=]["'\s]*\S*|[^\p{L}\p{M}:=]+"""
 #: Rows of a keyboard; walks go along them in either direction.
@@ -67,10 +68,16 @@ _STEPS = {pair for row in ROWS for line in (row, row[::-1]) for pair in zip(line
 
 
 def common_words(docs: DataFrame, text_col: str = "text", most: int = KNOWN_WORDS) -> list[str]:
-    """The ``most`` words that most documents hold, commonest first, in lower case; ties in order of the words."""
+    """The ``most`` words that most documents hold, commonest first, in lower case; ties in order of the words.
+
+    Words are ranked within a few parts first, so that the driver gets the best of each part and not of every task.
+    """
     words = F.explode(F.array_distinct(F.split(F.lower(F.col(text_col)), BETWEEN_WORDS))).alias("word")
     counts = docs.select(words).where(F.length("word").between(3, LONGEST_WORD)).groupBy("word").agg(F.count("*").alias("n"))
-    return [r["word"] for r in counts.orderBy(F.col("n").desc(), "word").limit(most).collect()]
+    order = F.col("n").desc(), F.col("word")
+    part = Window.partitionBy(F.pmod(F.xxhash64("word"), F.lit(RANKED_PARTS))).orderBy(*order)
+    best = counts.withColumn("place", F.row_number().over(part)).where(F.col("place") <= most)
+    return [r["word"] for r in best.orderBy(*order).limit(most).collect()]
 
 
 def rank_words(corpus_words: list[str]) -> dict[str, int]:
