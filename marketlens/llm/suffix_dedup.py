@@ -2,9 +2,9 @@
 
 Every 50-byte window of a text is assigned to the 16 bytes in it that have the smallest hash. Equal windows
 have equal anchors, and neighbouring windows mostly share theirs, so texts fall into short
-pieces by anchor. Pieces whose anchor is nowhere else are left out. The others meet by anchor, and the
-sorted suffixes of all pieces there, with their common prefixes, show which windows are
-equal and which document has each first.
+pieces by anchor. Pieces whose anchor is nowhere else are left out. The others meet by anchor. Of these, only the parts
+whose windows have a hash that occurs again are compared: their sorted suffixes, with the common prefixes, show which
+windows are equal and which document has each first.
 """
 
 from __future__ import annotations
@@ -32,12 +32,23 @@ MESSAGE_SCHEMA = "slice int, block int, pieces binary, bytes binary, removed bin
 REMOVED_SCHEMA = "block int, removed binary"
 
 
+def _hashes(raw: np.ndarray, width: int) -> np.ndarray:
+    """Hash of the ``width`` bytes from each place on, put together from spans of 1, 2, 4 and so on."""
+    h, span, done = CODES[raw], 1, 0
+    out = np.zeros(len(raw) - width + 1, np.uint64)
+    while True:
+        power = np.uint64(pow(BASES[0], span, 2**64))
+        if width & span:
+            out = out * power + h[done : done + len(out)]
+            done += span
+        if done == width:
+            return mix(out)
+        h, span = h[:-span] * power + h[span:], span * 2
+
+
 def _least_anchors(raw: np.ndarray) -> np.ndarray:
     """For every window of ``raw``, the smallest hash of the 16-byte strings in it."""
-    h, span = CODES[raw], 1
-    while span < ANCHOR:
-        h, span = h[:-span] * np.uint64(pow(BASES[0], span, 2**64)) + h[span:], span * 2
-    h, span = mix(h), 1
+    h, span = _hashes(raw, ANCHOR), 1
     while span * 2 <= MOST_WINDOWS:
         h, span = np.minimum(h[:-span], h[span:]), span * 2
     rest = MOST_WINDOWS - span
@@ -67,6 +78,24 @@ def cut_pieces(raw: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return anchor[start], start, stop - start
 
 
+def repeated_parts(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """For each string, its first window with a hash that occurs again in ``strings``, and the end of its last one; both 0 if it has none."""
+    lengths = np.array([len(s) for s in strings])
+    start = np.cumsum(lengths) - lengths
+    windows = lengths - WIDTH + 1
+    owner = np.repeat(np.arange(len(strings)), windows)
+    nth = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
+    hashes = _hashes(np.frombuffer(b"".join(strings), np.uint8), WIDTH)[start[owner] + nth]
+    ranked = np.sort(hashes)
+    twice = np.append(np.unique(ranked[1:][ranked[1:] == ranked[:-1]]), np.uint64(2**64 - 1))
+    again = np.flatnonzero(twice[np.searchsorted(twice[:-1], hashes)] == hashes)
+    first, end = np.zeros(len(strings), np.int64), np.zeros(len(strings), np.int64)
+    # Of several values for one place, the one assigned last stays.
+    first[owner[again[::-1]]] = nth[again[::-1]]
+    end[owner[again]] = nth[again] + WIDTH
+    return first, end
+
+
 def first_holders(strings: list[bytes], ids: np.ndarray) -> np.ndarray:
     """For each window of each string, the smallest id among all strings with an equal window; rows are as long as the longest needs."""
     lengths = np.array([len(s) for s in strings])
@@ -112,8 +141,16 @@ def _judge_slice(table: pa.Table) -> pa.Table:
         least = np.repeat(ids[:, None], MOST_WINDOWS, axis=1)
         if len(shared):
             texts = list(strings)
-            found = first_holders([texts[i] for i in shared], ids[shared])
-            least[shared, : found.shape[1]] = found
+            first, end = repeated_parts([texts[i] for i in shared])
+            parts: dict[bytes, int] = {}
+            some = np.flatnonzero(end)
+            part = np.array([parts.setdefault(texts[i][a:b], len(parts)) for i, a, b in zip(shared[some].tolist(), first[some].tolist(), end[some].tolist(), strict=True)], np.int64)
+            if len(some):
+                holder = np.full(len(parts), LAST_ID)
+                np.minimum.at(holder, part, ids[shared[some]])
+                found = first_holders(list(parts), holder)
+                row, nth = np.nonzero(np.arange(found.shape[1]) <= (end - first)[some, None] - WIDTH)
+                least[shared[some[row]], first[some[row]] + nth] = found[part[row], nth]
         windows = np.array([len(s) for s in strings]) - WIDTH + 1
         least[np.arange(MOST_WINDOWS) >= windows[:, None]] = LAST_ID
         for part in range(0, len(pieces), 1 << 16):

@@ -75,6 +75,20 @@ def test_windows(docs, rows):
     assert _found(found, "id", "n_words", "n_removed", F.sha2("kept", 256)) == brute.windows(rows)
 
 
+def test_only_strings_with_equal_windows_are_sorted(monkeypatch):
+    anchor, shared = b"<sixteen bytes!>", b"".join(b"%03d" % i for i in range(20))
+    alone = [bytes([97 + i]) * 30 + anchor + bytes([107 + i]) * 30 for i in range(8)]
+    strings = [*alone, b"x" * 9 + shared, shared + b"y" * 9, shared]
+    pieces = np.zeros(len(strings), suffix_dedup.PIECE)
+    pieces["id"], pieces["at"], pieces["size"] = np.arange(len(strings)), 1000 * np.arange(len(strings)), [len(s) for s in strings]
+    table = pa.table({"block": [0], "pieces": [pieces.tobytes()], "bytes": [b"".join(strings)], "removed": pa.array([None], pa.binary())})
+    sort, sorted_strings = suffix_dedup.sort_suffixes, []
+    monkeypatch.setattr(suffix_dedup, "sort_suffixes", lambda columns, lengths: sorted_strings.append(len(lengths)) or sort(columns, lengths))
+    runs = np.frombuffer(suffix_dedup._judge_slice(table)["removed"][0].as_py(), suffix_dedup.RUN)
+    assert runs.tolist() == [(9000, 11), (10000, 11)]
+    assert sum(sorted_strings) <= 3
+
+
 def test_substrings(docs, rows):
     found = suffix_dedup.remove_repeated_substrings(docs)
     assert _found(found, "id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256)) == brute.substrings(rows)
