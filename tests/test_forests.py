@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 
 from marketlens.operators.binning import Binning
 from marketlens.operators.boosting import BINS, BoostedTrees, _Growth
+from marketlens.operators.forest import Forest, ForestTrees
 from marketlens.operators.random_trees import RandomTrees
 from marketlens.plans import reviews
 
@@ -35,7 +36,7 @@ def _accuracy(fitted, data):
     return ((got["p"] >= 0.5) == (got["label_high"] == 1)).mean()
 
 
-@pytest.mark.parametrize("trees", [BoostedTrees(rounds=40, rate=0.3), BoostedTrees(rounds=40, rate=0.3, max_leaves=8, max_depth=64, leaf_penalty=0.0), RandomTrees(trees=30)])
+@pytest.mark.parametrize("trees", [BoostedTrees(rounds=40, rate=0.3), BoostedTrees(rounds=40, rate=0.3, max_leaves=8, max_depth=64, leaf_penalty=0.0), RandomTrees(trees=30), ForestTrees(trees=30)])
 def test_trees_learn_numbers_and_levels(data, trees):
     train, test = data.randomSplit([0.7, 0.3], 1)
     assert _accuracy(trees.fit(train, WIDTHS), test) > 0.93
@@ -47,6 +48,33 @@ def test_trees_do_not_depend_on_how_rows_are_dealt(data):
     assert all((a[c].to_numpy() == b[c].to_numpy()).all() for a, b in zip(one.trees, three.trees, strict=True) for c in ("feature", "code", "left", "value"))
 
 
+def _chances(fitted, data):
+    return fitted.transform(data).select("order_id", vector_to_array("probability")[1].alias("p")).toPandas().set_index("order_id")["p"].sort_index()
+
+
+def test_forest_uses_all_rows_in_blocks(data, tmp_path):
+    setup = ForestTrees(trees=16, block_rows=200)
+    forest = setup.fit(data, WIDTHS)
+    assert forest.trees.count() == 16 and _accuracy(forest, data) > 0.9
+    assert forest.importances[[0, 4]].sum() > 0.5 and np.isclose(forest.importances.sum(), 1)
+    forest.save(f"{tmp_path}/forest")
+    found = _chances(forest, data)
+    assert np.allclose(found, _chances(Forest.load(f"{tmp_path}/forest"), data))
+    assert np.allclose(found, _chances(setup.fit(data.repartition(5), WIDTHS), data))
+
+
+def test_gradients_are_summed_by_feature_and_code():
+    rng = np.random.default_rng(5)
+    codes, gradient, slot = rng.integers(0, BINS, (900, 3)).astype(np.uint8), rng.integers(-99, 99, (2, 900)).astype(float), rng.integers(0, 2, 700)
+    rows = np.sort(rng.choice(900, 700, replace=False))
+    growth = _Growth(BoostedTrees(), Binning([np.arange(BINS - 1.0)] * 3, []), np.arange(900), np.zeros(900), codes, lambda part: part)
+    right = np.zeros((2, 2, 3, BINS), np.int64)
+    for f in range(3):
+        for k in range(2):
+            np.add.at(right, (slot, k, f, codes[rows, f]), gradient[k, rows].astype(np.int64))
+    assert (growth._histograms(gradient, rows, slot, 2) == right).all()
+
+
 def _grown(values, **setup):
     x, y = values
     binning = Binning([np.unique(x[:, i])[:BINS - 1] for i in range(2)], WIDTHS)
