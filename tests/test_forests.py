@@ -6,8 +6,10 @@ import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 
+from marketlens.operators import forest
 from marketlens.operators.binning import Binning
 from marketlens.operators.boosting import BINS, BoostedTrees, _Growth
+from marketlens.operators.features import exact_medians
 from marketlens.operators.forest import Forest, ForestTrees
 from marketlens.operators.random_trees import RandomTrees
 from marketlens.plans import reviews
@@ -152,3 +154,20 @@ def test_exported_features_have_all_columns(spark, data_root):
     right = reviews.review_feature_table(spark, folder).drop("review_score").toPandas()[got.columns].sort_values("order_id", ignore_index=True)
     assert len(got.columns) == 25
     pd.testing.assert_frame_equal(got, right, check_dtype=False)
+
+
+def test_growing_reads_numbers_only_for_nodes_that_drew_them(monkeypatch):
+    rng = np.random.default_rng(4)
+    codes, labels, read = rng.integers(0, BINS, (40, 2000)).astype(np.uint8), rng.integers(0, 2, 2000), []
+    pick = forest.pick
+    monkeypatch.setattr(forest, "pick", lambda values, places: read.append(len(places) * (values.base is codes)) or pick(values, places))
+    tree = forest.grow_tree(codes, labels, np.ones(2000), Binning([np.arange(BINS - 1.0)] * 40, []), 1, rng)
+    assert tree["next"][0] == 1 and 0 < sum(read) <= 2000 * 8
+
+
+def test_medians_of_ties_and_missing_values(spark):
+    rng = np.random.default_rng(6)
+    rows = pd.DataFrame({"a": rng.normal(size=3000), "b": rng.integers(0, 2, 3000).astype(float), "c": [np.nan] * 3000, "d": [1.0, 4.0] + [np.nan] * 2998})
+    rows.loc[:99, "a"] = np.nan
+    found = exact_medians(spark.createDataFrame(rows), list(rows))
+    assert found == {"a": rows["a"].median(), "b": rows["b"].median(), "c": None, "d": 2.5}
