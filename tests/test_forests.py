@@ -171,3 +171,10 @@ def test_medians_of_ties_and_missing_values(spark):
     rows.loc[:99, "a"] = np.nan
     found = exact_medians(spark.createDataFrame(rows), list(rows))
     assert found == {"a": rows["a"].median(), "b": rows["b"].median(), "c": None, "d": 2.5}
+
+
+def test_compared_models_share_fill_values_and_levels(spark, data_root, small_models, monkeypatch):
+    fits, fit = [], reviews.fit_preprocessor
+    monkeypatch.setattr(reviews, "fit_preprocessor", lambda *a, **b: fits.append(1) or fit(*a, **b))
+    got = reviews.review_model_comparison(spark, f"{data_root}/sf0.001", ("boosted_trees", "logistic_regression")).toPandas()
+    assert sorted(got["rank"]) == [1, 2] and len(fits) == 1
