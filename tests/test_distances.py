@@ -1,4 +1,4 @@
-"""Sums of distances over more points than can be compared one by one."""
+"""Sums of distances and k-means over more points than can be compared one by one."""
 
 import numpy as np
 
@@ -29,3 +29,22 @@ def test_silhouette_over_near_and_far_boxes(spark):
     rows = spark.createDataFrame([(*map(float, p), int(c)) for p, c in zip(x, label)], "x double, y double, c int")
     found = clustering.silhouette_exact(rows, ["x", "y"], ["c"], block_rows=50).first()["silhouette"]
     assert abs(found - ((b - a) / np.maximum(a, b)).mean()) < 1e-6
+
+
+def test_jumps_bring_many_points_to_rest_in_fewer_rounds():
+    x = np.random.default_rng(10).random((60_000, 1))
+    start, rounds = [x[:12], x[12:20]], []
+
+    def sums(runs):
+        rounds.append(1)
+        return clustering.cluster_sums(x, np.ones(len(x)), runs)
+
+    found = clustering._at_rest(start, sums)
+    used, plain, seen = len(rounds), start, set()
+    while (state := b"".join(r.tobytes() for r in plain)) not in seen:
+        seen.add(state)
+        plain, _ = clustering._moved(plain, sums(plain))
+    assert used < len(seen) * 3 / 4
+    for centers in found:
+        nearest = ((x[:, None] - centers) ** 2).sum(2).argmin(1)
+        assert np.allclose([x[nearest == i].mean(0) for i in range(len(centers))], centers, atol=1e-9)
