@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import functions as F
 
 from marketlens.operators import forest
 from marketlens.operators.binning import Binning
@@ -50,6 +51,15 @@ def test_trees_do_not_depend_on_how_rows_are_dealt(data):
     assert all((a[c].to_numpy() == b[c].to_numpy()).all() for a, b in zip(one.trees, three.trees, strict=True) for c in ("feature", "code", "left", "value"))
 
 
+def test_rows_that_share_a_key_are_dealt_evenly(data, monkeypatch):
+    dealt, real = [], type(data).mapInArrow
+    monkeypatch.setattr(type(data), "mapInArrow", lambda df, *a, **b: dealt.append(df) or real(df, *a, **b))
+    setup = BoostedTrees(rounds=1, max_depth=1, row_share=1.0, rows_per_task=200)
+    assert len(setup.fit(data.withColumn("order_id", F.lit("o")), WIDTHS).trees) == 2
+    sizes = dealt[0].select(F.spark_partition_id().alias("task")).toPandas()["task"].value_counts()
+    assert len(sizes) == 3 and sizes.max() < 300
+
+
 def _chances(fitted, data):
     return fitted.transform(data).select("order_id", vector_to_array("probability")[1].alias("p")).toPandas().set_index("order_id")["p"].sort_index()
 
