@@ -175,6 +175,15 @@ def test_growing_reads_numbers_only_for_nodes_that_drew_them(monkeypatch):
     assert tree["next"][0] == 1 and 0 < sum(read) <= 2000 * 8
 
 
+def test_growing_sums_only_rows_whose_level_was_drawn(monkeypatch):
+    rng = np.random.default_rng(4)
+    codes, labels, summed, sums = rng.integers(1, 51, (1, 2000)).astype(np.uint8), rng.integers(0, 2, 2000), [], forest._sums
+    monkeypatch.setattr(forest, "_sums", lambda cell, values, cells: summed.append(len(cell)) or sums(cell, values, cells))
+    tree = forest.grow_tree(codes, labels, np.ones(2000), Binning([], [50]), 1, rng)
+    # The first sum is over all rows of the root, the second over those with one of at most 8 drawn levels out of 50.
+    assert tree["next"][0] == 1 and summed[0] == 2000 and 0 < summed[1] < 500
+
+
 def test_medians_of_ties_and_missing_values(spark):
     rng = np.random.default_rng(6)
     rows = pd.DataFrame({"a": rng.normal(size=3000), "b": rng.integers(0, 2, 3000).astype(float), "c": [np.nan] * 3000, "d": [1.0, 4.0] + [np.nan] * 2998})
